@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank import storage
-from cinerank.operators import catalog, ingest, screening
+from cinerank.operators import catalog, ingest, merge, screening
 from cinerank.sources.tables import read_input
 
 log = logging.getLogger(__name__)
@@ -128,10 +128,13 @@ def load_bulk_ratings(spark: SparkSession, data_dir: str, fill_id: int | None =
                       out_dir: str | None = None) -> DataFrame:
     """Write the ratings table (one row per rating_id, user keys resolved).
 
+    The table is partitioned by a hash bucket of rating_id, so later batches can
+    be merged by rewriting only the buckets they touch.
+
     Logs and writes a one-line report with the number of rows left without a user.
     """
     root = storage.dataset_root(spark, data_dir, out_dir)
-    table = storage.write_table(ratings_from_exports(spark, data_dir, fill_id), f"{root}/ratings")
+    table = merge.write_keyed_table(ratings_from_exports(spark, data_dir, fill_id), f"{root}/ratings", "rating_id")
     report = table.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("user_id").isNull(), 1)).alias("rows_without_user"),
@@ -159,7 +162,7 @@ def load_bulk_exports(spark: SparkSession, data_dir: str, fill_id: int | None =
     root = storage.dataset_root(spark, data_dir, out_dir)
     users = storage.write_table(users_from_exports(spark, data_dir), f"{root}/users")
     export = read_input(spark, data_dir, "bulk_ratings", ["rating_id", "user_md5", "movie_id", "rating"])
-    ratings = storage.write_table(ingest.build_ratings(export, users, fill_id), f"{root}/ratings")
+    ratings = merge.write_keyed_table(ingest.build_ratings(export, users, fill_id), f"{root}/ratings", "rating_id")
     movies = storage.write_table(movies_from_exports(spark, data_dir), f"{root}/movies_bulk")
 
     def counted(df: DataFrame, name: str) -> DataFrame:
