@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
-
 
 def first_row_per_key(df: DataFrame, keys, order, columns) -> DataFrame:
     """Per value of ``keys``, the ``columns`` of the row with the smallest ``order``.
@@ -21,31 +19,40 @@ def first_row_per_key(df: DataFrame, keys, order, columns) -> DataFrame:
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + list(columns)])
 
 
-def assign_dense_ids(df: DataFrame, order, id_col: str, start=1, num_partitions: int | None = None) -> DataFrame:
+def _bucket_of(col, bounds):
+    """Index of the range of ``col`` among sorted ``bounds`` (a binary search as nested CASE)."""
+    def search(lo: int, hi: int):
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(col <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+    return search(0, len(bounds))
+
+
+def assign_dense_ids(df: DataFrame, order: str, id_col: str, start=1, num_buckets: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending ``order`` with no gaps.
 
     A global ``row_number()`` would move the whole table into one task.  Instead
-    the rows are range-partitioned on ``order`` and sorted within each range; a row's
-    number is its position inside its range plus the number of rows in all earlier
-    ranges.  The per-range counts form a table with one row per partition, which
-    is the only thing broadcast.  ``order`` must be unique so that every
-    evaluation numbers rows the same way.  ``start`` may be a Column of one value.
+    the order column is cut into ``num_buckets`` ranges at approximate quantiles
+    (a few hundred values reach the driver), each row is numbered within its range
+    by a ranking window partitioned by range, and the rows of all earlier ranges
+    are added as an offset.  The per-range counts form a table with one row per
+    range, which is the only thing broadcast.  Every step is deterministic, so a
+    recomputed partition gets the same numbers.  ``order`` must be a unique,
+    non-null numeric column.
     """
-    order = [order] if isinstance(order, str) else list(order)
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_mid", mid).select(
-        "*",
-        F.shiftright("_mid", _POS_BITS).alias("_part"),
-        F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_pos"),
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    start_col = start if not isinstance(start, (int,)) else F.lit(start)
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        id_col, (F.col("_offset") + F.col("_pos") + start_col)
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    probs = [i / n for i in range(1, n)]
+    found = df.agg(F.percentile_approx(order, probs, 10000).alias("q")).first()["q"] if n > 1 else []
+    bounds = sorted(set(found or []))
+    bucketed = df.withColumn("_bucket", _bucket_of(F.col(order), bounds))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
+    start_col = F.lit(start) if isinstance(start, int) else start
+    numbered = bucketed.withColumn("_pos", within).join(F.broadcast(offsets), "_bucket")
+    return numbered.withColumn(id_col, F.col("_offset") + F.col("_pos") - 1 + start_col).drop(
+        "_bucket", "_pos", "_offset"
     )
-    return numbered.drop("_mid", "_part", "_pos", "_offset")

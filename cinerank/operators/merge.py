@@ -43,8 +43,14 @@ def with_bucket(df: DataFrame, key: str, num_buckets: int = DEFAULT_BUCKETS) ->
 
 
 def write_keyed_table(df: DataFrame, path: str, key: str, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Write a table partitioned by the hash bucket of ``key``; returns it read back without the bucket."""
-    with_bucket(df, key, num_buckets).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
+    """Write a table partitioned by the hash bucket of ``key``; returns it read back without the bucket.
+
+    The rebalance hint clusters rows by bucket and lets AQE split large buckets
+    and merge small ones, so each bucket gets a few well-sized files instead of
+    one file per bucket per upstream task.
+    """
+    (with_bucket(df, key, num_buckets).hint("rebalance", BUCKET_COL)
+     .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path))
     return read_keyed_table(df.sparkSession, path)
 
 
@@ -66,7 +72,7 @@ def upsert_by_key(batch: DataFrame, path: str, key: str, num_buckets: int = DEFA
     existing = spark.read.parquet(path).join(F.broadcast(touched), BUCKET_COL, "left_semi")
     merged = existing.join(keyed.select(key), key, "left_anti").unionByName(keyed)
     staging = storage.fresh_dir(path.rstrip("/") + "_staging", "merge")
-    merged.write.partitionBy(BUCKET_COL).parquet(staging)
+    merged.hint("rebalance", BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(path))
     storage.remove_own_dir(spark, staging)

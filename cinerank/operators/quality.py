@@ -76,12 +76,13 @@ def conform_users(users: DataFrame, direction: str = "drop") -> DataFrame:
     raise ValueError(f"direction must be 'drop' or 'restore', not {direction!r}")
 
 
-def approx_raters_per_movie(ratings_export: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null user keys per movie, from HyperLogLog++ sketches.
+def approx_raters_per_movie(ratings_export: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null user keys per movie, from HyperLogLog sketches.
 
-    Sketches merge on the map side, so a movie holding a tenth of all rows costs
-    one small register array per task instead of a distinct set.
+    ``lg_config_k`` 14 gives a relative standard error near 0.8%.  Sketches start
+    as exact coupon lists for small movies and merge on the map side, so a movie
+    holding a tenth of all rows costs one bounded sketch per task instead of a
+    distinct set.
     """
-    return ratings_export.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_md5", rsd=relative_sd).cast("bigint").alias("raters")
-    )
+    sketch = F.hll_sketch_agg("user_md5", lg_config_k)
+    return ratings_export.groupBy("movie_id").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("raters"))

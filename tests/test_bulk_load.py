@@ -58,3 +58,13 @@ def test_fill_id_gives_orphans_one_id(spark, sf0001, out_dir):
 def test_raising_threshold_never_adds_rows(spark, sf0001):
     sizes = [bl.active_users(spark, sf0001, k).count() for k in (1, 5, 20, 40)]
     assert sizes == sorted(sizes, reverse=True)
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 16])
+def test_dense_ids_any_bucket_count(spark, buckets):
+    from cinerank.operators.keys import assign_dense_ids
+    # Invented sparse, unordered keys with a big gap.
+    keys = [7, 3, 1000, 42, 5, 999999, 11, 12, 13, 2]
+    df = spark.createDataFrame([(k,) for k in keys], "row_no bigint").repartition(4)
+    got = sorted((r.row_no, r.k) for r in assign_dense_ids(df, "row_no", "k", start=10, num_buckets=buckets).collect())
+    assert got == [(k, 10 + i) for i, k in enumerate(sorted(keys))]
