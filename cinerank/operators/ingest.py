@@ -34,9 +34,14 @@ def build_users(users_export: DataFrame, start=1) -> DataFrame:
 
 
 def unique_ratings(ratings_export: DataFrame) -> DataFrame:
-    """One export row per ``rating_id``; re-sent rows are exact copies, so any copy will do."""
-    cols = ["rating_id", "user_md5", "movie_id", "rating"]
-    return ratings_export.select(*cols).dropDuplicates(["rating_id"])
+    """One export row per ``rating_id``.
+
+    Rows sharing a rating_id are re-sent copies, equal in every column, so a plain
+    ``distinct`` over the kept columns collapses them; it runs as a hash
+    aggregate with map-side combining, where ``dropDuplicates`` on one key would
+    need a sort-based ``first()`` per column.
+    """
+    return ratings_export.select("rating_id", "user_md5", "movie_id", "rating").distinct()
 
 
 def resolve_user_ids(ratings: DataFrame, users: DataFrame) -> DataFrame:

@@ -99,15 +99,33 @@ WHERE user_id IS NOT NULL AND m_id IN (SELECT m_id FROM movies)"""
 
 # --- Building blocks over a data folder --------------------------------------------
 
-def users_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users table computed from the users export (not written)."""
-    return ingest.build_users(read_input(spark, data_dir, "bulk_users", ["row_no", "user_md5", "user_nickname"]))
+def users_from_exports(spark: SparkSession, data_dir: str, materialize: bool = True) -> DataFrame:
+    """The users table computed from the users export.
+
+    Materialised once (reliable checkpoint in the shared folder) by default: the
+    table is a dimension that later plans join several times, and its dense ids
+    cost a quantile pass plus a window that should not be repeated per reference.
+    """
+    users = ingest.build_users(read_input(spark, data_dir, "bulk_users", ["row_no", "user_md5", "user_nickname"]))
+    if not materialize:
+        return users
+    storage.ensure_checkpoint_dir(spark)
+    return users.checkpoint(eager=True)
 
 
-def ratings_from_exports(spark: SparkSession, data_dir: str, fill_id: int | None = None) -> DataFrame:
-    """The ratings table computed from the exports (not written), user keys resolved."""
+def ratings_from_exports(spark: SparkSession, data_dir: str, fill_id: int | None = None,
+                         materialize: bool = False) -> DataFrame:
+    """The ratings table computed from the exports, user keys resolved.
+
+    With ``materialize`` the result is checkpointed once, for plans that read it
+    more than once (screening reads it three times).
+    """
     export = read_input(spark, data_dir, "bulk_ratings", ["rating_id", "user_md5", "movie_id", "rating"])
-    return ingest.build_ratings(export, users_from_exports(spark, data_dir), fill_id)
+    ratings = ingest.build_ratings(export, users_from_exports(spark, data_dir), fill_id)
+    if not materialize:
+        return ratings
+    storage.ensure_checkpoint_dir(spark)
+    return ratings.checkpoint(eager=True)
 
 
 def movies_from_exports(spark: SparkSession, data_dir: str,
@@ -121,7 +139,7 @@ def movies_from_exports(spark: SparkSession, data_dir: str,
 def load_bulk_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the users table: first row per user key, unnamed users dropped, dense ids."""
     root = storage.dataset_root(spark, data_dir, out_dir)
-    return storage.write_table(users_from_exports(spark, data_dir), f"{root}/users")
+    return storage.write_table(users_from_exports(spark, data_dir, materialize=False), f"{root}/users")
 
 
 def load_bulk_ratings(spark: SparkSession, data_dir: str, fill_id: int | None = None,
@@ -160,7 +178,7 @@ def load_bulk_exports(spark: SparkSession, data_dir: str, fill_id: int | None =
     one row per table with the number of rows written.
     """
     root = storage.dataset_root(spark, data_dir, out_dir)
-    users = storage.write_table(users_from_exports(spark, data_dir), f"{root}/users")
+    users = storage.write_table(users_from_exports(spark, data_dir, materialize=False), f"{root}/users")
     export = read_input(spark, data_dir, "bulk_ratings", ["rating_id", "user_md5", "movie_id", "rating"])
     ratings = merge.write_keyed_table(ingest.build_ratings(export, users, fill_id), f"{root}/ratings", "rating_id")
     movies = storage.write_table(movies_from_exports(spark, data_dir), f"{root}/movies_bulk")
@@ -200,13 +218,13 @@ def popular_movies(spark: SparkSession, data_dir: str, min_count: int = screenin
 def ratings_of_active_users(spark: SparkSession, data_dir: str,
                             min_count: int = screening.DEFAULT_MIN_USER) -> DataFrame:
     """The rating rows of active users."""
-    return screening.ratings_of_active_users(ratings_from_exports(spark, data_dir), min_count)
+    return screening.ratings_of_active_users(ratings_from_exports(spark, data_dir, materialize=True), min_count)
 
 
 def training_interactions(spark: SparkSession, data_dir: str, min_user: int = screening.DEFAULT_MIN_USER,
                           min_item: int = screening.DEFAULT_MIN_ITEM) -> DataFrame:
     """Screened interactions (user, item, rating, rating_id), computed, not written."""
-    return screening.screen_ratings(ratings_from_exports(spark, data_dir), min_user, min_item)
+    return screening.screen_ratings(ratings_from_exports(spark, data_dir, materialize=True), min_user, min_item)
 
 
 def screen_ratings(spark: SparkSession, data_dir: str, min_user: int = screening.DEFAULT_MIN_USER,
@@ -221,7 +239,7 @@ def screen_ratings(spark: SparkSession, data_dir: str, min_user: int = screening
 def screening_counts(spark: SparkSession, data_dir: str, min_user: int = screening.DEFAULT_MIN_USER,
                      min_item: int = screening.DEFAULT_MIN_ITEM) -> DataFrame:
     """Row counts before screening and after each of its two steps."""
-    return screening.screening_counts(ratings_from_exports(spark, data_dir), min_user, min_item)
+    return screening.screening_counts(ratings_from_exports(spark, data_dir, materialize=True), min_user, min_item)
 
 
 def movies_of_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cinerank import storage
 from cinerank.operators import catalog, pages
 from cinerank.plans import bulk_load
 from cinerank.sources import files
-from cinerank.sources.tables import read_input
+from cinerank.sources.tables import read_input, spread_for_cpu
 
 # --- Reference SQL (DuckDB) -------------------------------------------------------------
 
@@ -140,7 +140,7 @@ WHERE len(f) = 4 AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS
 # --- Jobs ------------------------------------------------------------------------------
 
 def _listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "listing_pages", ["page_id", "fetched_at", "body"])
+    return spread_for_cpu(read_input(spark, data_dir, "listing_pages", ["page_id", "fetched_at", "body"]))
 
 
 def _parsed_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +253,8 @@ def archive_raw_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total comment count read from each movie page's comments heading."""
-    return pages.comment_counts(read_input(spark, data_dir, "comment_pages", ["page_id", "m_id", "kind", "fetched_at", "html"]))
+    movie_pages = read_input(spark, data_dir, "comment_pages", ["page_id", "m_id", "kind", "fetched_at", "html"])
+    return pages.comment_counts(spread_for_cpu(movie_pages.where(F.col("kind") == "subject")))
 
 
 def plan_comment_pages(spark: SparkSession, data_dir: str, page_size: int = 20,
@@ -263,7 +264,8 @@ def plan_comment_pages(spark: SparkSession, data_dir: str, page_size: int = 20,
 
 
 def _comment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "comment_pages", ["page_id", "m_id", "kind", "html"])
+    pages_df = read_input(spark, data_dir, "comment_pages", ["page_id", "m_id", "kind", "html"])
+    return spread_for_cpu(pages_df.where(F.col("kind") == "comments"))
 
 
 def write_scraped_csv(ratings: DataFrame, path: str) -> None:

@@ -131,7 +131,7 @@ def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     uf, itf = _factor_tables(spark, data_dir)
     rated = bulk_load.ratings_from_exports(spark, data_dir).where(
         F.col("user_id").isNotNull() & F.col("m_id").isNotNull() & F.col("rating").isNotNull()
-    )
+    ).checkpoint(eager=True)
     total = rated.count()
     u = uf.select("model_name", "user_id", F.col("features").alias("uf"))
     i = itf.select("model_name", F.col("item_id").alias("m_id"), F.col("features").alias("if"))
