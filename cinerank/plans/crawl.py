@@ -238,8 +238,12 @@ def archive_pages(listing: DataFrame, archive_dir: str) -> DataFrame:
     spark = listing.sparkSession
     staged = listing.select("page_id", "body", F.to_date("fetched_at").alias("fetch_day"))
     if storage.path_exists(spark, archive_dir):
-        archived = spark.read.schema(ARCHIVE_SCHEMA).json(archive_dir).select("page_id")
-        staged = staged.join(archived, "page_id", "left_anti")
+        # Only the day partitions this batch writes to can hold its pages; the
+        # day list (one row per day) is broadcast so the archive scan is pruned.
+        days = staged.select("fetch_day").distinct()
+        archived = (spark.read.schema(ARCHIVE_SCHEMA).json(archive_dir)
+                    .join(F.broadcast(days), "fetch_day", "left_semi").select("fetch_day", "page_id"))
+        staged = staged.join(archived, ["fetch_day", "page_id"], "left_anti")
     staged.write.mode("append").partitionBy("fetch_day").json(archive_dir)
     return spark.read.schema(ARCHIVE_SCHEMA).json(archive_dir).select("page_id", "fetch_day", "body")
 
