@@ -1,15 +1,20 @@
-"""Top-N recommendation from factor tables, computed in blocks.
-
-Scoring every item for every user is inherent to top-N.  The work is split
-into user blocks and item blocks of at most ``block_size`` ids (by hash, so
-blocks are even).  Each (user block, item block) pair is one cogroup: NumPy
-multiplies the two factor matrices and keeps each user's best ``n`` items.  No
-user-item pair is ever emitted as a row, and no group holds more than one block
-of each side.  With several item blocks, each user's candidates (``n`` per item
-block) are merged by a ranking window.
-
-Ties are broken by the lower item id, on the score rounded to FLOAT, so the
-published ranking is consistent with the published scores.
+"""Top-N recommendation from factor tables.
+
+Scoring every item for every user is inherent to top-N; the question is how
+the two factor tables meet.  Two plans, chosen by the exact size of the item
+factor table (``items x rank x 4`` bytes, counted before anything moves):
+
+* **Broadcast** (at most ``max_broadcast_bytes``): the item matrix is broadcast
+  once and every partition of the user table is scored where it lies, in
+  ``mapInPandas``, chunk by chunk.  Users are never shuffled.
+* **Blocked** (larger catalogs): users and items are cut into hash blocks of at
+  most ``block_size`` ids; each (user block, item block) pair is one cogroup
+  scored with one matrix product, and each user's ``n`` best per item block are
+  merged by a ranking window.
+
+No user-item pair becomes a row.  Ties are broken by the lower item id on the
+score rounded to FLOAT, so the published ranking agrees with the published
+scores.
 """
 
 from __future__ import annotations
@@ -21,57 +26,95 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.sources.tables import spread_for_cpu
+
 DEFAULT_BLOCK_SIZE = 4096
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+_CHUNK_CELLS = 8_000_000  # scores held at once per task (32 MB of float32)
 
 RECOMMENDATION_SCHEMA = "user_id int, rank int, item_id int, score float"
 
 
+def top_n_rows(scores: np.ndarray, n: int):
+    """Best ``n`` columns per row of a FLOAT score matrix whose columns are in ascending item id.
+
+    Returns ``(row, column, score, rank)`` arrays.  ``argpartition`` finds each
+    row's n-th best score in linear time; every column at or above it is a
+    candidate, and candidates are ordered by score, then column (lower id first).
+    """
+    rows, cols = scores.shape
+    k = min(n, cols)
+    if rows == 0 or k == 0:
+        empty = np.array([], dtype=np.int64)
+        return empty, empty, np.array([], dtype=np.float32), empty
+    if k < cols:
+        kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
+        r, c = np.nonzero(scores >= kth[:, None])
+    else:
+        r, c = np.nonzero(np.ones_like(scores, dtype=bool))
+    s = scores[r, c]
+    order = np.lexsort((c, -s, r))
+    r, c, s = r[order], c[order], s[order]
+    first = np.searchsorted(r, np.arange(rows))
+    rank = np.arange(len(r)) - first[r] + 1
+    keep = rank <= k
+    return r[keep], c[keep], s[keep], rank[keep]
+
+
+def _score_frame(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray, n: int) -> pd.DataFrame:
+    """Top ``n`` of ``V`` (rows in ascending id) for each row of ``U``, in row chunks."""
+    out = []
+    step = max(1, _CHUNK_CELLS // max(1, V.shape[0]))
+    for lo in range(0, len(user_ids), step):
+        S = (U[lo:lo + step] @ V.T).astype(np.float32)
+        r, c, s, rank = top_n_rows(S, n)
+        out.append(pd.DataFrame({
+            "user_id": user_ids[lo:lo + step][r].astype(np.int32), "rank": rank.astype(np.int32),
+            "item_id": item_ids[c].astype(np.int32), "score": s.astype(np.float32),
+        }))
+    if not out:
+        return pd.DataFrame({"user_id": np.array([], np.int32), "rank": np.array([], np.int32),
+                             "item_id": np.array([], np.int32), "score": np.array([], np.float32)})
+    return pd.concat(out, ignore_index=True)
+
+
+def _matrix(features: pd.Series) -> np.ndarray:
+    return np.vstack(features.to_numpy()).astype(np.float64) if len(features) else np.zeros((0, 0))
+
+
+def _broadcast_top_n(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    spark = users.sparkSession
+    local = items.select("id", "features").toPandas().sort_values("id", kind="stable")
+    shared = spark.sparkContext.broadcast((local["id"].to_numpy(dtype=np.int64), _matrix(local["features"])))
+
+    def score(batches):
+        item_ids, V = shared.value
+        for batch in batches:
+            if len(batch):
+                yield _score_frame(batch["id"].to_numpy(dtype=np.int64), _matrix(batch["features"]), item_ids, V, n)
+
+    return spread_for_cpu(users.select("id", "features")).mapInPandas(score, RECOMMENDATION_SCHEMA)
+
+
 def _block_top_n(n: int):
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
-            return pd.DataFrame({"user_id": [], "rank": [], "item_id": [], "score": []}).astype(
-                {"user_id": "int32", "rank": "int32", "item_id": "int32", "score": "float32"}
-            )
+            return _score_frame(np.array([], np.int64), np.zeros((0, 0)), np.array([], np.int64), np.zeros((0, 0)), n)
         items = items.sort_values("id", kind="stable")
-        item_ids = items["id"].to_numpy(dtype=np.int32)
-        U = np.vstack(users["features"].to_numpy()).astype(np.float64)
-        V = np.vstack(items["features"].to_numpy()).astype(np.float64)
-        S = (U @ V.T).astype(np.float32)
-        k = min(n, len(item_ids))
-        # Stable sort on the negated score keeps ascending item ids among ties.
-        order = np.argsort(-S, axis=1, kind="stable")[:, :k]
-        top_scores = np.take_along_axis(S, order, axis=1)
-        return pd.DataFrame(
-            {
-                "user_id": np.repeat(users["id"].to_numpy(dtype=np.int32), k),
-                "rank": np.tile(np.arange(1, k + 1, dtype=np.int32), len(users)),
-                "item_id": item_ids[order].ravel(),
-                "score": top_scores.ravel(),
-            }
-        )
+        return _score_frame(users["id"].to_numpy(dtype=np.int64), _matrix(users["features"]),
+                            items["id"].to_numpy(dtype=np.int64), _matrix(items["features"]), n)
 
     return score
 
 
-def recommend_top_n(users: DataFrame, items: DataFrame, n: int = 10,
-                    block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Top ``n`` items per user by dot product: ``user_id, rank, item_id, score``.
-
-    ``users`` and ``items`` are factor tables (``id INT, features ARRAY<FLOAT>``).
-    Items the user has rated are not excluded.  Fewer than ``n`` rows come back
-    for a user only when there are fewer than ``n`` items.
-    """
-    n_users = users.count()
-    n_items = items.count()
-    spark = users.sparkSession
-    if n_users == 0 or n_items == 0 or n <= 0:
-        return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
+def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_items: int,
+                   block_size: int) -> DataFrame:
     n_ub = max(1, math.ceil(n_users / block_size))
     n_ib = max(1, math.ceil(n_items / block_size))
     ub = F.pmod(F.xxhash64("id"), F.lit(n_ub)).cast("int")
     ib = F.pmod(F.xxhash64("id"), F.lit(n_ib)).cast("int")
-    # Each user row is sent to every item block of its user block, and each item
-    # row to every user block: n_users * n_ib + n_items * n_ub rows in total.
+    # Each user row goes to every item block of its user block, and each item row
+    # to every user block: n_users * n_ib + n_items * n_ub rows in total.
     user_rows = users.select(ub.alias("ublock"), F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("iblock"),
                              "id", "features")
     item_rows = items.select(F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ublock"), ib.alias("iblock"),
@@ -91,6 +134,24 @@ def recommend_top_n(users: DataFrame, items: DataFrame, n: int = 10,
     )
 
 
+def recommend_top_n(users: DataFrame, items: DataFrame, n: int = 10, block_size: int = DEFAULT_BLOCK_SIZE,
+                    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Top ``n`` items per user by dot product: ``user_id, rank, item_id, score``.
+
+    ``users`` and ``items`` are factor tables (``id INT, features ARRAY<FLOAT>``).
+    Items the user has rated are not excluded.  Fewer than ``n`` rows come back
+    for a user only when there are fewer than ``n`` items.
+    """
+    spark = users.sparkSession
+    item_stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("rank")).first()
+    n_items, rank = int(item_stats["n"]), int(item_stats["rank"] or 0)
+    if n_items == 0 or n <= 0:
+        return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
+    if n_items * max(rank, 1) * 4 <= max_broadcast_bytes:
+        return _broadcast_top_n(users, items, n)
+    return _blocked_top_n(users, items, n, users.count(), n_items, block_size)
+
+
 def ranked_item_ids(recommendations: DataFrame) -> DataFrame:
     """Per user, the recommended item ids in rank order (``user_id, item_ids``)."""
     ordered = F.array_sort(F.collect_list(F.struct("rank", "item_id")))

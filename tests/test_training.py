@@ -75,17 +75,26 @@ def test_grid_order_and_choice(spark):
     assert len({(t.n_scored, t.n_cold) for t in trials}) == 1
 
 
-@pytest.mark.parametrize("block_size", [3, 7, 4096])
-def test_blocked_top_n_matches_brute_force(spark, block_size):
+@pytest.mark.parametrize("block_size,max_bytes", [(3, 0), (7, 0), (4096, 0), (4096, 1 << 20)])
+def test_top_n_matches_brute_force(spark, block_size, max_bytes):
     rng = np.random.default_rng(3)
     # Invented factors on a 1/16 grid, so many scores tie exactly.
     users = [(u, [float(x) for x in rng.integers(-4, 5, 3) / 16]) for u in range(1, 15)]
     items = [(i, [float(x) for x in rng.integers(-4, 5, 3) / 16]) for i in range(100, 123)]
     udf = spark.createDataFrame(users, "id int, features array<float>")
     idf = spark.createDataFrame(items, "id int, features array<float>")
-    got = sorted(tuple(r) for r in recommend.recommend_top_n(udf, idf, 5, block_size=block_size).collect())
+    recs = recommend.recommend_top_n(udf, idf, 5, block_size=block_size, max_broadcast_bytes=max_bytes)
+    got = sorted(tuple(r) for r in recs.collect())
     want = []
     for u, fu in users:
         scored = sorted(((np.float32(np.dot(fu, fi)), i) for i, fi in items), key=lambda x: (-x[0], x[1]))[:5]
         want += [(u, k + 1, i, float(s)) for k, (s, i) in enumerate(scored)]
     assert got == sorted(want)
+
+
+def test_top_n_rows_ties_and_short_rows():
+    S = np.array([[1, 3, 3, 2], [0, 0, 0, 0]], dtype=np.float32)
+    r, c, s, rank = recommend.top_n_rows(S, 2)
+    assert list(zip(r, c, rank)) == [(0, 1, 1), (0, 2, 2), (1, 0, 1), (1, 1, 2)]
+    r, c, s, rank = recommend.top_n_rows(S, 9)
+    assert len(r) == 8
