@@ -18,7 +18,7 @@ from cinerank.sources.tables import read_input
 
 log = logging.getLogger(__name__)
 
-# --- Reference SQL (DuckDB, input tables as views under their own names) ----------
+# --- Expected results as DuckDB SQL (input tables as views under their own names) ----------
 
 USERS_TABLE_SQL = """
 users AS (
@@ -201,8 +201,13 @@ def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating rows per movie of the loaded ratings."""
-    return screening.ratings_per_movie(ratings_from_exports(spark, data_dir))
+    """Rating rows per movie of the loaded ratings.
+
+    Resolving user keys keeps rows one to one (keys are unique in the users
+    table), so the count needs only the deduplicated export, not the user join.
+    """
+    export = read_input(spark, data_dir, "bulk_ratings", ["rating_id", "user_md5", "movie_id", "rating"])
+    return screening.ratings_per_movie(ingest.unique_ratings(export).withColumnRenamed("movie_id", "m_id"))
 
 
 def active_users(spark: SparkSession, data_dir: str, min_count: int = screening.DEFAULT_MIN_USER) -> DataFrame:

@@ -12,7 +12,7 @@ from cinerank.plans import bulk_load
 from cinerank.sources import files
 from cinerank.sources.tables import read_input, spread_for_cpu
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------
+# --- Expected results as DuckDB SQL -------------------------------------------------------------
 
 _DECODE = "replace(replace(replace(replace(replace({x}, '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&#39;', ''''), '&amp;', '&')"
 

@@ -13,7 +13,7 @@ from cinerank.models import factors, persist, recommend
 from cinerank.plans import bulk_load, crawl
 from cinerank.sources.tables import read_input
 
-# --- Reference SQL (DuckDB) -------------------------------------------------------------
+# --- Expected results as DuckDB SQL -------------------------------------------------------------
 
 _MODEL_SIDES_SQL = """
 chosen AS (SELECT min(model_name) AS name FROM user_factors),

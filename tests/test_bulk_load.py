@@ -1,4 +1,4 @@
-"""Bulk load and ratings reports against reference SQL over the same tables."""
+"""Bulk load and ratings reports against expected-result SQL over the same tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Crawl jobs against reference SQL over the same tables."""
+"""Crawl jobs against expected-result SQL over the same tables."""
 
 import pytest
 

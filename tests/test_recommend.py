@@ -1,4 +1,4 @@
-"""Serving jobs over saved factor tables against reference SQL."""
+"""Serving jobs over saved factor tables against expected-result SQL."""
 
 import pytest
 
