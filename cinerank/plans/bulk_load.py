@@ -104,7 +104,7 @@ def users_from_exports(spark: SparkSession, data_dir: str, materialize: bool = T
 
     Materialised once (reliable checkpoint in the shared folder) by default: the
     table is a dimension that later plans join several times, and its dense ids
-    cost a quantile pass plus a window that should not be repeated per reference.
+    cost a quantile pass plus a window that should not be repeated for every use.
     """
     users = ingest.build_users(read_input(spark, data_dir, "bulk_users", ["row_no", "user_md5", "user_nickname"]))
     if not materialize:

@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,writes", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, writes, out_dir):
+def test_matches_expected_sql(spark, request, which, job, sql, writes, out_dir):
     data_dir = request.getfixturevalue(which)
     df = job(spark, data_dir, out_dir=out_dir) if writes else job(spark, data_dir)
     assert_same_rows(df, data_dir, sql)

@@ -11,7 +11,7 @@ from cinerank.plans import training
 from tests.conftest import assert_same_rows
 
 
-def test_hash_split_matches_reference_sql(spark, sf001):
+def test_hash_split_matches_expected_sql(spark, sf001):
     assert_same_rows(training.split_ratings(spark, sf001), sf001, training.HASH_SPLIT_SQL)
 
 
