@@ -13,9 +13,14 @@ from cinerank.functions import links, markup
 SUBJECT_FIELDS = [f.name for f in schemas.SUBJECT.fields]
 
 
+def is_markup(body):
+    """True when a response is an HTML document rather than JSON (it starts with a tag)."""
+    return F.ltrim(body).startswith("<")
+
+
 def listing_json_text(body):
     """The JSON text of a response: the decoded ``<pre>`` text of a browser rendering, else the body."""
-    return F.when(markup.has_pre(body), markup.pre_text(body)).otherwise(body)
+    return F.when(is_markup(body) & markup.has_pre(body), markup.pre_text(body)).otherwise(body)
 
 
 def parse_listing_pages(pages: DataFrame) -> DataFrame:
@@ -31,7 +36,7 @@ def parse_listing_pages(pages: DataFrame) -> DataFrame:
     trimmed = F.trim(text)
     reason = (
         F.when(F.trim(body) == "", "empty")
-        .when(F.ltrim(body).startswith("<") & ~markup.has_pre(body), "html")
+        .when(is_markup(body) & ~markup.has_pre(body), "html")
         .when(trimmed == "", "empty")
         .when(
             parsed.isNull() | parsed["_corrupt_record"].isNotNull()

@@ -19,7 +19,7 @@ _DECODE = "replace(replace(replace(replace(replace({x}, '&lt;', '<'), '&gt;', '>
 LISTING_SUBJECTS_SQL = """
 texts AS (
   SELECT page_id, fetched_at,
-         CASE WHEN regexp_matches(body, '<pre(\\s[^>]*)?>(?s:.*?)</pre>')
+         CASE WHEN ltrim(body) LIKE '<%' AND regexp_matches(body, '<pre(\\s[^>]*)?>(?s:.*?)</pre>')
               THEN """ + _DECODE.format(x="regexp_extract(body, '(?s)<pre(?:\\s[^>]*)?>(.*?)</pre>', 1)") + """
               ELSE body END AS t
   FROM listing_pages),

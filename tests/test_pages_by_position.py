@@ -85,19 +85,21 @@ def test_listing_page_rules(spark):
     line = ('{"subjects":[{"rate":"7.5","cover_x":600,"title":"\\u793a\\u4f8b","url":"https:\\/\\/example.test\\/subject\\/11\\/",'
             '"playable":true,"cover":"c","id":"11","cover_y":900,"is_new":false}]}')
     rendered = "<html><body><pre>" + line.replace("&", "&amp;").replace("<", "&lt;") + "</pre></body></html>"
+    quoted_pre = '{"subjects":[{"id":"12","title":"<pre>x</pre>"}]}'
     rows = [(1, line), (2, line), (3, '{"subjects":[]}'), (4, '{"msg":"x"}'), (5, "<html></html>"),
-            (6, '{"subjects":[{"id":"1"'), (7, ""), (8, rendered)]
+            (6, '{"subjects":[{"id":"1"'), (7, ""), (8, rendered), (9, quoted_pre)]
     df = spark.createDataFrame(rows, "page_id bigint, body string").selectExpr(
         "page_id", "timestamp_ntz'2020-01-01 00:00:00' AS fetched_at", "body")
     parsed = pages.parse_listing_pages(df)
     reasons = dict((r.page_id, r.reason) for r in parsed.collect())
     assert reasons == {1: None, 2: None, 3: None, 4: "no_subjects", 5: "html", 6: "malformed_json",
-                       7: "empty", 8: None}
-    subjects = pages.listed_subjects(parsed).collect()
+                       7: "empty", 8: None, 9: None}
+    subjects = pages.listed_subjects(parsed).where("page_id <> 9").collect()
     assert sorted(r.page_id for r in subjects) == [1, 2, 8]
     assert {r.title for r in subjects} == {"示例"} and {r.url for r in subjects} == {"https://example.test/subject/11/"}
     movies, bad = pages.crawled_catalog(pages.listed_subjects(parsed, keep_fetched_at=True))
-    assert [tuple(r) for r in movies.collect()] == [(11, "示例", "c", "https://example.test/subject/11/")]
+    assert sorted(tuple(r) for r in movies.collect()) == [
+        (11, "示例", "c", "https://example.test/subject/11/"), (12, "<pre>x</pre>", None, None)]
     assert bad.count() == 0
 
 
