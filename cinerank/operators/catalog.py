@@ -52,3 +52,9 @@ def users_of_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Distinct (m_id, user_id) pairs, kept flat because one movie may have very many raters."""
     rated = ratings.where(F.col("user_id").isNotNull()).join(movies.select("m_id"), "m_id", "left_semi")
     return rated.select("m_id", "user_id").distinct()
+
+
+def preview(df: DataFrame, n: int = 10, order=None) -> DataFrame:
+    """The first ``n`` rows by ``order`` (a top-k, so no full sort), for table previews."""
+    order = order or df.columns[:1]
+    return df.orderBy(*([order] if isinstance(order, str) else order)).limit(n)
