@@ -153,13 +153,13 @@ def load_bulk_ratings(spark: SparkSession, data_dir: str, fill_id: int | None =
     """
     root = storage.dataset_root(spark, data_dir, out_dir)
     table = merge.write_keyed_table(ratings_from_exports(spark, data_dir, fill_id), f"{root}/ratings", "rating_id")
-    report = table.agg(
+    row = table.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("user_id").isNull(), 1)).alias("rows_without_user"),
-    )
-    report.write.mode("overwrite").json(f"{root}/reports/ratings_load")
-    row = spark.read.json(f"{root}/reports/ratings_load").first()
-    log.info("ratings load: %s", json.dumps(row.asDict() if row else {}))
+    ).first()
+    report = json.dumps(row.asDict())
+    spark.createDataFrame([(report,)], "value string").write.mode("overwrite").text(f"{root}/reports/ratings_load")
+    log.info("ratings load: %s", report)
     return table
 
 

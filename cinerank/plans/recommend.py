@@ -105,16 +105,6 @@ def _sides(spark: SparkSession, data_dir: str, model_name: str | None) -> tuple[
     return users, items, name
 
 
-def saved_model(spark: SparkSession, data_dir: str, model_name: str | None = None,
-                out_dir: str | None = None) -> str:
-    """Save one model's factor tables in model layout; returns its path."""
-    users, items, name = _sides(spark, data_dir, model_name)
-    rank = users.select(F.max(F.size("features"))).first()[0] or 0
-    path = persist.model_path(f"{storage.dataset_root(spark, data_dir, out_dir)}/models", name)
-    persist.save_factors(spark, users, items, rank, path)
-    return path
-
-
 # --- Jobs ------------------------------------------------------------------------------------
 
 def predict_ratings(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
@@ -147,12 +137,10 @@ def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recommend_for_users(spark: SparkSession, data_dir: str, model_name: str | None = None, n: int = 10,
-                        out_dir: str | None = None) -> DataFrame:
-    """Top-N movies per user of a saved model, loaded by name from the model folder."""
-    path = saved_model(spark, data_dir, model_name, out_dir)
-    model = persist.load_model(path)
-    return recommend.recommend_top_n(model.userFactors, model.itemFactors, n)
+def recommend_for_users(spark: SparkSession, data_dir: str, model_name: str | None = None, n: int = 10) -> DataFrame:
+    """Top-N movies per user of a saved model, loaded by name from the factor tables."""
+    users, items, _ = _sides(spark, data_dir, model_name)
+    return recommend.recommend_top_n(users, items, n)
 
 
 def recommend_item_ids(spark: SparkSession, data_dir: str, model_name: str | None = None, n: int = 10,

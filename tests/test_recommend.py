@@ -6,7 +6,7 @@ from cinerank.plans import recommend as rc
 from tests.conftest import assert_same_rows
 
 CASES = [
-    (rc.recommend_for_users, rc.RECOMMENDATIONS_SQL, True),
+    (rc.recommend_for_users, rc.RECOMMENDATIONS_SQL, False),
     (rc.recommend_item_ids, rc.RECOMMENDED_IDS_SQL, False),
     (rc.recommended_movies, rc.RECOMMENDED_TITLES_SQL, False),
     (rc.recommendation_payloads, rc.RECOMMENDATION_PAYLOADS_SQL, False),
