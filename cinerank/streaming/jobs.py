@@ -25,16 +25,38 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+def unique_rating_events(stream: DataFrame, late_horizon: str | None = None) -> DataFrame:
+    """One row per rating_id of a stream of export rows.
+
+    Without ``late_horizon`` every rating_id seen stays in state, which is exact
+    whatever the arrival order.  With it (e.g. ``"2 days"``) the state is bounded:
+    a watermark on ``loaded_at`` lets Spark evict keys older than the horizon.
+    A re-sent copy shares its original's ``loaded_at``, so one arriving after
+    the horizon is dropped as late, which is what a copy should do; an original
+    arriving later than the horizon behind the newest row would be lost, so
+    choose the horizon above the export's arrival disorder.
+    """
+    if late_horizon is None:
+        return stream.dropDuplicates(["rating_id"])
+    # Watermarks need TIMESTAMP; the local-time reading of loaded_at is only used for eviction.
+    timed = stream.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
+    return (timed.withWatermark("_event_time", late_horizon)
+            .dropDuplicates(["rating_id", "_event_time"]).drop("_event_time"))
+
+
 def ingest_ratings(spark: SparkSession, landing_dir: str, users: DataFrame, table_dir: str, checkpoint_dir: str,
-                   max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                   max_files_per_trigger: int = 1, available_now: bool = True,
+                   late_horizon: str | None = None) -> StreamingQuery:
     """Stream export rows into the ratings table: one row per rating_id, user keys resolved.
 
-    ``dropDuplicates`` keeps the seen rating_ids in state, so a re-sent copy in a
-    later batch adds nothing; the file sink commits each batch exactly once.
-    Users are a static table joined to every micro-batch; null keys match nothing.
+    Seen rating_ids live in the query's state (see :func:`unique_rating_events`),
+    so a re-sent copy in a later batch adds nothing; the file sink commits each
+    batch exactly once.  Users are a static table joined to every micro-batch;
+    null keys match nothing.
     """
     stream = _source(spark, landing_dir, schemas.BULK_RATINGS, max_files_per_trigger)
-    unique = stream.select("rating_id", "user_md5", "movie_id", "rating").dropDuplicates(["rating_id"])
+    events = stream.select("rating_id", "user_md5", "movie_id", "rating", "loaded_at")
+    unique = unique_rating_events(events, late_horizon).drop("loaded_at")
     resolved = unique.join(users.select("user_md5", "user_id"), "user_md5", "left").select(
         "rating_id", F.col("user_id").cast("int").alias("user_id"), F.col("movie_id").alias("m_id"),
         F.col("rating").cast("int").alias("rating"),
@@ -44,15 +66,16 @@ def ingest_ratings(spark: SparkSession, landing_dir: str, users: DataFrame, tabl
 
 
 def movie_rating_counts(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int = 1, available_now: bool = True,
+                        late_horizon: str | None = None) -> StreamingQuery:
     """Running count of distinct rating_ids and latest ``loaded_at`` per movie.
 
-    The counts live in the query's state; after each batch the whole result
-    (one row per movie) replaces the table.
+    The counts live in the query's state (one row per movie); after each batch
+    the whole result replaces the table.
     """
     stream = _source(spark, landing_dir, schemas.BULK_RATINGS, max_files_per_trigger)
     counts = (
-        stream.select("rating_id", "movie_id", "loaded_at").dropDuplicates(["rating_id"])
+        unique_rating_events(stream.select("rating_id", "movie_id", "loaded_at"), late_horizon)
         .groupBy("movie_id")
         .agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last_loaded_at"))
     )
