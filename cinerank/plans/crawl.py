@@ -223,20 +223,21 @@ def plan_listing_pages(spark: SparkSession, data_dir: str, start: int = 0, stop:
 
 
 ARCHIVE_SCHEMA = T.StructType(
-    [T.StructField("page_id", T.LongType()), T.StructField("body", T.StringType()),
-     T.StructField("fetch_day", T.DateType())]
+    [T.StructField("page_id", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType()),
+     T.StructField("body", T.StringType()), T.StructField("fetch_day", T.DateType())]
 )
 
 
 def archive_pages(listing: DataFrame, archive_dir: str) -> DataFrame:
     """Append pages not yet archived to a JSON-lines archive partitioned by fetch day.
 
-    Pages already in the archive (by page_id) are skipped, so re-archiving adds
-    nothing.  JSON string escaping keeps every body byte for byte, empty bodies
-    and line breaks included.  Returns the whole archive read back.
+    Each record keeps page_id, fetched_at and the body.  Pages already in the
+    archive (by page_id) are skipped, so re-archiving adds nothing.  JSON string
+    escaping keeps every body byte for byte, empty bodies and line breaks
+    included.  Returns the whole archive read back.
     """
     spark = listing.sparkSession
-    staged = listing.select("page_id", "body", F.to_date("fetched_at").alias("fetch_day"))
+    staged = listing.select("page_id", "fetched_at", "body", F.to_date("fetched_at").alias("fetch_day"))
     if storage.path_exists(spark, archive_dir):
         # Only the day partitions this batch writes to can hold its pages; the
         # day list (one row per day) is broadcast so the archive scan is pruned.
@@ -302,3 +303,24 @@ def read_scraped_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     rows, rejects = pages.parse_scraped_csv(read_input(spark, data_dir, "rating_csv_lines"))
     rejects.write.mode("overwrite").parquet(f"{root}/quarantine/rating_csv_lines")
     return rows
+
+
+def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The archived listing responses: ``page_id, fetched_at, body, fetch_day``."""
+    return spark.read.schema(ARCHIVE_SCHEMA).json(archive_dir)
+
+
+def rebuild_catalog_from_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the listing responses, then rebuild the crawled catalog from the archive alone.
+
+    The replay parses the archived bodies with the same rules as
+    ``ingest_catalog``, so the rebuilt table equals the catalog built from the
+    live pages; this is how the catalog is recovered or re-derived after a rule
+    change without fetching again.
+    """
+    root = storage.dataset_root(spark, data_dir, out_dir)
+    archive_dir = f"{root}/archive/listing_pages"
+    archive_raw_pages(spark, data_dir, out_dir=root)
+    archived = spread_for_cpu(read_archive(spark, archive_dir).select("page_id", "fetched_at", "body"))
+    movies, _ = pages.crawled_catalog(pages.listed_subjects(pages.parse_listing_pages(archived), keep_fetched_at=True))
+    return storage.write_table(movies, f"{root}/movies_crawled_replayed")

@@ -18,6 +18,7 @@ CASES = [
     (crawl.plan_comment_pages, crawl.COMMENT_URLS_SQL, False),
     (crawl.scrape_comment_ratings, crawl.COMMENT_RATINGS_SQL, True),
     (crawl.read_scraped_ratings, crawl.SCRAPED_CSV_ROWS_SQL, True),
+    (crawl.rebuild_catalog_from_archive, crawl.INGESTED_CATALOG_SQL, True),
 ]
 
 
