@@ -43,3 +43,11 @@ def test_movies_by_ids_and_preview(spark):
     assert [tuple(r) for r in catalog.movies_by_ids(movies, ids).collect()] == [(2, "b")]
     assert [r.m_id for r in catalog.preview(movies, 2, "m_id").collect()] == [1, 2]
     assert [r.m_id for r in catalog.movies_with_image(movies, 5).collect()] == [2, 3]
+
+
+def test_command_line_lists_every_job():
+    from cinerank.__main__ import available_jobs
+
+    jobs = available_jobs()
+    for name in ("load_bulk_exports", "ingest_catalog", "recommended_movies", "train_and_publish", "check_constraints"):
+        assert name in jobs
