@@ -98,3 +98,18 @@ def test_top_n_rows_ties_and_short_rows():
     assert list(zip(r, c, rank)) == [(0, 1, 1), (0, 2, 2), (1, 0, 1), (1, 1, 2)]
     r, c, s, rank = recommend.top_n_rows(S, 9)
     assert len(r) == 8
+
+
+def test_training_set_search_beats_rating_spread(spark, sf0001, out_dir):
+    from pyspark.sql import functions as F
+
+    from cinerank.plans import bulk_load
+
+    spread = bulk_load.training_interactions(spark, sf0001).where("rating IS NOT NULL").agg(
+        F.stddev_pop("rating")).first()[0]
+    rows = training.search_als_on_training_set(spark, sf0001, ranks=(4, 8), iters=(10,), out_dir=out_dir).collect()
+    assert [r.trial for r in rows] == [0, 1]
+    assert sum(r.chosen for r in rows) == 1
+    best = min(rows, key=lambda r: (r.rmse, r.trial))
+    assert best.chosen
+    assert all(r.rmse < spread for r in rows)
