@@ -73,29 +73,32 @@ def crawled_catalog(subjects: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``max(struct(...))`` aggregate, so a subject repeated on many pages is reduced
     on the map side.
     """
-    m_id = markup.whole_integer(F.col("id"), "bigint")
-    numbered = subjects.withColumn("m_id", F.when(F.col("id").rlike("^[0-9]+$"), m_id))
+    numbered = with_movie_id(subjects)
     bad = numbered.where(F.col("m_id").isNull()).select(
         "page_id", "pos", F.lit("bad_id").alias("reason")
     )
+    return latest_copy_per_id(numbered.where(F.col("m_id").isNotNull())), bad
+
+
+def with_movie_id(subjects: DataFrame) -> DataFrame:
+    """Add ``m_id``: the subject id as BIGINT when it is all digits, else null."""
+    return subjects.withColumn("m_id", F.when(F.col("id").rlike("^[0-9]+$"), markup.whole_integer(F.col("id"))))
+
+
+def latest_copy_per_id(subjects: DataFrame) -> DataFrame:
+    """Per ``m_id``, the catalog fields of the copy from the latest fetch (then higher page_id, lower pos)."""
     best = F.max(
         F.struct(
             F.col("fetched_at"), F.col("page_id"), (-F.col("pos")).alias("neg_pos"),
             F.col("title"), F.col("cover"), F.col("url"),
         )
     ).alias("best")
-    movies = (
-        numbered.where(F.col("m_id").isNotNull())
-        .groupBy("m_id")
-        .agg(best)
-        .select(
-            "m_id",
-            F.col("best.title").alias("m_title"),
-            F.col("best.cover").alias("m_img"),
-            F.col("best.url").alias("m_url"),
-        )
+    return subjects.groupBy("m_id").agg(best).select(
+        "m_id",
+        F.col("best.title").alias("m_title"),
+        F.col("best.cover").alias("m_img"),
+        F.col("best.url").alias("m_url"),
     )
-    return movies, bad
 
 
 def browser_json_texts(pages: DataFrame) -> DataFrame:

@@ -110,13 +110,8 @@ def catalog_updates(spark: SparkSession, landing_dir: str, table_dir: str, rejec
     rejects = pages.rejected_pages(parsed)
     rejects_writer = (rejects.writeStream.format("parquet").outputMode("append")
                       .option("checkpointLocation", f"{checkpoint_dir}/rejects"))
-    subjects = pages.listed_subjects(parsed, keep_fetched_at=True)
-    numbered = subjects.withColumn("m_id", F.when(F.col("id").rlike("^[0-9]+$"), F.col("id").try_cast("bigint")))
-    best = numbered.where(F.col("m_id").isNotNull()).groupBy("m_id").agg(
-        F.max(F.struct(F.col("fetched_at"), F.col("page_id"), (-F.col("pos")).alias("neg_pos"),
-                       F.col("title"), F.col("cover"), F.col("url"))).alias("best")
-    ).select("m_id", F.col("best.title").alias("m_title"), F.col("best.cover").alias("m_img"),
-             F.col("best.url").alias("m_url"))
+    numbered = pages.with_movie_id(pages.listed_subjects(parsed, keep_fetched_at=True))
+    best = pages.latest_copy_per_id(numbered.where(F.col("m_id").isNotNull()))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table_dir)

@@ -1,6 +1,5 @@
 """Property tests on invented rows: idempotence, monotone thresholds, partition independence."""
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
