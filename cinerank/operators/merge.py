@@ -61,15 +61,19 @@ def read_keyed_table(spark, path: str) -> DataFrame:
 def upsert_by_key(batch: DataFrame, path: str, key: str, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upsert ``batch`` into the bucketed table at ``path``: rows with a known key replace it.
 
-    Only the buckets the batch touches are read (partition pruning) and
+    Only the buckets the batch touches are read (their list, at most
+    ``num_buckets`` integers, becomes a partition filter of the scan) and
     rewritten (dynamic partition overwrite).  The merged buckets are staged in a
     folder of their own first, because a table cannot be overwritten while the
     same job reads it.  Merging the same batch again gives the same table.
     """
     spark = batch.sparkSession
     keyed = with_bucket(batch, key, num_buckets)
-    touched = keyed.select(BUCKET_COL).distinct()  # at most num_buckets rows
-    existing = spark.read.parquet(path).join(F.broadcast(touched), BUCKET_COL, "left_semi")
+    # At most num_buckets small integers: a static filter the scan prunes partitions with.
+    touched = sorted(r[0] for r in keyed.select(BUCKET_COL).distinct().collect())
+    if not touched:
+        return read_keyed_table(spark, path)
+    existing = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched))
     merged = existing.join(keyed.select(key), key, "left_anti").unionByName(keyed)
     staging = storage.fresh_dir(path.rstrip("/") + "_staging", "merge")
     merged.hint("rebalance", BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(staging)
