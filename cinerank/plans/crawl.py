@@ -239,11 +239,12 @@ def archive_pages(listing: DataFrame, archive_dir: str) -> DataFrame:
     spark = listing.sparkSession
     staged = listing.select("page_id", "fetched_at", "body", F.to_date("fetched_at").alias("fetch_day"))
     if storage.path_exists(spark, archive_dir):
-        # Only the day partitions this batch writes to can hold its pages; the
-        # day list (one row per day) is broadcast so the archive scan is pruned.
-        days = staged.select("fetch_day").distinct()
+        # Only the day partitions this batch writes to can hold its pages.  The
+        # day list (one value per calendar day of the batch) becomes a partition
+        # filter, so the archive scan reads just those days.
+        days = [r[0] for r in staged.select("fetch_day").distinct().collect()]
         archived = (spark.read.schema(ARCHIVE_SCHEMA).json(archive_dir)
-                    .join(F.broadcast(days), "fetch_day", "left_semi").select("fetch_day", "page_id"))
+                    .where(F.col("fetch_day").isin(days)).select("fetch_day", "page_id"))
         staged = staged.join(archived, ["fetch_day", "page_id"], "left_anti")
     staged.write.mode("append").partitionBy("fetch_day").json(archive_dir)
     return spark.read.schema(ARCHIVE_SCHEMA).json(archive_dir).select("page_id", "fetch_day", "body")
