@@ -25,7 +25,8 @@ def first_named_rows(users_export: DataFrame) -> DataFrame:
 
 def build_users(users_export: DataFrame, start=1) -> DataFrame:
     """``users`` rows (user_id, nickname, user_md5): ids dense from ``start`` in file order."""
-    numbered = assign_dense_ids(first_named_rows(users_export), "row_no", "user_id", start=start)
+    numbered = assign_dense_ids(first_named_rows(users_export), "row_no", "user_id", start=start,
+                                bounds_from=users_export.select("row_no"))
     return numbered.select(
         F.col("user_id").cast("int").alias("user_id"),
         F.col("user_nickname").alias("nickname"),

@@ -29,7 +29,8 @@ def _bucket_of(col, bounds):
     return search(0, len(bounds))
 
 
-def assign_dense_ids(df: DataFrame, order: str, id_col: str, start=1, num_buckets: int | None = None) -> DataFrame:
+def assign_dense_ids(df: DataFrame, order: str, id_col: str, start=1, num_buckets: int | None = None,
+                     bounds_from: DataFrame | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending ``order`` with no gaps.
 
     A global ``row_number()`` would move the whole table into one task.  Instead
@@ -39,12 +40,15 @@ def assign_dense_ids(df: DataFrame, order: str, id_col: str, start=1, num_bucket
     are added as an offset.  The per-range counts form a table with one row per
     range, which is the only thing broadcast.  Every step is deterministic, so a
     recomputed partition gets the same numbers.  ``order`` must be a unique,
-    non-null numeric column.
+    non-null numeric column.  ``bounds_from`` may name a cheaper DataFrame
+    holding the same column (for example the raw input before deduplication):
+    any bounds give correct numbers, they only need to balance the ranges.
     """
     spark = df.sparkSession
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / n for i in range(1, n)]
-    found = df.agg(F.percentile_approx(order, probs, 10000).alias("q")).first()["q"] if n > 1 else []
+    source = df if bounds_from is None else bounds_from
+    found = source.agg(F.percentile_approx(order, probs, 10000).alias("q")).first()["q"] if n > 1 else []
     bounds = sorted(set(found or []))
     bucketed = df.withColumn("_bucket", _bucket_of(F.col(order), bounds))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
