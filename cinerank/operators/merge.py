@@ -19,7 +19,8 @@ def new_users(existing: DataFrame, batch_export: DataFrame) -> DataFrame:
     """
     fresh = first_named_rows(batch_export).join(existing.select("user_md5"), "user_md5", "left_anti")
     top = existing.agg(F.max("user_id")).first()[0] or 0
-    numbered = assign_dense_ids(fresh, "row_no", "user_id", start=int(top) + 1)
+    numbered = assign_dense_ids(fresh, "row_no", "user_id", start=int(top) + 1,
+                                bounds_from=batch_export.select("row_no"))
     return numbered.select(
         F.col("user_id").cast("int").alias("user_id"), F.col("user_nickname").alias("nickname"), "user_md5"
     )
