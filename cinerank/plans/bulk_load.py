@@ -117,15 +117,12 @@ def ratings_from_exports(spark: SparkSession, data_dir: str, fill_id: int | None
                          materialize: bool = False) -> DataFrame:
     """The ratings table computed from the exports, user keys resolved.
 
-    With ``materialize`` the result is checkpointed once, for plans that read it
-    more than once (screening reads it three times).
+    With ``materialize`` the result is written once as parquet in the shared
+    folder, for plans that read it more than once (screening reads it three times).
     """
     export = read_input(spark, data_dir, "bulk_ratings", ["rating_id", "user_md5", "movie_id", "rating"])
     ratings = ingest.build_ratings(export, users_from_exports(spark, data_dir), fill_id)
-    if not materialize:
-        return ratings
-    storage.ensure_checkpoint_dir(spark)
-    return ratings.checkpoint(eager=True)
+    return storage.materialize(ratings, "ratings") if materialize else ratings
 
 
 def movies_from_exports(spark: SparkSession, data_dir: str,

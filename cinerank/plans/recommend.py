@@ -119,9 +119,9 @@ def predict_ratings(spark: SparkSession, data_dir: str, model_name: str | None =
 def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of each saved model on the loaded ratings; cold-start rows counted apart."""
     uf, itf = _factor_tables(spark, data_dir)
-    rated = bulk_load.ratings_from_exports(spark, data_dir).where(
+    rated = storage.materialize(bulk_load.ratings_from_exports(spark, data_dir).where(
         F.col("user_id").isNotNull() & F.col("m_id").isNotNull() & F.col("rating").isNotNull()
-    ).checkpoint(eager=True)
+    ), "rated")
     total = rated.count()
     u = uf.select("model_name", "user_id", F.col("features").alias("uf"))
     i = itf.select("model_name", F.col("item_id").alias("m_id"), F.col("features").alias("if"))

@@ -92,3 +92,17 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as parquet in a new folder under the shared root and return it read back.
+
+    For large intermediates that a plan reads several times: parquet is
+    compressed and columnar (later reads prune columns) and gives the planner
+    real sizes, unlike an RDD checkpoint.  Each call gets its own folder, so a
+    DataFrame returned earlier never sees its files replaced.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(f"{shared_root(spark)}/cinerank/_materialized", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
