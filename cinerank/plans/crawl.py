@@ -144,13 +144,12 @@ def _listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every page once and keep the result in the checkpoint folder.
+    """Parse every page once and write the parsed pages to the shared folder.
 
     Rejects, subjects and the catalog are then cheap reads of one materialised
     table instead of three parses of the raw bodies.
     """
-    storage.ensure_checkpoint_dir(spark)
-    return pages.parse_listing_pages(_listing_pages(spark, data_dir)).checkpoint(eager=True)
+    return storage.materialize(pages.parse_listing_pages(_listing_pages(spark, data_dir)), "listing_parsed")
 
 
 def flatten_listing_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
