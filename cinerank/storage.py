@@ -56,7 +56,9 @@ def dataset_root(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     if out_dir:
         return out_dir.rstrip("/")
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    has_scheme = ":" in data_dir.split("/", 1)[0]  # hdfs://..., s3a://..., file:/...
+    source = data_dir if has_scheme else os.path.abspath(data_dir)
+    key = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/cinerank/{key}"
 
 
