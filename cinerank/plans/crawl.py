@@ -324,3 +324,17 @@ def rebuild_catalog_from_archive(spark: SparkSession, data_dir: str, out_dir: st
     archived = spread_for_cpu(read_archive(spark, archive_dir).select("page_id", "fetched_at", "body"))
     movies, _ = pages.crawled_catalog(pages.listed_subjects(pages.parse_listing_pages(archived), keep_fetched_at=True))
     return storage.write_table(movies, f"{root}/movies_crawled_replayed")
+
+
+def read_scraped_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and rejects of scraped-ratings CSV files (one header per page batch).
+
+    Lines keep their file name; ``line_id`` is unique per line (taken at the
+    scan, so it does not change when a task is re-run).
+    """
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line"),
+    )
+    return pages.parse_scraped_csv(lines)
