@@ -113,3 +113,30 @@ def test_training_set_search_beats_rating_spread(spark, sf0001, out_dir):
     best = min(rows, key=lambda r: (r.rmse, r.trial))
     assert best.chosen
     assert all(r.rmse < spread for r in rows)
+
+
+def test_parameter_sweep_keeps_order_and_presets(spark):
+    data = tuning.hash_split(_planted(spark), 0)
+    train = data.where("side = 'train'").drop("side")
+    validation = data.where("side = 'validation'").drop("side")
+    rows = tuning.parameter_sweep(train, validation, "reg_param", [0.5, 0.05])
+    assert [(p, v) for p, v, _, _ in rows] == [(0, 0.5), (1, 0.05)]
+    assert rows[1][2] < rows[0][2]  # less shrinkage fits the planted pattern better
+    assert all(d > 0 for _, _, _, d in rows)
+    assert tuning.SWEEP_PRESETS["rank"][0] == (5, 10, 15, 20, 50, 100)
+
+
+def test_train_and_publish_saves_only_the_chosen_model(spark, sf0001, out_dir):
+    import datetime as dt
+    import os
+
+    from cinerank.models import persist
+
+    metrics = training.train_and_publish(spark, sf0001, date=dt.date(2020, 12, 3), ranks=(2, 3), iters=(3,),
+                                         out_dir=out_dir).collect()
+    assert [r.trial for r in metrics] == [0, 1] and sum(r.chosen for r in metrics) == 1
+    assert sorted(os.listdir(f"{out_dir}/models")) == ["als_model_2020_12_3"]
+    model = persist.load_dated_model(f"{out_dir}/models", "als_model", dt.date(2020, 12, 3))
+    chosen = next(r for r in metrics if r.chosen)
+    assert model.rank == chosen.rank
+    assert spark.read.parquet(f"{out_dir}/metrics/als_model").count() == 2
