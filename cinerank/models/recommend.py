@@ -20,14 +20,20 @@ scores.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.sources.tables import spread_for_cpu
 
+# The scoring functions below run in Python workers; shipping them by value means
+# the workers need NumPy and pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_BLOCK_SIZE = 4096
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 _CHUNK_CELLS = 8_000_000  # scores held at once per task (32 MB of float32)
