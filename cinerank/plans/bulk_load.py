@@ -102,15 +102,12 @@ WHERE user_id IS NOT NULL AND m_id IN (SELECT m_id FROM movies)"""
 def users_from_exports(spark: SparkSession, data_dir: str, materialize: bool = True) -> DataFrame:
     """The users table computed from the users export.
 
-    Materialised once (reliable checkpoint in the shared folder) by default: the
-    table is a dimension that later plans join several times, and its dense ids
-    cost a quantile pass plus a window that should not be repeated for every use.
+    Materialised once (parquet in the shared folder) by default: the table is a
+    dimension that later plans join several times, and its dense ids cost a
+    quantile pass plus a window that should not be repeated for every use.
     """
     users = ingest.build_users(read_input(spark, data_dir, "bulk_users", ["row_no", "user_md5", "user_nickname"]))
-    if not materialize:
-        return users
-    storage.ensure_checkpoint_dir(spark)
-    return users.checkpoint(eager=True)
+    return storage.materialize(users, "users") if materialize else users
 
 
 def ratings_from_exports(spark: SparkSession, data_dir: str, fill_id: int | None = None,
