@@ -107,7 +107,8 @@ def test_training_set_search_beats_rating_spread(spark, sf0001, out_dir):
 
     spread = bulk_load.training_interactions(spark, sf0001).where("rating IS NOT NULL").agg(
         F.stddev_pop("rating")).first()[0]
-    rows = training.search_als_on_training_set(spark, sf0001, ranks=(4, 8), iters=(10,), out_dir=out_dir).collect()
+    rows = sorted(training.search_als_on_training_set(spark, sf0001, ranks=(4, 8), iters=(10,), out_dir=out_dir)
+                  .collect(), key=lambda r: r.trial)
     assert [r.trial for r in rows] == [0, 1]
     assert sum(r.chosen for r in rows) == 1
     best = min(rows, key=lambda r: (r.rmse, r.trial))
@@ -132,8 +133,8 @@ def test_train_and_publish_saves_only_the_chosen_model(spark, sf0001, out_dir):
 
     from cinerank.models import persist
 
-    metrics = training.train_and_publish(spark, sf0001, date=dt.date(2020, 12, 3), ranks=(2, 3), iters=(3,),
-                                         out_dir=out_dir).collect()
+    metrics = sorted(training.train_and_publish(spark, sf0001, date=dt.date(2020, 12, 3), ranks=(2, 3), iters=(3,),
+                                                out_dir=out_dir).collect(), key=lambda r: r.trial)
     assert [r.trial for r in metrics] == [0, 1] and sum(r.chosen for r in metrics) == 1
     assert sorted(os.listdir(f"{out_dir}/models")) == ["als_model_2020_12_3"]
     model = persist.load_dated_model(f"{out_dir}/models", "als_model", dt.date(2020, 12, 3))
