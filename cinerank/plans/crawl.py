@@ -253,7 +253,7 @@ def archive_raw_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Archive every fetched listing response as received, grouped by fetch day."""
     root = storage.dataset_root(spark, data_dir, out_dir)
     listing = read_input(spark, data_dir, "listing_pages", ["page_id", "fetched_at", "body"])
-    return archive_pages(listing, f"{root}/archive/listing_pages")
+    return archive_pages(listing, f"{root}/archive/listing_responses")
 
 
 def comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +319,7 @@ def rebuild_catalog_from_archive(spark: SparkSession, data_dir: str, out_dir: st
     change without fetching again.
     """
     root = storage.dataset_root(spark, data_dir, out_dir)
-    archive_dir = f"{root}/archive/listing_pages"
+    archive_dir = f"{root}/archive/listing_responses"
     archive_raw_pages(spark, data_dir, out_dir=root)
     archived = spread_for_cpu(read_archive(spark, archive_dir).select("page_id", "fetched_at", "body"))
     movies, _ = pages.crawled_catalog(pages.listed_subjects(pages.parse_listing_pages(archived), keep_fetched_at=True))
