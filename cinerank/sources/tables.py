@@ -27,7 +27,9 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     a few large row groups.  Inputs already split at least that finely are left
     alone, so large inputs pay no extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        return df  # sessions without RDD access (Spark Connect) keep the scan's own splits
+    return df.repartition(target) if splits < target else df
