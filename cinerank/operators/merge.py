@@ -43,6 +43,22 @@ def with_bucket(df: DataFrame, key: str, num_buckets: int = DEFAULT_BUCKETS) ->
     return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(key), F.lit(num_buckets)).cast("int"))
 
 
+BUCKETS_MARKER = "_buckets"  # hidden from parquet reads (leading underscore)
+
+
+def _record_buckets(spark, path: str, num_buckets: int) -> None:
+    spark.createDataFrame([(str(num_buckets),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{path.rstrip('/')}/{BUCKETS_MARKER}"
+    )
+
+
+def table_buckets(spark, path: str) -> int | None:
+    """The bucket count a keyed table was written with, or None when it has no record."""
+    if not storage.path_exists(spark, f"{path.rstrip('/')}/{BUCKETS_MARKER}"):
+        return None
+    return int(spark.read.text(f"{path.rstrip('/')}/{BUCKETS_MARKER}").first()[0])
+
+
 def write_keyed_table(df: DataFrame, path: str, key: str, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Write a table partitioned by the hash bucket of ``key``; returns it read back without the bucket.
 
@@ -52,6 +68,7 @@ def write_keyed_table(df: DataFrame, path: str, key: str, num_buckets: int = DEF
     """
     (with_bucket(df, key, num_buckets).hint("rebalance", BUCKET_COL)
      .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path))
+    _record_buckets(df.sparkSession, path, num_buckets)
     return read_keyed_table(df.sparkSession, path)
 
 
@@ -59,7 +76,7 @@ def read_keyed_table(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET_COL)
 
 
-def upsert_by_key(batch: DataFrame, path: str, key: str, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def upsert_by_key(batch: DataFrame, path: str, key: str, num_buckets: int | None = None) -> DataFrame:
     """Upsert ``batch`` into the bucketed table at ``path``: rows with a known key replace it.
 
     Only the buckets the batch touches are read (their list, at most
@@ -67,8 +84,14 @@ def upsert_by_key(batch: DataFrame, path: str, key: str, num_buckets: int = DEFA
     rewritten (dynamic partition overwrite).  The merged buckets are staged in a
     folder of their own first, because a table cannot be overwritten while the
     same job reads it.  Merging the same batch again gives the same table.
+    The bucket count is the one the table was written with; passing a
+    different one is an error, since it would place keys in the wrong buckets.
     """
     spark = batch.sparkSession
+    recorded = table_buckets(spark, path)
+    if recorded is not None and num_buckets is not None and num_buckets != recorded:
+        raise ValueError(f"table at {path} has {recorded} buckets, not {num_buckets}")
+    num_buckets = recorded or num_buckets or DEFAULT_BUCKETS
     keyed = with_bucket(batch, key, num_buckets)
     # At most num_buckets small integers: a static filter the scan prunes partitions with.
     touched = sorted(r[0] for r in keyed.select(BUCKET_COL).distinct().collect())

@@ -65,3 +65,15 @@ def test_append_new_users_is_idempotent(spark, sf001, out_dir):
     assert once == twice
     ids = [r.user_id for r in spark.read.parquet(path).orderBy("user_id").collect()]
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_merge_uses_the_recorded_bucket_count(spark, out_dir):
+    path = f"{out_dir}/t"
+    df = spark.createDataFrame([(i, i % 5) for i in range(50)], "rating_id bigint, rating int")
+    merge.write_keyed_table(df, path, "rating_id", 8)
+    assert merge.table_buckets(spark, path) == 8
+    batch = spark.createDataFrame([(3, 9), (70, 1)], "rating_id bigint, rating int")
+    merged = merge.upsert_by_key(batch, path, "rating_id")  # count taken from the table
+    assert merged.count() == 51 and merged.where("rating_id = 3").first().rating == 9
+    with pytest.raises(ValueError):
+        merge.upsert_by_key(batch, path, "rating_id", 16)
