@@ -29,8 +29,8 @@ def _bucket_of(col, bounds):
     return search(0, len(bounds))
 
 
-def assign_dense_ids(df: DataFrame, order: str, id_col: str, start=1, num_buckets: int | None = None,
-                     bounds_from: DataFrame | None = None) -> DataFrame:
+def assign_dense_ids(df: DataFrame, order, id_col: str, start=1, num_buckets: int | None = None,
+                     bounds_from: DataFrame | None = None, bucket_by: str | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending ``order`` with no gaps.
 
     A global ``row_number()`` would move the whole table into one task.  Instead
@@ -39,22 +39,26 @@ def assign_dense_ids(df: DataFrame, order: str, id_col: str, start=1, num_bucket
     by a ranking window partitioned by range, and the rows of all earlier ranges
     are added as an offset.  The per-range counts form a table with one row per
     range, which is the only thing broadcast.  Every step is deterministic, so a
-    recomputed partition gets the same numbers.  ``order`` must be a unique,
-    non-null numeric column.  ``bounds_from`` may name a cheaper DataFrame
-    holding the same column (for example the raw input before deduplication):
-    any bounds give correct numbers, they only need to balance the ranges.
+    recomputed partition gets the same numbers.  ``order`` (one column or a
+    list) must be unique and non-null.  Ranges are cut on ``bucket_by``, a
+    numeric column that never decreases along ``order`` (by default the first
+    order column).  ``bounds_from`` may name a cheaper DataFrame holding that
+    column (for example the raw input before deduplication): any bounds give
+    correct numbers, they only need to balance the ranges.
     """
     spark = df.sparkSession
+    order = [order] if isinstance(order, str) else list(order)
+    bucket_by = bucket_by or order[0]
     n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / n for i in range(1, n)]
     source = df if bounds_from is None else bounds_from
-    found = source.agg(F.percentile_approx(order, probs, 10000).alias("q")).first()["q"] if n > 1 else []
+    found = source.agg(F.percentile_approx(bucket_by, probs, 10000).alias("q")).first()["q"] if n > 1 else []
     bounds = sorted(set(found or []))
-    bucketed = df.withColumn("_bucket", _bucket_of(F.col(order), bounds))
+    bucketed = df.withColumn("_bucket", _bucket_of(F.col(bucket_by), bounds))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     start_col = F.lit(start) if isinstance(start, int) else start
     numbered = bucketed.withColumn("_pos", within).join(F.broadcast(offsets), "_bucket")
     return numbered.withColumn(id_col, F.col("_offset") + F.col("_pos") - 1 + start_col).drop(

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from cinerank import storage
 from cinerank.operators import catalog, ingest, merge, screening
+from cinerank.operators.keys import assign_dense_ids
+from cinerank.sources import files
 from cinerank.sources.tables import read_input
 
 log = logging.getLogger(__name__)
@@ -249,3 +251,60 @@ def movies_of_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_of_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (movie, user) pairs of the loaded ratings over the bulk catalog."""
     return catalog.users_of_movies(ratings_from_exports(spark, data_dir), movies_from_exports(spark, data_dir))
+
+
+# --- CSV exports ---------------------------------------------------------------------
+
+_FILE_OFFSET_BITS = 40  # split offsets within one file stay below 2**40 bytes (1 TiB)
+
+
+def users_export_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A users CSV export (``USER_MD5, USER_NICKNAME``) with ``row_no`` = its position in file order.
+
+    File order is file name, then split offset, then position within the split,
+    captured at the scan.  The file list (one row per file) is the only thing
+    broadcast; rows are numbered by the same range numbering as user ids.
+    """
+    raw = files.with_file_position(files.read_csv(spark, path))
+    names = sorted(r[0] for r in raw.select("file_name").distinct().collect())
+    ranks = spark.createDataFrame(list(enumerate(names)), "file_rank long, file_name string")
+    placed = raw.join(F.broadcast(ranks), "file_name").withColumn(
+        "_proxy", F.shiftleft(F.col("file_rank"), _FILE_OFFSET_BITS) + F.col("split_start")
+    )
+    numbered = assign_dense_ids(placed, ["file_rank", "split_start", "split_row"], "row_no", bucket_by="_proxy")
+    return numbered.select(
+        "row_no", F.col("USER_MD5").alias("user_md5"), F.col("USER_NICKNAME").alias("user_nickname")
+    )
+
+
+def ratings_export_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A ratings CSV export (``RATING_ID, USER_MD5, MOVIE_ID, RATING, RATING_TIME``) under export names."""
+    raw = files.read_csv(spark, path, columns=["RATING_ID", "USER_MD5", "MOVIE_ID", "RATING"])
+    return raw.select(
+        F.col("RATING_ID").try_cast("bigint").alias("rating_id"), F.col("USER_MD5").alias("user_md5"),
+        F.col("MOVIE_ID").try_cast("bigint").alias("movie_id"), F.col("RATING").try_cast("bigint").alias("rating"),
+    )
+
+
+def movies_export_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A movies CSV export (``MOVIE_ID, NAME`` and other columns, bound by header name)."""
+    raw = files.read_csv(spark, path, columns=["MOVIE_ID", "NAME"])
+    return raw.select(F.col("MOVIE_ID").try_cast("bigint").alias("movie_id"), F.col("NAME").alias("name"))
+
+
+def load_bulk_csv_exports(spark: SparkSession, users_csv: str, ratings_csv: str, movies_csv: str, out_dir: str,
+                          fill_id: int | None = None,
+                          base_url: str = ingest.DEFAULT_MOVIE_BASE_URL) -> DataFrame:
+    """The whole bulk load from CSV exports into ``out_dir``: same rules and tables as the parquet load."""
+    users = storage.write_table(ingest.build_users(users_export_from_csv(spark, users_csv)), f"{out_dir}/users")
+    ratings = merge.write_keyed_table(
+        ingest.build_ratings(ratings_export_from_csv(spark, ratings_csv), users, fill_id), f"{out_dir}/ratings",
+        "rating_id",
+    )
+    movies = storage.write_table(ingest.build_movies(movies_export_from_csv(spark, movies_csv), base_url),
+                                 f"{out_dir}/movies_bulk")
+
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+
+    return counted(users, "users").unionByName(counted(ratings, "ratings")).unionByName(counted(movies, "movies"))

@@ -23,20 +23,54 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.json(path)
 
 
+_EMPTY = "\u0000"  # stands for a quoted empty field while reading; never valid CSV text
+
+
 def read_csv(spark: SparkSession, path: str, columns=None, schema: T.StructType | None = None,
              null_tokens=()) -> DataFrame:
     """Read a headed CSV; quotes inside quoted fields are doubled (``escape='"'``).
 
     ``columns`` are selected after reading, by name.  ``null_tokens`` lists extra
     spellings read as null (for exports written by tools that print ``NA``/``null``).
+    Quoted empty fields stay empty strings; empty unquoted fields are null.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("emptyValue", _EMPTY))
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
+    # A quoted empty field ("") is an empty string; an empty unquoted field is null.
+    df = df.select([F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if t == "string"
+                    else F.col(c) for c, t in df.dtypes])
     for token in null_tokens:
         df = df.select([F.when(F.col(c) == token, F.lit(None)).otherwise(F.col(c)).alias(c)
                         if t == "string" else F.col(c) for c, t in df.dtypes])
     if columns:
         df = df.select(*columns)
     return df
+
+
+_POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position within its task here
+
+
+def with_file_position(df: DataFrame) -> DataFrame:
+    """Add ``file_name``, ``split_start`` and ``split_row``: where each row sat in its input file.
+
+    Taken at the scan, before any shuffle: rows of one split are read in file
+    order, and splits of one file are ordered by their start offset, so
+    ``(file_name, split_start, split_row)`` is the rows' order within the files.
+    """
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return df.select(
+        "*",
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        position.alias("split_row"),
+    )
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a headed CSV that :func:`read_csv` reads back unchanged (quotes doubled, spaces kept)."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -68,3 +68,28 @@ def test_dense_ids_any_bucket_count(spark, buckets):
     df = spark.createDataFrame([(k,) for k in keys], "row_no bigint").repartition(4)
     got = sorted((r.row_no, r.k) for r in assign_dense_ids(df, "row_no", "k", start=10, num_buckets=buckets).collect())
     assert got == [(k, 10 + i) for i, k in enumerate(sorted(keys))]
+
+
+def test_csv_exports_load_like_the_parquet_exports(spark, sf001, out_dir):
+    from cinerank.sources import files
+    from cinerank.sources.tables import read_input
+
+    users = read_input(spark, sf001, "bulk_users")
+    # Three part files in row_no order: file order continues across files.
+    files.write_csv(users.repartitionByRange(3, "row_no").sortWithinPartitions("row_no")
+                    .select(users.user_md5.alias("USER_MD5"), users.user_nickname.alias("USER_NICKNAME")),
+                    f"{out_dir}/users_csv")
+    ratings = read_input(spark, sf001, "bulk_ratings")
+    files.write_csv(ratings.selectExpr("rating_id AS RATING_ID", "user_md5 AS USER_MD5", "movie_id AS MOVIE_ID",
+                                       "rating AS RATING", "CAST(rating_time AS STRING) AS RATING_TIME"),
+                    f"{out_dir}/ratings_csv")
+    movies = read_input(spark, sf001, "bulk_movies")
+    files.write_csv(movies.selectExpr("movie_id AS MOVIE_ID", "alias AS ALIAS", "name AS NAME"), f"{out_dir}/movies_csv")
+    counts = bl.load_bulk_csv_exports(spark, f"{out_dir}/users_csv", f"{out_dir}/ratings_csv", f"{out_dir}/movies_csv",
+                                      f"{out_dir}/from_csv")
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, bl.load_bulk_exports(
+        spark, sf001, out_dir=f"{out_dir}/from_parquet").collect()))
+    for table in ("users", "ratings", "movies_bulk"):
+        a = spark.read.parquet(f"{out_dir}/from_csv/{table}").drop("bucket")
+        b = spark.read.parquet(f"{out_dir}/from_parquet/{table}").drop("bucket")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
