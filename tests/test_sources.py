@@ -51,3 +51,12 @@ def test_command_line_lists_every_job():
     jobs = available_jobs()
     for name in ("load_bulk_exports", "ingest_catalog", "recommended_movies", "train_and_publish", "check_constraints"):
         assert name in jobs
+
+
+def test_command_line_runs_a_job(spark, sf0001, out_dir, capsys):
+    from cinerank.__main__ import main
+
+    main(["load_bulk_movies", sf0001, "--out", out_dir])
+    printed = capsys.readouterr().out
+    assert printed.startswith("load_bulk_movies: ") and printed.strip().endswith("rows")
+    assert spark.read.parquet(f"{out_dir}/movies_bulk").count() == int(printed.split()[1])
