@@ -141,3 +141,35 @@ def test_train_and_publish_saves_only_the_chosen_model(spark, sf0001, out_dir):
     chosen = next(r for r in metrics if r.chosen)
     assert model.rank == chosen.rank
     assert spark.read.parquet(f"{out_dir}/metrics/als_model").count() == 2
+
+
+def test_first_model_laws(spark, sf0001, out_dir):
+    from cinerank.models import persist
+    from cinerank.plans import bulk_load
+
+    rows = training.fit_first_model(spark, sf0001, out_dir=out_dir).collect()
+    model = persist.load_model(f"{out_dir}/models/first_als_model")
+    assert model.rank == 10
+    U = {r.id: np.array(r.features, dtype=np.float64) for r in model.userFactors.collect()}
+    V = {r.id: np.array(r.features, dtype=np.float64) for r in model.itemFactors.collect()}
+    train_users = sorted({r.user for r in bulk_load.training_interactions(spark, sf0001)
+                         .where("rating IS NOT NULL").collect()})
+    assert sorted({r.user for r in rows}) == train_users[:10]
+    by_user = {}
+    for r in rows:
+        assert abs(r.score - float(np.float32(U[r.user] @ V[r.item]))) < 1e-4
+        by_user.setdefault(r.user, []).append((r.rank, r.score))
+    for ranked in by_user.values():
+        scores = [s for _, s in sorted(ranked)]
+        assert [k for k, _ in sorted(ranked)] == list(range(1, len(ranked) + 1))
+        assert all(a >= b for a, b in zip(scores, scores[1:]))
+
+
+def test_holdout_counts_add_up(spark, sf0001, out_dir):
+    from cinerank.plans import bulk_load
+
+    row = training.holdout_rmse(spark, sf0001, out_dir=out_dir).first()
+    rated = bulk_load.training_interactions(spark, sf0001).where("rating IS NOT NULL").count()
+    assert row.n_train + row.n_validation == rated
+    assert row.n_scored + row.n_cold == row.n_validation
+    assert row.rmse > 0 and row.mean_rmse > 0
