@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinerank.llm import exact_dedup, mixing, simhash
 from cinerank.llm.decontamination import benchmark_leaks
 from cinerank.llm.lattice_model import score_texts
+from cinerank.llm.repeated_text import remove_repeats
 from cinerank.llm.token_counts import count_tokens
 from cinerank.llm.token_files import read_token_files, token_digests, write_token_files
 from cinerank.llm.toxicity import fit_toxicity, score_toxicity
@@ -72,3 +73,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that each document contains, numbers, names and units aside."""
     return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur twice."""
+    found = remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
