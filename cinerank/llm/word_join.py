@@ -66,7 +66,7 @@ def sum_over_words(docs: DataFrame, table: DataFrame, values: list[str], lower:
             found = pc.fill_null(pc.index_in(coded.dictionary, value_set=listed), -1).to_numpy()[coded.indices.to_numpy()]
             hit = found >= 0
             n = batch.num_rows
-            sums = [np.bincount(rows[hit], w[found[hit]], n) for w in worth]
+            sums = [np.bincount(rows[hit], w[found[hit]], n).astype(float) for w in worth]
             # The sums so far travel under a key that no word can have: it holds a space.
             ids = batch["row"]
             own = pc.binary_join_element_wise("", ids.cast(pa.string()), " ")
