@@ -13,17 +13,21 @@ from cinerank.llm.word_join import sum_over_words, word_counts
 from cinerank.storage import materialize
 
 
+#: Byte-level vocabularies write a byte as its Latin-1 character if that can be seen, the others as U+0100 on.
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
 class WordEncoder:
     """Token ids of single words, for tokenizers that never join text across white space.
 
-    A word of plain letters, perhaps with a full stop or comma behind, is what most
-    words are: such a word goes straight to the tokenizer's model in lower case.
-    Every other word takes the tokenizer's whole path.  ``lower_words`` must be true
-    only for tokenizers that lower-case texts, drop white space and split letters
-    from punctuation.
+    Most words are Latin letters, perhaps with a full stop or comma behind: such a
+    word goes straight to the tokenizer's model, in lower case and as the
+    characters that byte-level vocabularies use for its UTF-8 bytes.  Every other
+    word takes the tokenizer's whole path, and so do all words if the two don't
+    agree on a few samples.
     """
 
-    PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -33,13 +37,13 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.tails = {tail: self.whole(tail) for tail in ("", ".", ",")}
         # Plain words may skip the first steps only if these give what the whole path gives.
-        self.direct = all(self.whole(w) == self.model(w.lower()) for w in ("Aa", "plain", "WORDS")) and self.whole("Aa,") == self.whole("Aa") + self.whole(",")
+        self.direct = all(self.whole(w) == self.model(w.lower()) for w in ("Aa", "plain", "WORDS", "Éàß", "ÿÑ")) and self.whole("Aa,") == self.whole("Aa") + self.whole(",")
 
     def whole(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def model(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
+        return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
 
     def __call__(self, word: str) -> list[int]:
         plain = self.direct and self.PLAIN.fullmatch(word)
