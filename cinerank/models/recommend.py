@@ -1,16 +1,9 @@
 """Top-N recommendation from factor tables.
 
-Scoring every item for every user is inherent to top-N; the question is how
-the two factor tables meet.  Two plans, chosen by the exact size of the item
-factor table (``items x rank x 4`` bytes, counted before anything moves):
-
-* **Broadcast** (at most ``max_broadcast_bytes``): the item matrix is broadcast
-  once and every partition of the user table is scored where it lies, in
-  ``mapInPandas``, chunk by chunk.  Users are never shuffled.
-* **Blocked** (larger catalogs): users and items are cut into hash blocks of at
-  most ``block_size`` ids; each (user block, item block) pair is one cogroup
-  scored with one matrix product, and each user's ``n`` best per item block are
-  merged by a ranking window.
+Users and items are cut into hash blocks; each (user block, item block) pair is
+one cogroup scored with one matrix product, and each user's ``n`` best per item
+block are merged by a ranking window.  User blocks are large, so that the item
+table is copied few times; neither table passes through the driver.
 
 No user-item pair becomes a row.  Ties are broken by the lower item id on the
 score rounded to FLOAT, so the published ranking agrees with the published
@@ -28,14 +21,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.sources.tables import spread_for_cpu
-
 # The scoring functions below run in Python workers; shipping them by value means
 # the workers need NumPy and pandas but not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_BLOCK_SIZE = 4096
-DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+USER_BLOCK = 131_072
+ITEM_BLOCK = 16_384
 _CHUNK_CELLS = 8_000_000  # scores held at once per task (32 MB of float32)
 
 RECOMMENDATION_SCHEMA = "user_id int, rank int, item_id int, score float"
@@ -88,20 +79,6 @@ def _matrix(features: pd.Series) -> np.ndarray:
     return np.vstack(features.to_numpy()).astype(np.float64) if len(features) else np.zeros((0, 0))
 
 
-def _broadcast_top_n(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
-    spark = users.sparkSession
-    local = items.select("id", "features").toPandas().sort_values("id", kind="stable")
-    shared = spark.sparkContext.broadcast((local["id"].to_numpy(dtype=np.int64), _matrix(local["features"])))
-
-    def score(batches):
-        item_ids, V = shared.value
-        for batch in batches:
-            if len(batch):
-                yield _score_frame(batch["id"].to_numpy(dtype=np.int64), _matrix(batch["features"]), item_ids, V, n)
-
-    return spread_for_cpu(users.select("id", "features")).mapInPandas(score, RECOMMENDATION_SCHEMA)
-
-
 def _block_top_n(n: int):
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
@@ -114,9 +91,9 @@ def _block_top_n(n: int):
 
 
 def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_items: int,
-                   block_size: int) -> DataFrame:
-    n_ub = max(1, math.ceil(n_users / block_size))
-    n_ib = max(1, math.ceil(n_items / block_size))
+                   user_block: int, item_block: int) -> DataFrame:
+    n_ub = max(1, math.ceil(n_users / user_block))
+    n_ib = max(1, math.ceil(n_items / item_block))
     ub = F.pmod(F.xxhash64("id"), F.lit(n_ub)).cast("int")
     ib = F.pmod(F.xxhash64("id"), F.lit(n_ib)).cast("int")
     # Each user row goes to every item block of its user block, and each item row
@@ -140,22 +117,18 @@ def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_i
     )
 
 
-def recommend_top_n(users: DataFrame, items: DataFrame, n: int = 10, block_size: int = DEFAULT_BLOCK_SIZE,
-                    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+def recommend_top_n(users: DataFrame, items: DataFrame, n: int = 10, user_block: int = USER_BLOCK,
+                    item_block: int = ITEM_BLOCK) -> DataFrame:
     """Top ``n`` items per user by dot product: ``user_id, rank, item_id, score``.
 
     ``users`` and ``items`` are factor tables (``id INT, features ARRAY<FLOAT>``).
     Items the user has rated are not excluded.  Fewer than ``n`` rows come back
     for a user only when there are fewer than ``n`` items.
     """
-    spark = users.sparkSession
-    item_stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("rank")).first()
-    n_items, rank = int(item_stats["n"]), int(item_stats["rank"] or 0)
+    n_items = items.count()
     if n_items == 0 or n <= 0:
-        return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
-    if n_items * max(rank, 1) * 4 <= max_broadcast_bytes:
-        return _broadcast_top_n(users, items, n)
-    return _blocked_top_n(users, items, n, users.count(), n_items, block_size)
+        return users.sparkSession.createDataFrame([], RECOMMENDATION_SCHEMA)
+    return _blocked_top_n(users, items, n, users.count(), n_items, user_block, item_block)
 
 
 def ranked_item_ids(recommendations: DataFrame) -> DataFrame:

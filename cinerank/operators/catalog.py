@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.storage import materialize
+
 
 def combine_catalogs(crawled: DataFrame, bulk: DataFrame) -> DataFrame:
     """One row per m_id of either catalog; a crawled row wins whole (it has a real image)."""
@@ -44,14 +46,14 @@ def movies_of_users(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     ``collect_set`` deduplicates on the map side; a list is bounded by the catalog.
     """
-    rated = ratings.where(F.col("user_id").isNotNull()).join(movies.select("m_id"), "m_id", "left_semi")
+    rated = users_of_movies(ratings, movies)
     return rated.groupBy("user_id").agg(F.sort_array(F.collect_set("m_id")).alias("m_ids"))
 
 
 def users_of_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Distinct (m_id, user_id) pairs, kept flat because one movie may have very many raters."""
-    rated = ratings.where(F.col("user_id").isNotNull()).join(movies.select("m_id"), "m_id", "left_semi")
-    return rated.select("m_id", "user_id").distinct()
+    pairs = materialize(ratings.where(F.col("user_id").isNotNull()).select("m_id", "user_id").distinct(), "rated_pairs")
+    return pairs.join(movies.select("m_id"), "m_id", "left_semi")
 
 
 def preview(df: DataFrame, n: int = 10, order=None) -> DataFrame:

@@ -11,11 +11,24 @@ from cinerank.functions import links, markup
 # Listing responses ------------------------------------------------------------------
 
 SUBJECT_FIELDS = [f.name for f in schemas.SUBJECT.fields]
+JSON_SPACES = " \t\r\n"
+# Fields are read as text and converted one by one, so an odd value costs that field, not the page.
+SUBJECTS_AS_TEXT = "subjects array<struct<" + ", ".join(f"{name}: string" for name in SUBJECT_FIELDS) + ">>, _corrupt_record string"
+
+
+def typed_subject(subject):
+    """A subject whose fields have their declared types; what doesn't convert is null."""
+    whole = lambda c: F.coalesce(c.try_cast("bigint"), c.try_cast("double").try_cast("bigint"))
+    fields = [
+        (whole(subject[f.name]) if f.dataType.simpleString() == "bigint" else subject[f.name].try_cast(f.dataType)).alias(f.name)
+        for f in schemas.SUBJECT.fields
+    ]
+    return F.when(subject.isNotNull(), F.struct(*fields))
 
 
 def is_markup(body):
     """True when a response is an HTML document rather than JSON (it starts with a tag)."""
-    return F.ltrim(body).startswith("<")
+    return F.ltrim(body, F.lit(JSON_SPACES)).startswith("<")
 
 
 def listing_json_text(body):
@@ -32,20 +45,22 @@ def parse_listing_pages(pages: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     text = listing_json_text(body)
-    parsed = F.from_json(text, schemas.LISTING_BODY, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    trimmed = F.trim(text)
+    parsed = F.from_json(text, SUBJECTS_AS_TEXT, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    trimmed = F.btrim(text, F.lit(JSON_SPACES))
+    # Text behind the object makes more than one element, or no array at all.
+    objects = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"))
     reason = (
-        F.when(F.trim(body) == "", "empty")
+        F.when(F.btrim(body, F.lit(JSON_SPACES)) == "", "empty")
         .when(is_markup(body) & ~markup.has_pre(body), "html")
         .when(trimmed == "", "empty")
         .when(
             parsed.isNull() | parsed["_corrupt_record"].isNotNull()
-            | ~trimmed.startswith("{") | ~trimmed.endswith("}"),
+            | ~trimmed.startswith("{") | ~trimmed.endswith("}") | ~objects.eqNullSafe(F.lit(1)),
             "malformed_json",
         )
         .when(parsed["subjects"].isNull(), "no_subjects")
     )
-    return pages.select("page_id", "fetched_at", parsed["subjects"].alias("subjects"), reason.alias("reason"))
+    return pages.select("page_id", "fetched_at", F.transform(parsed["subjects"], typed_subject).alias("subjects"), reason.alias("reason"))
 
 
 def rejected_pages(parsed: DataFrame) -> DataFrame:
@@ -135,7 +150,9 @@ def comment_counts(pages: DataFrame) -> DataFrame:
     ``<h2>``; null when the section, heading or digits are missing.
     """
     html = F.col("html")
-    heading = F.regexp_extract(html, r'(?s)\sid="comments-section".*?<h2\b[^>]*>(.*?)</h2>', 1)
+    # The section ends where the next element with an id begins.
+    section = F.regexp_extract(html, r'(?s)\sid="comments-section"(.*?)(?:\sid="|</section>|$)', 1)
+    heading = F.regexp_extract(section, r"(?s)<h2\b[^>]*>(.*?)</h2>", 1)
     link_text = F.regexp_extract(heading, r"(?s)<a\b[^>]*>(.*?)</a>", 1)
     return pages.where(F.col("kind") == "subject").select(
         "page_id", "m_id", "fetched_at", markup.first_digit_run(link_text).alias("comment_count")
@@ -190,17 +207,17 @@ def comment_ratings(pages: DataFrame) -> DataFrame:
     )
 
 
-_SPAN_TEXT = r"(?:[^<]|<(?!/?span\b))*"
+_SPAN_TEXT = r"(?:[^<]++|<(?!/?span\b))*"
 # h3 content: a first <span> child (which may hold one level of nested spans),
 # then the second <span> child, whose content runs to the end of the h3.
 _SECOND_SPAN_OF_H3 = (
-    r"(?s)^\s*<span\b[^>]*>(?:[^<]|<(?!/?span\b)|<span\b[^>]*>" + _SPAN_TEXT + r"</span>)*</span>"
-    r"(?:[^<]|<(?!span\b))*<span\b[^>]*>(.*)$"
+    r"(?s)^\s*<span\b[^>]*>(?:[^<]++|<(?!/?span\b)|<span\b[^>]*>" + _SPAN_TEXT + r"</span>)*</span>"
+    r"(?:[^<]++|<(?!span\b))*<span\b[^>]*>(.*)$"
 )
 # Inside that span: skip to its first <span> child, pass it, and take the
 # attributes of the next <span> child.
 _SECOND_CHILD_SPAN_ATTRS = (
-    r"(?s)^(?:[^<]|<(?!span\b))*<span\b[^>]*>" + _SPAN_TEXT + r"</span>(?:[^<]|<(?!/?span\b))*<span\b([^>]*)>"
+    r"(?s)^(?:[^<]++|<(?!span\b))*<span\b[^>]*>" + _SPAN_TEXT + r"</span>(?:[^<]++|<(?!/?span\b))*<span\b([^>]*)>"
 )
 
 
@@ -250,7 +267,7 @@ def scraped_csv_lines(ratings: DataFrame) -> DataFrame:
         F.struct(
             F.col("nickname"), F.col("username"), F.col("m_id").cast("string"), F.col("rating").cast("string")
         ),
-        {"escape": '"', "quote": '"'},
+        {"escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     )
     rows = ratings.select("page_id", F.col("pos").alias("ord"), row_line.alias("line"))
     headers = ratings.select("page_id").distinct().select(
@@ -259,8 +276,11 @@ def scraped_csv_lines(ratings: DataFrame) -> DataFrame:
     return headers.unionByName(rows)
 
 
-def parse_scraped_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse unquoted scraped-ratings lines; returns ``(rows, rejects)``.
+def parse_scraped_csv(lines: DataFrame, quoted: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parse scraped-ratings lines; returns ``(rows, rejects)``.
+
+    Scraped files are unquoted; with ``quoted``, fields may be in double quotes, as
+    ``scraped_csv_lines`` writes them.
 
     Lines equal to the header are dropped.  Every other line is split on every
     comma; lines with other than four fields, or whose third field is not an
@@ -268,6 +288,11 @@ def parse_scraped_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     body = lines.where(F.col("line") != SCRAPED_CSV_HEADER)
     fields = F.split(F.col("line"), ",", -1)
+    if quoted:
+        options = {"escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        record = F.from_csv("line", "a string, b string, c string, d string, more string", options)
+        four = F.array(*(F.coalesce(record[c], F.lit("")) for c in "abcd"))
+        fields = F.when(record["more"].isNull() & record["c"].isNotNull(), four)
     m_id = markup.whole_integer(F.get(fields, 2), "bigint")
     staged = body.select("line_id", "file_name", fields.alias("f"), F.size(fields).alias("n"), m_id.alias("m_id"))
     reason = F.when(F.col("n") != 4, "field_count").when(F.col("m_id").isNull(), "bad_movie_id")

@@ -38,11 +38,11 @@ def check_constraints(users: DataFrame, ratings: DataFrame, movies: DataFrame) -
     null_users = users.where(F.col("user_md5").isNull()).agg(F.count(F.lit(1)).alias("n_rows")).where(
         F.col("n_rows") > 0
     )
-    dangling_users = _rows_per_key(
-        ratings.where(F.col("user_md5").isNotNull()).join(users.select("user_md5"), "user_md5", "left_anti"),
-        "user_md5",
+    # One row per key before the joins, so a hot key is no more work than any other.
+    dangling_users = _rows_per_key(ratings.where(F.col("user_md5").isNotNull()), "user_md5").join(
+        users.select("user_md5"), "user_md5", "left_anti"
     )
-    dangling_movies = _rows_per_key(ratings.join(movies.select("movie_id"), "movie_id", "left_anti"), "movie_id")
+    dangling_movies = _rows_per_key(ratings, "movie_id").join(movies.select("movie_id"), "movie_id", "left_anti")
     long_names = _rows_per_key(
         users.where(F.length("user_nickname") > schemas.NICKNAME_MAX_CHARS), "user_md5"
     )

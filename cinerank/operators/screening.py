@@ -6,8 +6,8 @@ One pass each, in a fixed order: keep the ratings of users with at least
 than ``min_user`` rows.  Both bounds are inclusive.
 
 Counts are plain grouped counts (partial aggregation before the shuffle), and the
-filters are semi joins against the qualifying keys, which AQE may broadcast once
-it has seen their real size.
+filters are semi joins against the qualifying keys.  Those are written first: AQE
+splits a hot user or movie only in a join whose sides aren't aggregates.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.storage import materialize
+
 DEFAULT_MIN_USER = 20
 DEFAULT_MIN_ITEM = 50
 
@@ -45,13 +47,13 @@ def popular_movies(ratings: DataFrame, min_count: int = DEFAULT_MIN_ITEM) -> Dat
 
 def ratings_of_active_users(ratings: DataFrame, min_count: int = DEFAULT_MIN_USER) -> DataFrame:
     """The rating rows of active users, unchanged; null user ids never pass."""
-    keys = active_users(ratings, min_count).select("user_id")
+    keys = materialize(active_users(ratings, min_count).select("user_id"), "active_users")
     return ratings.join(keys, "user_id", "left_semi").select(*ratings.columns)
 
 
 def ratings_of_popular_movies(ratings: DataFrame, min_count: int = DEFAULT_MIN_ITEM) -> DataFrame:
     """The rating rows of movies with at least ``min_count`` rows in ``ratings``."""
-    keys = popular_movies(ratings, min_count).select("m_id")
+    keys = materialize(popular_movies(ratings, min_count).select("m_id"), "popular_movies")
     return ratings.join(keys, "m_id", "left_semi").select(*ratings.columns)
 
 

@@ -10,7 +10,7 @@ from cinerank import storage
 from cinerank.operators import catalog, pages
 from cinerank.plans import bulk_load
 from cinerank.sources import files
-from cinerank.sources.tables import read_input, spread_for_cpu
+from cinerank.sources.tables import read_input
 
 # --- Expected results as DuckDB SQL -------------------------------------------------------------
 
@@ -140,7 +140,7 @@ WHERE len(f) = 4 AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS
 # --- Jobs ------------------------------------------------------------------------------
 
 def _listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_for_cpu(read_input(spark, data_dir, "listing_pages", ["page_id", "fetched_at", "body"]))
+    return read_input(spark, data_dir, "listing_pages", ["page_id", "fetched_at", "body"])
 
 
 def _parsed_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def archive_raw_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
 def comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total comment count read from each movie page's comments heading."""
     movie_pages = read_input(spark, data_dir, "comment_pages", ["page_id", "m_id", "kind", "fetched_at", "html"])
-    return pages.comment_counts(spread_for_cpu(movie_pages.where(F.col("kind") == "subject")))
+    return pages.comment_counts(movie_pages.where(F.col("kind") == "subject"))
 
 
 def plan_comment_pages(spark: SparkSession, data_dir: str, page_size: int = 20,
@@ -270,7 +270,7 @@ def plan_comment_pages(spark: SparkSession, data_dir: str, page_size: int = 20,
 
 def _comment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages_df = read_input(spark, data_dir, "comment_pages", ["page_id", "m_id", "kind", "html"])
-    return spread_for_cpu(pages_df.where(F.col("kind") == "comments"))
+    return pages_df.where(F.col("kind") == "comments")
 
 
 def write_scraped_csv(ratings: DataFrame, path: str) -> None:
@@ -321,7 +321,7 @@ def rebuild_catalog_from_archive(spark: SparkSession, data_dir: str, out_dir: st
     root = storage.dataset_root(spark, data_dir, out_dir)
     archive_dir = f"{root}/archive/listing_responses"
     archive_raw_pages(spark, data_dir, out_dir=root)
-    archived = spread_for_cpu(read_archive(spark, archive_dir).select("page_id", "fetched_at", "body"))
+    archived = read_archive(spark, archive_dir).select("page_id", "fetched_at", "body")
     movies, _ = pages.crawled_catalog(pages.listed_subjects(pages.parse_listing_pages(archived), keep_fetched_at=True))
     return storage.write_table(movies, f"{root}/movies_crawled_replayed")
 
@@ -337,4 +337,4 @@ def read_scraped_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, D
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
     )
-    return pages.parse_scraped_csv(lines)
+    return pages.parse_scraped_csv(lines, quoted=True)

@@ -153,7 +153,8 @@ def recommend_item_ids(spark: SparkSession, data_dir: str, model_name: str | Non
     users, items, _ = _sides(spark, data_dir, model_name)
     if requested is None:
         requested = read_input(spark, data_dir, "user_factors", ["user_id"])
-    ids = recommend.ranked_item_ids(recommend.recommend_top_n(users, items, n))
+    asked = users.join(requested.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+    ids = recommend.ranked_item_ids(recommend.recommend_top_n(asked, items, n))
     return requested.select("user_id").distinct().join(ids, "user_id", "left").select(
         "user_id", F.coalesce(F.col("item_ids"), F.array().cast("array<int>")).alias("item_ids")
     )

@@ -18,18 +18,3 @@ def read_input(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     if columns:
         df = df.select(*columns)
     return df
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's parallelism when the scan yields fewer splits.
-
-    For CPU-heavy per-row work (HTML and JSON extraction) over inputs stored as
-    a few large row groups.  Inputs already split at least that finely are left
-    alone, so large inputs pay no extra shuffle.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError):
-        return df  # sessions without RDD access (Spark Connect) keep the scan's own splits
-    return df.repartition(target) if splits < target else df

@@ -25,28 +25,17 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def unique_rating_events(stream: DataFrame, late_horizon: str | None = None) -> DataFrame:
-    """One row per rating_id of a stream of export rows.
-
-    Without ``late_horizon`` every rating_id seen stays in state, which is exact
-    whatever the arrival order.  With it (e.g. ``"2 days"``) the state is bounded:
-    a watermark on ``loaded_at`` lets Spark evict keys older than the horizon.
-    A re-sent copy shares its original's ``loaded_at``, so one arriving after
-    the horizon is dropped as late, which is what a copy should do; an original
-    arriving later than the horizon behind the newest row would be lost, so
-    choose the horizon above the export's arrival disorder.
+def unique_rating_events(stream: DataFrame) -> DataFrame:
+    """One row per rating_id of a stream of export rows, however late a row arrives.
+
+    Every rating_id seen stays in state; for large streams keep that state on
+    disk with Spark's RocksDB state store.
     """
-    if late_horizon is None:
-        return stream.dropDuplicates(["rating_id"])
-    # Watermarks need TIMESTAMP; the local-time reading of loaded_at is only used for eviction.
-    timed = stream.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-    return (timed.withWatermark("_event_time", late_horizon)
-            .dropDuplicates(["rating_id", "_event_time"]).drop("_event_time"))
+    return stream.dropDuplicates(["rating_id"])
 
 
 def ingest_ratings(spark: SparkSession, landing_dir: str, users: DataFrame, table_dir: str, checkpoint_dir: str,
-                   max_files_per_trigger: int = 1, available_now: bool = True,
-                   late_horizon: str | None = None) -> StreamingQuery:
+                   max_files_per_trigger: int = 100, available_now: bool = True) -> StreamingQuery:
     """Stream export rows into the ratings table: one row per rating_id, user keys resolved.
 
     Seen rating_ids live in the query's state (see :func:`unique_rating_events`),
@@ -56,7 +45,7 @@ def ingest_ratings(spark: SparkSession, landing_dir: str, users: DataFrame, tabl
     """
     stream = _source(spark, landing_dir, schemas.BULK_RATINGS, max_files_per_trigger)
     events = stream.select("rating_id", "user_md5", "movie_id", "rating", "loaded_at")
-    unique = unique_rating_events(events, late_horizon).drop("loaded_at")
+    unique = unique_rating_events(events).drop("loaded_at")
     resolved = unique.join(users.select("user_md5", "user_id"), "user_md5", "left").select(
         "rating_id", F.col("user_id").cast("int").alias("user_id"), F.col("movie_id").alias("m_id"),
         F.col("rating").cast("int").alias("rating"),
@@ -66,8 +55,7 @@ def ingest_ratings(spark: SparkSession, landing_dir: str, users: DataFrame, tabl
 
 
 def movie_rating_counts(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True,
-                        late_horizon: str | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int = 100, available_now: bool = True) -> StreamingQuery:
     """Running count of distinct rating_ids and latest ``loaded_at`` per movie.
 
     The counts live in the query's state (one row per movie); after each batch
@@ -75,7 +63,7 @@ def movie_rating_counts(spark: SparkSession, landing_dir: str, table_dir: str, c
     """
     stream = _source(spark, landing_dir, schemas.BULK_RATINGS, max_files_per_trigger)
     counts = (
-        unique_rating_events(stream.select("rating_id", "movie_id", "loaded_at"), late_horizon)
+        unique_rating_events(stream.select("rating_id", "movie_id", "loaded_at"))
         .groupBy("movie_id")
         .agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last_loaded_at"))
     )
@@ -88,7 +76,7 @@ def movie_rating_counts(spark: SparkSession, landing_dir: str, table_dir: str, c
 
 
 def scrape_comment_pages(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                         max_files_per_trigger: int = 100, available_now: bool = True) -> StreamingQuery:
     """Extract comment ratings from comment pages as they land; each page is processed once."""
     stream = _source(spark, landing_dir, schemas.COMMENT_PAGES, max_files_per_trigger)
     rows = pages.comment_ratings(stream)
@@ -97,7 +85,7 @@ def scrape_comment_pages(spark: SparkSession, landing_dir: str, output_dir: str,
 
 
 def catalog_updates(spark: SparkSession, landing_dir: str, table_dir: str, rejects_dir: str, checkpoint_dir: str,
-                    max_files_per_trigger: int = 1, available_now: bool = True) -> list[StreamingQuery]:
+                    max_files_per_trigger: int = 100, available_now: bool = True) -> list[StreamingQuery]:
     """Keep the crawled catalog current as listing responses land.
 
     Two queries share the parsed stream: rejected pages go to an exactly-once

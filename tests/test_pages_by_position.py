@@ -134,13 +134,11 @@ def test_archive_rerun_adds_nothing(spark, sf0001, out_dir):
 def test_scraped_csv_files_round_trip(spark, sf001, out_dir):
     scraped = crawl.scrape_comment_ratings(spark, sf001, out_dir=out_dir)
     rows, rejects = crawl.read_scraped_csv_files(spark, f"{out_dir}/scraped_ratings_csv")
-    plain = scraped.where("nickname NOT RLIKE '[,\"\\n\\r]' AND username NOT RLIKE '[,\"]' AND nickname <> ''")
+    plain = scraped.where("nickname <> ''")
     def key(r):
         return (r.nickname, r.username, r.m_id, -1 if r.rating is None else r.rating)
 
     want = sorted(key(r) for r in plain.collect())
     got = sorted(key(r) for r in rows.collect())
     assert got == want
-    # Fields holding a comma are quoted on write, so the comma-splitting reader rejects them.
-    quoted = scraped.where("nickname RLIKE ',' OR username RLIKE ','").count()
-    assert rejects.count() == quoted
+    assert rejects.count() == 0

@@ -75,15 +75,15 @@ def test_grid_order_and_choice(spark):
     assert len({(t.n_scored, t.n_cold) for t in trials}) == 1
 
 
-@pytest.mark.parametrize("block_size,max_bytes", [(3, 0), (7, 0), (4096, 0), (4096, 1 << 20)])
-def test_top_n_matches_brute_force(spark, block_size, max_bytes):
+@pytest.mark.parametrize("user_block,item_block", [(3, 3), (7, 100), (100, 7), (4096, 4096)])
+def test_top_n_matches_brute_force(spark, user_block, item_block):
     rng = np.random.default_rng(3)
     # Invented factors on a 1/16 grid, so many scores tie exactly.
     users = [(u, [float(x) for x in rng.integers(-4, 5, 3) / 16]) for u in range(1, 15)]
     items = [(i, [float(x) for x in rng.integers(-4, 5, 3) / 16]) for i in range(100, 123)]
     udf = spark.createDataFrame(users, "id int, features array<float>")
     idf = spark.createDataFrame(items, "id int, features array<float>")
-    recs = recommend.recommend_top_n(udf, idf, 5, block_size=block_size, max_broadcast_bytes=max_bytes)
+    recs = recommend.recommend_top_n(udf, idf, 5, user_block=user_block, item_block=item_block)
     got = sorted(tuple(r) for r in recs.collect())
     want = []
     for u, fu in users:
