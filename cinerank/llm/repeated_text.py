@@ -65,9 +65,9 @@ def common_start(a: bytes, b: bytes) -> int:
 def reaches(before: list[bytes], after: list[bytes], length: int) -> list[tuple[int, int]]:
     """How far repeats of at least ``length`` bytes reach to both sides of a place, for each of its occurrences.
 
-    ``before`` runs backwards from the place.  All occurrences that share ``a`` bytes
-    before it are put in order of what follows; neighbours in that order have the
-    longest common text.  That is tried for every ``a`` at which the sets change.
+    ``before`` runs backwards from the place.  Occurrences in order of ``before`` form
+    nested groups that share ever more bytes there.  Each group is put in order of
+    what follows, where neighbours have the longest common text.
     """
     n = len(after)
     rank = [0] * n
@@ -76,18 +76,23 @@ def reaches(before: list[bytes], after: list[bytes], length: int) -> list[tuple[
     order = sorted(range(n), key=before.__getitem__)
     shared = [common_start(before[i], before[j]) for i, j in zip(order, order[1:])]
     found = [(0, 0)] * n
-    for a in sorted(set(shared)):
-        start = 0
-        for stop in range(1, n + 1):
-            if stop < n and shared[stop - 1] >= a:
-                continue
-            members = sorted(order[start:stop], key=rank.__getitem__)
-            for i, j in zip(members, members[1:]):
-                right = common_start(after[i], after[j])
-                if a + right >= length:
-                    for k in (i, j):
-                        found[k] = max(found[k][0], a), max(found[k][1], right)
-            start = stop
+    groups = [(0, n)]
+    while groups:
+        start, stop = groups.pop()
+        left = min(shared[start : stop - 1])
+        members = sorted(order[start:stop], key=rank.__getitem__)
+        for i, j in zip(members, members[1:]):
+            right = common_start(after[i], after[j])
+            if left + right >= length:
+                for k in (i, j):
+                    found[k] = max(found[k][0], left), max(found[k][1], right)
+        for k in range(start, stop - 1):
+            if shared[k] == left:
+                if k - start:
+                    groups.append((start, k + 1))
+                start = k + 1
+        if stop - start > 1:
+            groups.append((start, stop))
     return found
 
 
@@ -172,7 +177,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     )
     kinds = F.count("*").over(Window.partitionBy("name"))
     classes = materialize(
-        sampled.repartition("name").groupBy("name", "context").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "key", "place")).alias("one"))
+        sampled.groupBy("name", "context").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "key", "place")).alias("one"))
         .withColumn("kinds", kinds).where("times > 1 OR kinds > 1"), "repeated_places",
     )
     wanted = (
