@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,14 +21,14 @@ BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161
 class WordEncoder:
     """Token ids of single words, for tokenizers that never join text across white space.
 
-    Most words are Latin letters, perhaps with a full stop or comma behind: such a
-    word goes straight to the tokenizer's model, in lower case and as the
-    characters that byte-level vocabularies use for its UTF-8 bytes.  Every other
-    word takes the tokenizer's whole path, and so do all words if the two don't
-    agree on a few samples.
+    Most words are Latin letters, perhaps with punctuation behind: such a word goes
+    straight to the tokenizer's model, in lower case and as the characters that
+    byte-level vocabularies use for its UTF-8 bytes.  Every other word takes the
+    tokenizer's whole path, and so do all words if the two don't agree on a few
+    samples.
     """
 
-    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?$%&*#)]{0,3})")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -35,19 +36,29 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.tails = {tail: self.whole(tail) for tail in ("", ".", ",")}
+        self.split = self.tokenizer.model.tokenize
+        self.tail = lru_cache(4096)(self.whole)
+        self.stem = lru_cache(100_000)(self.model)
         # Plain words may skip the first steps only if these give what the whole path gives.
-        self.direct = all(self.whole(w) == self.model(w.lower()) for w in ("Aa", "plain", "WORDS", "Éàß", "ÿÑ")) and self.whole("Aa,") == self.whole("Aa") + self.whole(",")
+        self.direct = all(self.whole(w) == self.model(w.lower()) for w in ("Aa", "plain", "WORDS", "Éàß", "ÿÑ")) and all(
+            self.whole("Aa" + tail) == self.whole("Aa") + self.whole(tail) for tail in (",", ".", "!!", "?", ";:", "$%&", "*#)")
+        )
 
     def whole(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def model(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return [t.id for t in self.split(word)]
 
     def __call__(self, word: str) -> list[int]:
-        plain = self.direct and self.PLAIN.fullmatch(word)
-        return self.model(plain[1].lower()) + self.tails[plain[2]] if plain else self.whole(word)
+        if self.direct:
+            if word.isascii() and word.isalpha():
+                return self.stem(word.lower())
+            if plain := self.PLAIN.fullmatch(word):
+                return self.stem(plain[1].lower()) + self.tail(plain[2])
+        return self.whole(word)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, frequent: int = 200_000) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,14 +16,14 @@ from cinerank.llm.token_counts import WordEncoder
 
 #: Words whose ids a worker keeps in memory.
 KEPT_WORDS = 400_000
-_kept: dict[str, dict[str, np.ndarray]] = {}
+_kept: dict[str, dict[str, bytes]] = {}
 
 FILE_COLUMNS = (
     "first_doc long, n_tokens long, docs binary, doc_tokens binary, doc_symbols binary, first_rule long, rules binary, rule_lengths binary, symbols binary"
 )
 
 
-def encode_texts(texts: pa.Array, encode: WordEncoder, kept: dict[str, np.ndarray], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, encode: WordEncoder, kept: dict[str, bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in one array, each text followed by ``end_id``, and the length of each."""
     rows, words = split_words(texts)
     coded = words.dictionary_encode()
@@ -30,22 +31,27 @@ def encode_texts(texts: pa.Array, encode: WordEncoder, kept: dict[str, np.ndarra
     for word in coded.dictionary.to_pylist():
         found = kept.get(word)
         if found is None:
-            found = np.array(encode(word), np.uint32)
+            found = array("I", encode(word)).tobytes()
             if len(kept) < KEPT_WORDS:
                 kept[word] = found
         ids.append(found)
     # The end of each text is one more word.
-    ids.append(np.array([end_id], np.uint32))
+    ids.append(array("I", [end_id]).tobytes())
     codes = np.insert(coded.indices.to_numpy().astype(np.int64), np.searchsorted(rows, np.arange(len(texts)), "right"), len(ids) - 1)
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     starts = np.cumsum(lengths) - lengths
     each = lengths[codes]
     before = np.cumsum(each) - each
-    flat = np.concatenate(ids)[np.arange(each.sum()) + np.repeat(starts[codes] - before, each)]
+    flat = np.frombuffer(b"".join(ids), np.uint32)[np.arange(each.sum()) + np.repeat(starts[codes] - before, each)]
     ends = np.flatnonzero(codes == len(ids) - 1)
     return flat, np.diff(before[ends] + 1, prepend=0)
 
 
+def _short_hash(pairs: np.ndarray) -> np.ndarray:
+    """18 bits of each pair's hash."""
+    return pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)
+
+
 def repair(symbols: np.ndarray, breaks: np.ndarray, first_rule: int, rounds: int = 8, per_round: int = 4096, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair: replace frequent pairs of neighbours by new symbols, again and again.
 
@@ -72,15 +78,20 @@ def repair(symbols: np.ndarray, breaks: np.ndarray, first_rule: int, rounds: int
             break
         chosen = np.sort(ordered[at[often]])
         del ordered
-        place = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = (chosen[place] == pairs) & inside
+        # A small table of hashes rules out most other pairs before the exact search.
+        listed = np.zeros(1 << 18, bool)
+        listed[_short_hash(chosen)] = True
+        spots = np.flatnonzero(listed[_short_hash(pairs)] & inside)
+        place = np.minimum(np.searchsorted(chosen, pairs[spots]), len(chosen) - 1)
+        hit = chosen[place] == pairs[spots]
+        spots, place = spots[hit], place[hit]
         # In a run of hits that overlap, every other one is replaced.
-        spots = np.flatnonzero(hit)
-        run = np.cumsum(np.diff(spots, prepend=-2) > 1)
-        first = np.searchsorted(run, run)
-        spots = spots[(np.arange(len(spots)) - first) % 2 == 0]
+        at = np.arange(len(spots))
+        first = np.maximum.accumulate(np.where(np.diff(spots, prepend=-2) > 1, at, 0))
+        odd = (at - first) % 2 == 1
+        spots, place = spots[~odd], place[~odd]
         symbols = symbols.copy()
-        symbols[spots] = (next_symbol + place[spots]).astype(np.uint32)
+        symbols[spots] = (next_symbol + place).astype(np.uint32)
         keep = np.ones(len(symbols), bool)
         keep[spots + 1] = False
         symbols, breaks = symbols[keep], breaks[keep]
