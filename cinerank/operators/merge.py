@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerank import storage
 from cinerank.operators.ingest import first_named_rows
-from cinerank.operators.keys import assign_dense_ids
+from cinerank.operators.keys import assign_dense_ids, first_row_per_key
 
 
 def new_users(existing: DataFrame, batch_export: DataFrame) -> DataFrame:
@@ -83,7 +83,10 @@ def upsert_by_key(batch: DataFrame, path: str, key: str, num_buckets: int | None
     ``num_buckets`` integers, becomes a partition filter of the scan) and
     rewritten (dynamic partition overwrite).  The merged buckets are staged in a
     folder of their own first, because a table cannot be overwritten while the
-    same job reads it.  Merging the same batch again gives the same table.
+    same job reads it.  Merging the same batch again gives the same table, if all
+    its rows have a key.
+    A key that the batch holds more than once is stored once, as the row whose
+    other columns sort first; rows without a key are always added.
     The bucket count is the one the table was written with; passing a
     different one is an error, since it would place keys in the wrong buckets.
     """
@@ -98,7 +101,9 @@ def upsert_by_key(batch: DataFrame, path: str, key: str, num_buckets: int | None
     if not touched:
         return read_keyed_table(spark, path)
     existing = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched))
-    merged = existing.join(keyed.select(key), key, "left_anti").unionByName(keyed)
+    others = [c for c in keyed.columns if c != key]
+    sent = first_row_per_key(keyed.where(F.col(key).isNotNull()), key, others, [])
+    merged = existing.join(sent.select(key), key, "left_anti").unionByName(sent).unionByName(keyed.where(F.col(key).isNull()))
     staging = storage.fresh_dir(path.rstrip("/") + "_staging", "merge")
     merged.hint("rebalance", BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -77,3 +77,12 @@ def test_merge_uses_the_recorded_bucket_count(spark, out_dir):
     assert merged.count() == 51 and merged.where("rating_id = 3").first().rating == 9
     with pytest.raises(ValueError):
         merge.upsert_by_key(batch, path, "rating_id", 16)
+
+
+def test_merge_stores_a_repeated_key_once(spark, out_dir):
+    path = f"{out_dir}/repeated_keys"
+    merge.write_keyed_table(spark.createDataFrame([(1, "old"), (2, "kept")], "id long, name string"), path, "id", 4)
+    batch = spark.createDataFrame([(1, "new"), (1, "new"), (3, "b"), (3, "a"), (None, "x"), (None, "y")], "id long, name string")
+    merged = merge.upsert_by_key(batch, path, "id")
+    assert {tuple(r) for r in merged.collect()} == {(1, "new"), (2, "kept"), (3, "a"), (None, "x"), (None, "y")}
+    assert merged.count() == 5
