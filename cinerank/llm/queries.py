@@ -48,9 +48,10 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log10 probability of every document under models learned from six sevenths of them."""
+    """Log10 probability of every document under models learned from six sevenths of them, one per language."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
-    scored = score_texts(_table(spark, data_dir, "documents"), ~held_out, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    model_path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    scored = score_texts(_table(spark, data_dir, "documents"), ~held_out, model_path, kind=F.col("lang"))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

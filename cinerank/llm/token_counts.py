@@ -78,7 +78,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, freque
             pieces = pa.array([len(encode(w)) for w in batch["word"].to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["word"], batch["times"], pieces], ["word", "times", "pieces"])
 
-    words = word_counts(docs.select("text", F.lit(False).alias("learn"))).select("word", "times")
+    words = word_counts(docs.select("text", F.lit(None).alias("learn")))
     table = materialize(words.mapInArrow(measure, "word string, times long, pieces long"), "word_pieces")
     n_tokens = F.col("pieces").cast("long")
     return sum_over_words(docs, table, ["pieces"], frequent=frequent).select(

@@ -19,23 +19,26 @@ from pyspark.sql import functions as F
 from cinerank.llm.text import slices, split_words
 
 
-def word_counts(docs: DataFrame, lower: bool = False) -> DataFrame:
-    """``word, times, learned``: how often each word occurs, and how often in rows whose ``learn`` is true.
+def word_counts(docs: DataFrame, kinds: int = 0, lower: bool = False) -> DataFrame:
+    """``word, times, learned_0, learned_1, ...``: how often each word occurs, and how often in rows of each kind.
 
-    ``docs`` has columns text and learn.  Tasks count their own words first.
+    ``docs`` has columns text and learn: the row's kind, from 0 to ``kinds - 1``, or
+    null.  Tasks count their own words first.
     """
+    names = ["times", *(f"learned_{k}" for k in range(kinds))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=16 << 20):
-            learn = pc.fill_null(batch["learn"], False).to_numpy(zero_copy_only=False)
+            learn = pc.fill_null(batch["learn"], -1).to_numpy()
             rows, words = split_words(batch["text"], lower)
             coded = words.dictionary_encode()
             codes, n = coded.indices.to_numpy(), len(coded.dictionary)
-            times, learned = np.bincount(codes, minlength=n), np.bincount(codes[learn[rows]], minlength=n)
-            yield pa.RecordBatch.from_arrays([coded.dictionary, pa.array(times), pa.array(learned)], ["word", "times", "learned"])
+            learned = [np.bincount(codes[learn[rows] == k], minlength=n) for k in range(kinds)]
+            yield pa.RecordBatch.from_arrays([coded.dictionary, *map(pa.array, (np.bincount(codes, minlength=n), *learned))], ["word", *names])
 
-    counted = docs.select(F.coalesce("text", F.lit("")).alias("text"), "learn").mapInArrow(count, "word string, times long, learned long")
-    return counted.groupBy("word").agg(F.sum("times").alias("times"), F.sum("learned").alias("learned"))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.col("learn").cast("int"))
+    counted = texts.mapInArrow(count, ", ".join(["word string", *(f"{c} long" for c in names)]))
+    return counted.groupBy("word").agg(*(F.sum(c).alias(c) for c in names))
 
 
 def frequent_words(table: DataFrame, limit: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.chat_format import conversation_digests, format_conversations, parse_turns
 from cinerank.llm.decontamination import benchmark_leaks
-from cinerank.llm.lattice_model import lattice_log_probability, score_texts
+from cinerank.llm.lattice_model import Lattice, score_texts
 from cinerank.llm.mixing import mix_sources
 from cinerank.llm.token_counts import count_tokens
 from cinerank.llm.token_files import expand, read_token_files, repair, rule_lengths, write_token_files
@@ -74,10 +74,13 @@ def test_lattice_sums_over_all_segmentations():
     def every(text):
         return 1.0 if not text else sum(p * every(text[len(k) :]) for k, p in pieces.items() if text.startswith(k))
 
-    for word in ("", "a", "ab", "abab"):
-        assert math.isclose(lattice_log_probability(word, pieces, 3), math.log(every("▁" + word)))
-    assert math.isclose(lattice_log_probability("é", pieces, 3), math.log(0.1 * 0.1 * 0.2))
-    assert lattice_log_probability("ab" * 5000, pieces, 3) < -5000
+    words = ["", "a", "ab", "abab", "é", "ab" * 5000]
+    log_p = np.log(list(pieces.values()))
+    scores = Lattice({p: i for i, p in enumerate(pieces)}).score(words, np.stack([log_p, 2 * log_p], axis=1))
+    for word, score in zip(words[:4], scores[:, 0]):
+        assert math.isclose(score, math.log(every("▁" + word)))
+    assert math.isclose(scores[4, 0], math.log(0.1 * 0.1 * 0.2)) and math.isclose(scores[4, 1], 2 * scores[4, 0])
+    assert scores[5, 0] < -5000
 
 
 def test_language_scores(spark):
@@ -92,6 +95,19 @@ def test_language_scores(spark):
     assert found[0].score > found[5].score and found[2].score == found[3].score < 0
 
 
+def test_texts_of_two_kinds_score_higher_with_a_model_each(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    chance = random.Random(5)
+    kinds = [["red", "blue", "green", "grey"], ["rouge", "bleu", "vert", "gris"], ["rot", "blau", "grau", "lila"]]
+    docs = table(spark, [" ".join(chance.choices(kinds[i % 3], k=12)) for i in range(60)])
+    path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    total = lambda **how: score_texts(docs, F.col("doc_id") < 40, path, **how).where("doc_id >= 40").agg(F.sum("score")).first()[0]
+    kind = F.col("doc_id") % 3
+    # With room for two kinds, the two smaller ones share a model.
+    assert total(kind=kind) > total(kind=kind, kinds=2) > total()
+
+
 def test_segments_equal_the_recursive_definition():
     """The best segment, then the best ones to its left and right, and so on."""
     chance = random.Random(4)
