@@ -13,9 +13,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from cinerank.plans import bulk_load, crawl, recommend, tables, training
+from cinerank.plans import bulk_load, crawl, deliveries, recommend, requests, tables, training
 
-JOB_MODULES = (bulk_load, crawl, recommend, tables, training)
+JOB_MODULES = (bulk_load, crawl, deliveries, recommend, requests, tables, training)
 
 
 def available_jobs() -> dict:

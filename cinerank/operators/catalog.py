@@ -41,6 +41,16 @@ def movies_by_ids(movies: DataFrame, ids) -> DataFrame:
     return movies.where(F.col("m_id").isin(list(ids))).select("m_id", "m_title")
 
 
+def titles_of_lists(movies: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``lookup_id, pos, m_id, m_title`` for lists of ids (lookup_id, pos, movie_id).
+
+    An id named twice in a list counts at its first place; ids that ``movies``
+    lacks give no row.
+    """
+    asked = lookups.where(F.col("movie_id").isNotNull()).groupBy("lookup_id", F.col("movie_id").alias("m_id")).agg(F.min("pos").alias("pos"))
+    return asked.join(movies.select("m_id", "m_title"), "m_id").select("lookup_id", "pos", "m_id", "m_title")
+
+
 def movies_of_users(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user, the ascending distinct ids of the catalog movies they rated.
 

@@ -183,17 +183,18 @@ def plan_comment_urls(counts: DataFrame, page_size: int = 20,
 COMMENT_INFO_OPEN = '<span class="comment-info"'
 
 
-def comment_ratings(pages: DataFrame) -> DataFrame:
+def comment_ratings(pages: DataFrame, keep=()) -> DataFrame:
     """One row per ``<span class="comment-info">`` of each comments page.
 
     The page is split at every comment-info opening tag; each piece, cut at the
     enclosing ``</h3>``, holds one comment: the first link gives the nickname and
-    the profile name, the first element classed ``rating`` the stars.
+    the profile name, the first element classed ``rating`` the stars.  ``keep`` names
+    more columns of ``pages``, or ``profile`` for the first link's address.
     """
     parts = F.split(F.col("html"), COMMENT_INFO_OPEN)
     comments = F.slice(parts, 2, F.size(parts) - 1)
     exploded = pages.where(F.col("kind") == "comments").select(
-        "page_id", "m_id", F.posexplode(comments).alias("pos", "piece")
+        "page_id", "m_id", *(c for c in keep if c != "profile"), F.posexplode(comments).alias("pos", "piece")
     )
     piece = F.substring_index(F.col("piece"), "</h3>", 1)
     href = markup.first_link_href(piece)
@@ -204,6 +205,7 @@ def comment_ratings(pages: DataFrame) -> DataFrame:
         markup.first_link_text(piece).alias("nickname"),
         markup.path_segment_from_end(href, 2).alias("username"),
         markup.star_rating(markup.first_class_with_token(piece, "rating")).alias("rating"),
+        *(href.alias(c) if c == "profile" else F.col(c) for c in keep),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from cinerank import storage
 from cinerank.operators import catalog, pages
+from cinerank.operators.keys import assign_dense_ids
 from cinerank.plans import bulk_load
 from cinerank.sources import files
 from cinerank.sources.tables import read_input
@@ -127,6 +128,15 @@ comment_rows AS (
 
 COMMENT_RATINGS_SQL = "WITH " + COMMENT_RATINGS_CTE + " SELECT * FROM comment_rows"
 
+CRAWLED_RATINGS_SQL = "WITH " + COMMENT_RATINGS_CTE + """,
+named AS (SELECT c.*, p.fetched_at FROM comment_rows c JOIN comment_pages p USING (page_id)
+          JOIN pieces ON pieces.page_id = c.page_id AND pieces.i = c.pos + 1
+          WHERE rating IS NOT NULL AND regexp_matches(regexp_extract(piece, '(?s)<a\\b([^>]*)>', 1), '(?:^|\\s)href="[^"]*/"')),
+users AS (SELECT username, arg_max(nickname, (fetched_at, page_id, pos)) AS nickname,
+                 CAST(row_number() OVER (ORDER BY encode(username)) AS INTEGER) AS user_id FROM named GROUP BY username)
+SELECT user_id, username, any_value(users.nickname) AS nickname, named.m_id, arg_max(rating, (fetched_at, page_id, pos)) AS rating
+FROM named JOIN users USING (username) GROUP BY user_id, username, named.m_id"""
+
 SCRAPED_CSV_ROWS_SQL = """
 WITH l AS (
   SELECT line_id, file_name, string_split(line, ',') AS f FROM rating_csv_lines
@@ -292,6 +302,31 @@ def scrape_comment_ratings(spark: SparkSession, data_dir: str, out_dir: str | No
     return ratings
 
 
+def load_crawled_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Users and ratings tables from crawled comment pages, in the shape that training needs.
+
+    Comments without stars or without a profile go to the quarantine with the
+    reason.  Users are numbered in order of their profile names; a user's newest
+    comment gives the nickname, and the newest on a movie the rating.
+    """
+    root = f"{storage.dataset_root(spark, data_dir, out_dir)}/crawled_ratings"
+    fetched = read_input(spark, data_dir, "comment_pages", ["page_id", "m_id", "kind", "fetched_at", "html"])
+    reason = F.when(F.col("rating").isNull(), "no_rating").when(~F.coalesce(F.col("profile").endswith("/"), F.lit(False)), "no_user")
+    comments = storage.materialize(pages.comment_ratings(fetched, ["fetched_at", "profile"]).withColumn("reason", reason), "comments")
+    storage.write_table(comments.where("reason IS NOT NULL").select("page_id", "pos", "m_id", "reason"), f"{root}/quarantine")
+
+    newest = lambda column: F.max(F.struct("fetched_at", "page_id", "pos", column))[column].alias(column)
+    good = comments.where("reason IS NULL")
+    named = storage.materialize(good.groupBy("username").agg(newest("nickname")), "crawled_users")
+    # The first seven bytes as a number never decrease in code point order.
+    start = F.conv(F.rpad(F.hex(F.substring(F.encode("username", "utf-8"), 1, 7)), 14, "0"), 16, 10).cast("bigint")
+    numbered = assign_dense_ids(named.withColumn("_start", start), "username", "user_id", bucket_by="_start")
+    users = storage.write_table(numbered.select(F.col("user_id").cast("int"), "username", "nickname"), f"{root}/users")
+    rated = storage.materialize(good.groupBy("username", "m_id").agg(newest("rating")), "crawled_ratings")
+    ratings = storage.write_table(rated.join(users, "username").select("user_id", "m_id", "rating"), f"{root}/ratings")
+    return users.join(ratings, "user_id").select("user_id", "username", "nickname", "m_id", "rating")
+
+
 def scrape_comment_ratings_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """User and stars of every comment, read by element position."""
     return pages.comment_ratings_by_position(_comment_pages(spark, data_dir))

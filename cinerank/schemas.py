@@ -23,6 +23,10 @@ RATING_CSV_LINES = _struct(("line_id", _BIGINT), ("file_name", _STRING), ("line"
 USER_FACTORS = _struct(("model_name", _STRING), ("user_id", _INT), ("features", _FLOATS))
 ITEM_FACTORS = _struct(("model_name", _STRING), ("item_id", _INT), ("features", _FLOATS))
 
+PAGE_REQUESTS = _struct(("request_id", _BIGINT), ("requested_at", _TS), ("user_id", _BIGINT), ("num", _INT))
+TITLE_LOOKUPS = _struct(("line_id", _BIGINT), ("lookup_id", _BIGINT), ("pos", _INT), ("movie_id", _BIGINT))
+EXPORT_FILES = _struct(("file_id", _BIGINT), ("kind", _STRING), ("content", _STRING))
+
 INPUT_TABLES = {
     "bulk_ratings": BULK_RATINGS,
     "bulk_users": BULK_USERS,
@@ -32,6 +36,9 @@ INPUT_TABLES = {
     "rating_csv_lines": RATING_CSV_LINES,
     "user_factors": USER_FACTORS,
     "item_factors": ITEM_FACTORS,
+    "page_requests": PAGE_REQUESTS,
+    "title_lookups": TITLE_LOOKUPS,
+    "export_files": EXPORT_FILES,
 }
 
 # Tables written by the loaders (the catalog's own column names).

@@ -51,6 +51,35 @@ def read_csv(spark: SparkSession, path: str, columns=None, schema: T.StructType
     return df
 
 
+#: Stand for the line feeds and commas outside quotes; Unicode keeps both out of texts.
+_RECORD_END, _FIELD_END = "\ufdd0", "\ufdd1"
+
+
+def csv_records(texts: DataFrame, columns) -> DataFrame:
+    """The records of whole CSV files (file_id, content), with ``columns`` found by the header's names.
+
+    Records end with a line feed.  Quoted fields may hold commas, line feeds and
+    doubled quotes.  Empty fields are null, other texts stay as they are.  Adds
+    ``record`` (place in the file, from 1), ``n_fields`` and ``n_columns``.
+
+    Between quotes every second piece of a file lies outside of quoted fields, and
+    only there commas and line feeds separate; files are split without a parser.
+    """
+    pieces = F.transform(F.split("content", '"'), lambda piece, i: F.when(i % 2 == 0, F.translate(piece, "\n,", _RECORD_END + _FIELD_END)).otherwise(piece))
+    lines = texts.select("file_id", F.split(F.array_join(pieces, '"'), _RECORD_END).alias("lines"))
+
+    def fields(line):
+        bare = lambda f: F.when(f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+        return F.transform(F.split(line, _FIELD_END), bare)
+
+    header = fields(F.get("lines", F.lit(0))).alias("header")
+    records = lines.select("file_id", header, F.size("lines").alias("n_lines"), F.posexplode("lines").alias("record", "line"))
+    # The last line feed leaves an empty piece behind it.
+    split = records.where("record > 0 AND NOT (line = '' AND record = n_lines - 1)").select("file_id", "record", "header", fields(F.col("line")).alias("fields"))
+    value = lambda name: F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
+    return split.select("file_id", "record", F.size("fields").alias("n_fields"), F.size("header").alias("n_columns"), *(value(c).alias(c) for c in columns))
+
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position within its task here
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "bulk_ratings", "bulk_users", "bulk_movies", "listing_pages", "comment_pages",
     "rating_csv_lines", "user_factors", "item_factors",
+    "page_requests", "title_lookups",
 ]
 
 
