@@ -53,7 +53,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least
     leaks an item when it holds at least ``least`` of the item's template windows of
     ``width`` words and fills the slots consistently: where the item says the same
     name, number or unit twice, so does the document, for at least ``least`` of
-    them.  ``slots`` counts the compared values.
+    them.  ``slots`` counts the compared values.  Every occurrence is judged on its
+    own, and the result describes the fullest consistent one.
 
     Templates are equal for questions that were only given other values.  Windows
     of documents meet those of the benchmark in a hash join; a benchmark of up to
@@ -73,33 +74,70 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, least
         .select("item_id", "place", "window", slots.alias("slots")),
         "benchmark_windows",
     )
-    sizes = windows.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
-    sent = F.broadcast(windows) if windows.count() <= SENT_WINDOWS else windows
+    sizes = windows.groupBy("item_id").agg(
+        F.countDistinct("window").alias("n_windows"), F.max(F.size("slots") > 0).alias("has_slots"), F.greatest(F.max("place") / 2, F.lit(1)).cast("long").alias("reach")
+    )
+    few = windows.count() <= SENT_WINDOWS
+    sent = F.broadcast(windows) if few else windows
 
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     templates = known.select("doc_id", template.alias("template")).where("template IS NOT NULL")
-    found = templates.select("doc_id", F.posexplode(window_hashes("template", width)).alias("doc_place", "window")).join(sent, "window")
+    met = F.broadcast(windows.select("item_id", "window").distinct()) if few else windows.select("item_id", "window").distinct()
+    found = templates.select("doc_id", F.explode(window_hashes("template", width)).alias("window")).join(met, "window")
     # Per item and window, not per pair of places: a passage that repeats in a document counts once.
-    held = found.groupBy("doc_id", "item_id", "window").agg(F.min(F.struct("doc_place", "place", "slots")).alias("hit"))
-    share = F.count("*") / F.first("n_windows")
+    held = found.groupBy("doc_id", "item_id", "window").count().groupBy("doc_id", "item_id").agg(F.count("*").alias("n_held"))
     leaks = materialize(
-        held.join(sizes, "item_id").groupBy("doc_id", "item_id")
-        .agg(share.alias("share"), F.collect_list(F.when(F.size("hit.slots") > 0, F.col("hit"))).alias("hits"))
-        .where(F.col("share") >= least),
-        "held_items",
+        held.join(sizes, "item_id").withColumn("share", F.col("n_held") / F.col("n_windows")).where(F.col("share") >= least), "held_items"
     )
-    filled = leaks.where(F.size("hits") > 0).select("doc_id", "item_id", F.explode("hits").alias("hit"))
+    plain = leaks.where("NOT has_slots").select("doc_id", "item_id", "share", F.lit(0).cast("long").alias("slots"), F.lit(1.0).alias("consistent"))
+    filled = leaks.where("has_slots").select("doc_id", "item_id", "n_windows", "reach")
     if filled.isEmpty():
-        return leaks.select("doc_id", "item_id", "share", F.lit(0).cast("long").alias("slots"), F.lit(1.0).alias("consistent"))
-    texts = known.join(filled.select("doc_id").distinct(), "doc_id").select("doc_id", words.alias("words"))
-    pairs = (
-        filled.join(texts, "doc_id")
-        .select("doc_id", "item_id", F.explode("hit.slots").alias("slot"), F.col("hit.doc_place").alias("doc_place"), "words")
-        .select("doc_id", "item_id", F.col("slot.value").alias("value"), F.get("words", F.col("doc_place") + F.col("slot.at")).alias("doc_value"))
+        return plain
+    # Rows with the same id lie far apart, so that no occurrence spans two of them.
+    opened = known.join(filled.select("doc_id").distinct(), "doc_id").select(
+        "doc_id", F.pmod(F.xxhash64("text"), F.lit(1 << 20)).alias("row"), words.alias("words"), template.alias("template")
+    )
+    runs = F.transform(window_hashes("template", width), lambda window, i: F.struct(window.alias("window"), F.slice("words", i + 1, width).alias("own")))
+    hits = (
+        opened.select("doc_id", "row", F.posexplode(runs).alias("at", "run"))
+        .select("doc_id", (F.col("row") * (1 << 32) + F.col("at")).alias("doc_place"), "run.*")
+        .join(sent, "window").join(filled, ["doc_id", "item_id"])
+        .withColumn("values", F.transform("slots", lambda s: F.struct(s["value"].alias("value"), F.get("own", s["at"]).alias("doc_value"))))
+    )
+    return plain.unionByName(consistent_occurrences(hits, width, least))
+
+
+def consistent_occurrences(hits: DataFrame, width: int, least: float) -> DataFrame:
+    """The fullest occurrence of each item in each document that fills the slots consistently.
+
+    ``hits`` are the places where a document has a window of an item: doc_id, item_id,
+    n_windows, reach, window, place, doc_place and values (value, doc_value).  Hits of one
+    occurrence have about the same shift between both places.  Around the commonest
+    shift of every ``reach`` words, each window of the item is read where the shift
+    differs least: not at all, by up to ``width`` words, or by more.  The last reading
+    takes the whole document, for items that other text interrupts.
+    """
+    pair = ["doc_id", "item_id"]
+    whole = F.lit(-(1 << 62))
+    hits = hits.withColumn("shift", F.col("doc_place") - F.col("place")).withColumn("part", F.floor(F.col("shift") / F.col("reach")))
+    middles = (
+        hits.groupBy(*pair, "part", "shift").count().select(*pair, "shift", "count", F.explode(F.array("part", whole)).alias("around"))
+        .groupBy(*pair, "around").agg(F.max_by("shift", F.struct("count", -F.col("shift"))).alias("middle"))
+    )
+    off = F.abs(F.col("shift") - F.col("middle"))
+    chosen = (
+        hits.withColumn("around", F.explode(F.array(F.col("part") - 1, "part", F.col("part") + 1, whole))).join(middles, [*pair, "around"])
+        .groupBy(*pair, "n_windows", "around", "place").agg(F.min(F.struct(off.alias("off"), "doc_place", "window", "values")).alias("hit"))
+    )
+    limits = F.filter(F.array(F.lit(0), F.lit(width), F.lit(1 << 62)), lambda limit: limit >= F.col("hit.off"))
+    reading = [*pair, "around", "limit", "share"]
+    readings = (
+        chosen.withColumn("limit", F.explode(limits)).groupBy(*pair, "n_windows", "around", "limit")
+        .agg(F.size(F.collect_set("hit.window")).alias("n_held"), F.array_distinct(F.flatten(F.collect_list("hit.values"))).alias("values"))
+        .withColumn("share", F.col("n_held") / F.col("n_windows")).where(F.col("share") >= least)
     )
-    agreed = (
-        pairs.groupBy("doc_id", "item_id", "value").agg((F.countDistinct("doc_value") == 1).cast("double").alias("same"))
-        .groupBy("doc_id", "item_id").agg(F.count("*").alias("slots"), F.avg("same").alias("consistent"))
+    return (
+        readings.select(*reading, F.explode_outer("values").alias("slot")).groupBy(*reading, "slot.value").agg((F.count("*") == 1).cast("double").alias("same"))
+        .groupBy(*reading).agg(F.count("value").alias("slots"), F.avg("same").alias("consistent")).where(F.col("consistent") >= least)
+        .groupBy(*pair).agg(F.max(F.struct("share", "consistent", "slots")).alias("best")).select(*pair, "best.share", "best.slots", "best.consistent")
     )
-    checked = leaks.select("doc_id", "item_id", "share").join(agreed, ["doc_id", "item_id"], "left")
-    return checked.select("doc_id", "item_id", "share", F.coalesce("slots", F.lit(0)).alias("slots"), F.coalesce("consistent", F.lit(1.0)).alias("consistent")).where(F.col("consistent") >= least)

@@ -156,6 +156,17 @@ def test_benchmark_leaks(spark):
     assert benchmark_leaks(table(spark, texts).limit(0), items).count() == 0
 
 
+def test_each_occurrence_of_a_leak_is_judged_on_its_own(spark):
+    question = "A train with 12 cars leaves Boston at 5 pm and after 12 hours the driver called Miller stops in Denver for 5 minutes"
+    other = question.replace("12 hours", "77 hours").replace("5 minutes", "9 minutes")
+    half = question.index("hours")
+    texts = [f"A train with 9 cars leaves Rome at 7 pm. {question}", f"{other}. {question}. {other}", f"{other}. {other}",
+             f"{question[:half]} {'and so on ' * 40} {question[half - 12:]}"]
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = {r.doc_id: r for r in benchmark_leaks(table(spark, texts), items).collect()}
+    assert set(found) == {0, 1, 3} and {found[i].consistent for i in found} == {1.0}
+
+
 def test_mix_reaches_targets(spark):
     chance = random.Random(6)
     sizes = [(i, chance.choice(["a", "b", "b", "b", "c", None]), chance.randint(0, 30)) for i in range(2000)]
