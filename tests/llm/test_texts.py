@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -167,6 +168,17 @@ def test_each_occurrence_of_a_leak_is_judged_on_its_own(spark):
     assert set(found) == {0, 1, 3} and {found[i].consistent for i in found} == {1.0}
 
 
+def test_leaks_in_other_case_and_layout(spark):
+    question = ("Toulouse has twice as many sheep as Charleston. Charleston has 4 times as many sheep as Seattle. "
+                "How many sheep do Toulouse, Charleston, and Seattle have together if Seattle has 20 sheep?")
+    other = question.replace("Toulouse", "Lille").replace("Charleston", "Dover").replace("Seattle", "Oslo").replace("4", "3").replace("20", "16")
+    texts = [question, other, textwrap.fill(question, 40), textwrap.fill(other, 30), question.lower(), question.upper(), question.replace(" ", "\u00a0"),
+             other.replace("as Dover", "as Ghent").replace("if Oslo", "if Rome"), "Sheep live in Toulouse. Charleston has 4 times as many people as Seattle. How many cars do they have?"]
+    items = spark.createDataFrame([(1, question), (2, "What is the capital of France?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(table(spark, [*texts, "Paris is the capital of France."]), items).collect()}
+    assert found == {(i, 1) for i in range(7)}
+
+
 def test_mix_reaches_targets(spark):
     chance = random.Random(6)
     sizes = [(i, chance.choice(["a", "b", "b", "b", "c", None]), chance.randint(0, 30)) for i in range(2000)]
