@@ -7,12 +7,15 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.text import slices
 from cinerank.storage import materialize
 
+#: Names with more occurrences are compared by hashes of strings, which any number of tasks can share.
+COMPARED = 1000
+
 
 def sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
     """``combine`` (minimum or maximum) over every ``width`` neighbours, by doubling."""
@@ -48,6 +51,19 @@ def sample_places(data: np.ndarray, ends: np.ndarray, length: int, gram: int) ->
     return places, hashes[places]
 
 
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each ``length``-byte string of some bytes."""
+    hashes = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    done = 1
+    while done < length:
+        # The last step joins two overlapping halves.
+        step = min(done, length - done)
+        hashes = hashes[:-step] * np.uint64(0xC2B2AE3D27D4EB4F) + (hashes[step:] ^ hashes[step:] >> np.uint64(29))
+        hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0x165667B19E3779F9)
+        done += step
+    return hashes ^ hashes >> np.uint64(31)
+
+
 def common_start(a: bytes, b: bytes) -> int:
     """The number of bytes with which both begin."""
     low, high = 0, min(len(a), len(b))
@@ -96,7 +112,7 @@ def reaches(before: list[bytes], after: list[bytes], length: int) -> list[tuple[
     return found
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, compared: int = COMPARED) -> DataFrame:
     """Each text without the bytes of any ``length``-byte string that also starts elsewhere.
 
     Works on the UTF-8 bytes of ``docs`` (doc_id, text; null text: empty).  Repeats may
@@ -110,7 +126,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     with the same ``length`` bytes on both sides are settled together, so copies of
     whole texts are never compared.  For the others the remaining suffixes, which start
     before a sampled place, follow from the order of what precedes and follows
-    it, and neighbours in that order are compared.
+    it, and neighbours in that order are compared.  A name with more than ``compared``
+    occurrences doesn't go to one task for this: all strings around its places are
+    hashed, and the hashes that occur twice are joined back to the places.
     """
     gram = 1 << (length // 2).bit_length() - 1
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
@@ -141,6 +159,19 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 found += [(p["name"], p["context"], data[max(0, p["place"] - length) : p["place"]][::-1], data[p["place"] : p["place"] + length]) for p in places]
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["name", "context", "before", "after"])
 
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=1 << 20):
+            for text, places in zip(batch["text"].to_pylist(), batch["places"].to_pylist()):
+                data = np.frombuffer(text.encode(), np.uint8)
+                for some in (places[i : i + 100] for i in range(0, len(places), 100)):
+                    # A string holds the name's bytes, so it starts at most length - gram bytes before them.
+                    firsts = [max(0, p["place"] - (length - gram)) for p in some]
+                    found = [string_hashes(data[first : p["place"] + length], length) for first, p in zip(firsts, some)]
+                    sizes = [len(f) for f in found]
+                    left = np.concatenate([p["place"] - first - np.arange(n) for first, p, n in zip(firsts, some, sizes)])
+                    names, contexts = (np.repeat(np.array([p[k] for p in some], np.int64), sizes) for k in ("name", "context"))
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names, contexts, left, np.concatenate(found).view(np.int64))], ["name", "context", "left", "string"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
         done = []
@@ -175,20 +206,31 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     sampled = materialize(
         texts.where(F.octet_length("text") >= length).mapInArrow(sample, f"{of_doc}, key long, place long, name long, context long"), "sampled_places"
     )
-    kinds = F.count("*").over(Window.partitionBy("name"))
+    names = sampled.groupBy("name").agg(F.count("*").alias("places"), (F.min("context") < F.max("context")).alias("differ")).where("places > 1")
     classes = materialize(
-        sampled.groupBy("name", "context").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "key", "place")).alias("one"))
-        .withColumn("kinds", kinds).where("times > 1 OR kinds > 1"), "repeated_places",
-    )
-    wanted = (
-        classes.where("kinds > 1").groupBy(F.col("one.doc_id").alias("of_doc"), F.col("one.key").alias("of_key"))
-        .agg(F.collect_list(F.struct("one.place", "name", "context")).alias("places"))
+        sampled.groupBy("name", "context").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "key", "place")).alias("one")).join(names, "name"),
+        "repeated_places",
     )
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("key") == F.col("of_key"))
-    contexts = texts.join(wanted, same).select("text", "places").mapInArrow(cut, "name long, context long, before binary, after binary")
-    compared = contexts.repartition("name").sortWithinPartitions("name").mapInArrow(compare, "name long, context long, left long, right long")
+
+    def opened(chosen: DataFrame) -> DataFrame:
+        wanted = (
+            chosen.groupBy(F.col("one.doc_id").alias("of_doc"), F.col("one.key").alias("of_key"))
+            .agg(F.collect_list(F.struct("one.place", "name", "context")).alias("places"))
+        )
+        return texts.join(wanted, same).select("text", "places")
+
+    contexts = opened(classes.where(F.col("differ") & (F.col("places") <= compared))).mapInArrow(cut, "name long, context long, before binary, after binary")
+    reached = contexts.repartition("name").sortWithinPartitions("name").mapInArrow(compare, "name long, context long, left long, right long")
+    common = classes.where(F.col("differ") & (F.col("places") > compared))
+    if not common.isEmpty():
+        strings = materialize(opened(common).mapInArrow(cover, "name long, context long, left long, string long"), "common_strings")
+        # By offset too: a string that holds a name twice is met from both places.
+        by = ["name", "left", "string"]
+        twice = strings.groupBy(by).count().where("count > 1").select(by)
+        reached = reached.unionByName(strings.join(twice, by).select("name", "context", "left", (length - F.col("left")).alias("right")))
     settled = classes.where("times > 1").select("name", "context", F.lit(length).cast("long").alias("left"), F.lit(length).cast("long").alias("right"))
-    reach = materialize(compared.unionByName(settled).groupBy("name", "context").agg(F.max("left").alias("left"), F.max("right").alias("right")), "repeat_reaches")
+    reach = materialize(reached.unionByName(settled).groupBy("name", "context").agg(F.max("left").alias("left"), F.max("right").alias("right")), "repeat_reaches")
     spans = (
         sampled.join(reach, ["name", "context"])
         .groupBy(F.col("doc_id").alias("of_doc"), F.col("key").alias("of_key"))
