@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import erfc, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,17 @@ def toxic_passages(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
     return rows.mapInArrow(scan, StructType([rows.schema["row"], *StructType.fromDDL(found)]))
 
 
+def chances(toxic: np.ndarray, clean: np.ndarray, n_toxic: float, n_clean: float) -> np.ndarray:
+    """How likely at least ``toxic`` of each token's texts are toxic by chance (Fisher's exact test)."""
+    logs = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n_toxic + n_clean + 1)))])
+    choose = lambda n, k: logs[n] - logs[k] - logs[n - k]
+    n1, n0, found = int(n_toxic), int(n_clean), []
+    for y1, y0 in zip(toxic.astype(int).tolist(), clean.astype(int).tolist()):
+        k = np.arange(y1, min(y1 + y0, n1) + 1)
+        found.append(np.exp(choose(n1, k) + choose(n0, y1 + y0 - k) - choose(n1 + n0, y1 + y0)).sum())
+    return np.array(found)
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, sample: int = 20_000, stems: Sequence[int] = (4, 6, 8), prior: float = 10.0, least_z: float = 3.0, least_odds: float = 2.5
 ) -> ToxicityModel:
@@ -116,8 +128,10 @@ def fit_toxicity(
     inflected forms count together.  Each counts once per document, since words come
     in bursts.  Its log-odds between toxic and clean texts have a Dirichlet prior:
     ``prior`` documents in which tokens are as frequent as in all texts together.
-    The model keeps tokens whose log-odds are at least ``least_odds`` and
-    ``least_z`` standard errors.  The extreme-value law and the step from a text's
+    The model keeps tokens whose log-odds are at least ``least_odds``, if chance brings
+    their counts no more often than a normal value ``least_z`` standard errors above
+    its mean.  The test is exact, so tokens that no clean text holds pass it first.
+    The extreme-value law and the step from a text's
     excess to a probability are then fitted on the same sample.  Without labels, or
     with one kind only, no token is toxic.
     """
@@ -147,7 +161,8 @@ def fit_toxicity(
     y0, y1 = table["clean"].to_numpy(float), table["toxic"].to_numpy(float)
     a = prior * (y0 + y1) / (n0 + n1)
     log_odds = np.log((y1 + a) / (n1 + prior - y1 - a)) - np.log((y0 + a) / (n0 + prior - y0 - a))
-    strong = (log_odds >= least_odds) & (log_odds / np.sqrt(1 / (y1 + a) + 1 / (y0 + a)) >= least_z)
+    strong = log_odds >= least_odds
+    strong[strong] = chances(y1[strong], y0[strong], n1, n0) <= erfc(least_z / sqrt(2)) / 2
     tokens: dict[int, dict[str, float]] = {}
     for stem, token, odds in sorted(zip(table["stem"][strong].tolist(), table["token"][strong], log_odds[strong].tolist())):
         tokens.setdefault(stem, {})[token] = odds

@@ -146,6 +146,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score < 0.3 for r in score_toxicity(docs, without).collect()} == {True}
 
 
+def test_tokens_that_no_clean_text_holds_are_toxic(spark):
+    chance = random.Random(8)
+    texts = [chance.choices([f"word{i}x" for i in range(300)], k=20) + ["vexnasty"] * (i < 6) + ["seldom"] * (i < 2) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i < 30)) for i in range(300)], "doc_id long, toxic int")
+    tokens = fit_toxicity(table(spark, [" ".join(t) for t in texts]), labels).tokens
+    assert "vexn" in tokens[4] and "seld" not in tokens[4]  # two toxic texts may be chance
+
+
 def test_benchmark_leaks(spark):
     question = "A train with 12 cars leaves Boston at 5 pm and after 12 hours the driver called Miller stops in Denver for 5 minutes"
     other = question.replace("12", "31").replace("5", "8").replace("Boston", "Lyon").replace("Miller", "Kim").replace("Denver", "Nice")
