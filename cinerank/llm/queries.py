@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import exact_dedup, mixing, simhash
+from cinerank.llm.chunk_encoding import decode_ids, encode_texts
 from cinerank.llm.decontamination import benchmark_leaks
 from cinerank.llm.lattice_model import score_texts
 from cinerank.llm.repeated_text import remove_repeats
+from cinerank.llm.target_resampling import resample_to_target
 from cinerank.llm.token_counts import count_tokens
 from cinerank.llm.token_files import read_token_files, token_digests, write_token_files
 from cinerank.llm.toxicity import fit_toxicity, score_toxicity
@@ -80,3 +82,16 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur twice."""
     found = remove_repeats(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of all documents that resembles the benchmark texts most, drawn by importance."""
+    return resample_to_target(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level token ids, and the digest of the text they decode to."""
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    read = decode_ids(encode_texts(_table(spark, data_dir, "documents"), path), path)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return read.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
