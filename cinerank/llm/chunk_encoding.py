@@ -19,17 +19,20 @@ from cinerank.storage import materialize
 #: UTF-8 bytes of the white space outside ASCII, as numbers of their last two or three bytes.
 WIDE_SPACES = [int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
-#: Distinct words whose ids a task keeps.
-KEPT_WORDS = 400_000
+#: How byte-level vocabularies write a blank.
+BLANK = chr(BYTE_CHARACTERS[32])
+
+#: Distinct parts of words whose ids a task keeps.
+KEPT_PARTS = 400_000
 
 
 def safe_breaks(data: np.ndarray) -> np.ndarray:
-    """Places of blanks that follow something other than white space.
+    """Places of blanks and line feeds that follow something other than white space.
 
     Byte-level tokenizers always start a token there, whatever stands on either
     side, so texts may be encoded in parts that meet at such places.
     """
-    places = np.flatnonzero(data[1:] == 32) + 1
+    places = np.flatnonzero((data[1:] == 32) | (data[1:] == 10)) + 1
     places = places[data[places - 1] > 32]
     before = lambda n: data[np.maximum(places - n, 0)].astype(np.uint32)
     two = before(1) | before(2) << 8
@@ -52,6 +55,13 @@ def chunk_cuts(data: np.ndarray, size: int, window: int = 32) -> np.ndarray:
     return np.flatnonzero(hashes % np.uint32(size) == 0) + window
 
 
+def either(places: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """All of both places in order; ``edges`` reach from 0 to the end."""
+    marked = np.zeros(edges[-1] + 1, bool)
+    marked[places] = marked[edges] = True
+    return np.flatnonzero(marked)
+
+
 def chunks(texts: pa.Array, size: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Chunks of all texts, reduced to what lies between their outermost safe breaks.
 
@@ -62,8 +72,8 @@ def chunks(texts: pa.Array, size: int) -> tuple[bytes, np.ndarray, np.ndarray, n
     edges = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)])
     data = "".join(texts.to_pylist()).encode()
     array = np.frombuffer(data, np.uint8)
-    words = np.union1d(safe_breaks(array), edges)
-    cuts = np.union1d(chunk_cuts(array, size), edges)
+    words = either(safe_breaks(array), edges)
+    cuts = either(chunk_cuts(array, size), edges)
     # A chunk starts at the first break behind its cut and stops at the last one before the next.
     starts = words[np.searchsorted(words, cuts[:-1], "left")]
     stops = words[np.searchsorted(words, cuts[1:], "right") - 1]
@@ -80,13 +90,16 @@ def chunk_keys(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray
 
 
 class ByteEncoder:
-    """Ids of single words (UTF-8 bytes, perhaps with a blank in front) under a byte-level tokenizer.
+    """Ids of single words (UTF-8 bytes, perhaps with white space in front) under a byte-level tokenizer.
 
-    Letters with a few punctuation marks behind are what most words consist of.  The
-    tokenizer splits them into these two parts, which go straight to its model.
+    Words of ASCII characters and accented Latin letters are split here as the tokenizer
+    splits them, and each distinct part goes straight to its model.  Words with other
+    characters, or with what may begin a special token, take the tokenizer's whole path.
     """
 
-    PLAIN = re.compile(rb"( ?[A-Za-z]+)([.,;:!?]*)")
+    LETTER = rb"(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])"
+    SIMPLE = re.compile(rb"(?:<(?!\|)|[\t-\r -;=-~]|" + LETTER + rb")+")
+    PARTS = re.compile(rb"'(?:s|t|re|ve|m|ll|d)| ?" + LETTER + rb"+| ?[0-9]+| ?[!-/:-@\[-`{-~]+|\s+(?!\S)|\s+")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -96,27 +109,33 @@ class ByteEncoder:
         self.tokenizer.no_padding()
         self.kind = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32).newbyteorder("<")
         self.kept: dict[bytes, bytes] = {}
-        self.direct = all(self.model(w) == self.whole(w) for w in (b"plain", b" Words", b"...", b"?!")) and all(
-            self.whole(a + b) == self.whole(a) + self.whole(b) for a in (b"x", b" Word") for b in (b".", b",;", b"?!:")
-        )
+        # The short way is taken only if it gives what the whole path gives.
+        samples = ("it's we'LL 'tis", " a1b2 -- x_y", "\n\n  É.\t ß?!\r\n", "(\"Ab\") <b>,;", "0.5% 's' ")
+        self.direct = all(b"".join(map(self.model, self.PARTS.findall(s.encode()))) == self.whole(s.encode()) for s in samples)
+
+    def packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.kind).tobytes()
 
-    def whole(self, word: bytes) -> list[int]:
-        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+    def whole(self, word: bytes) -> bytes:
+        return self.packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
 
-    def model(self, word: bytes) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word.decode().replace(" ", chr(BYTE_CHARACTERS[32])))]
+    def model(self, part: bytes) -> bytes:
+        # Visible ASCII characters stand for themselves.
+        seen = part.decode().replace(" ", BLANK) if part.isascii() and part[-1] > 32 else part.decode("latin-1").translate(BYTE_CHARACTERS)
+        return self.packed([t.id for t in self.tokenizer.model.tokenize(seen)])
 
     def __call__(self, word: bytes) -> bytes:
-        found = self.kept.get(word)
-        if found is None:
-            plain = self.PLAIN.fullmatch(word) if self.direct else None
-            if plain and plain[2]:
-                found = self(plain[1]) + self(plain[2])
-            else:
-                found = np.array(self.model(word) if plain else self.whole(word), self.kind).tobytes()
-            if len(self.kept) < KEPT_WORDS:
-                self.kept[word] = found
-        return found
+        if not self.direct or not self.SIMPLE.fullmatch(word):
+            return self.whole(word)
+        ids = []
+        for part in self.PARTS.findall(word):
+            found = self.kept.get(part)
+            if found is None:
+                found = self.model(part)
+                if len(self.kept) < KEPT_PARTS:
+                    self.kept[part] = found
+            ids.append(found)
+        return b"".join(ids)
 
     def words(self, data: bytes, edges: np.ndarray, chosen: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The ids of the ``chosen`` ones of the words between ``edges``, and where each chosen word's ids start."""
@@ -133,7 +152,7 @@ def shared_chunk_filter(texts: DataFrame, size: int, bits: int) -> np.ndarray:
     """A filter of ``bits`` bits that lets through every chunk that occurs twice or more, and few others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=16 << 20):
+        for batch in slices(batches):
             data, _, _, starts, stops = chunks(batch["text"], size)
             keys, times = np.unique(chunk_keys(data, starts, stops), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["chunk", "n"])
@@ -171,7 +190,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, size: int = 512, filter_b
         from xxhash import xxh3_128_digest
 
         encoder, told, table = ByteEncoder(tokenizer_path), set(), shared.value
-        for batch in slices(batches, limit=16 << 20):
+        for batch in slices(batches):
             data, edges, words, starts, stops = chunks(batch["text"], size)
             slots = chunk_keys(data, starts, stops) % np.uint64(filter_bits)
             common = (table[slots // np.uint64(32)] >> (slots % np.uint64(32)).astype(np.uint32) & np.uint32(1)).astype(bool)
