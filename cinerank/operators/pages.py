@@ -97,7 +97,7 @@ def crawled_catalog(subjects: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def with_movie_id(subjects: DataFrame) -> DataFrame:
     """Add ``m_id``: the subject id as BIGINT when it is all digits, else null."""
-    return subjects.withColumn("m_id", F.when(F.col("id").rlike("^[0-9]+$"), markup.whole_integer(F.col("id"))))
+    return subjects.withColumn("m_id", F.when(markup.all_digits(F.col("id")), markup.whole_integer(F.col("id"))))
 
 
 def latest_copy_per_id(subjects: DataFrame) -> DataFrame:
@@ -143,20 +143,26 @@ def plan_listing_urls(tags: DataFrame, start: int = 0, stop: int = 200, step: in
 
 # Movie pages and comment pages -------------------------------------------------------
 
+#: The opening tag of the section of a movie page that holds its comments.
+SECTION_OPEN = r'<([A-Za-z][A-Za-z0-9]*)\s(?:[^<>]*\s)?id="comments-section"'
+
+
 def comment_counts(pages: DataFrame) -> DataFrame:
     """Total comment count per movie page, from the ``#comments-section`` heading link.
 
     The first run of digits in the text of the first ``<a>`` inside the section's
-    ``<h2>``; null when the section, heading or digits are missing.
+    ``<h2>``; null when the section, heading or digits are missing.  Headings behind the section's
+    own end tag don't count.
     """
-    html = F.col("html")
-    # The section ends where the next element with an id begins.
-    section = F.regexp_extract(html, r'(?s)\sid="comments-section"(.*?)(?:\sid="|</section>|$)', 1)
-    heading = F.regexp_extract(section, r"(?s)<h2\b[^>]*>(.*?)</h2>", 1)
-    link_text = F.regexp_extract(heading, r"(?s)<a\b[^>]*>(.*?)</a>", 1)
-    return pages.where(F.col("kind") == "subject").select(
-        "page_id", "m_id", "fetched_at", markup.first_digit_run(link_text).alias("comment_count")
-    )
+
+    def section(html):
+        opening = F.regexp_extract(html, SECTION_OPEN, 0)
+        rest = lambda tag: F.when(tag != "", F.substr(html, F.instr(html, tag)))
+        return markup.once(opening, lambda tag: markup.top_element(rest(tag), F.regexp_extract(tag, SECTION_OPEN, 1), same_name_only=True))
+
+    heading = F.regexp_extract(markup.once(markup.without_comments(F.col("html")), section), r"(?s)<h2\b[^>]*>(.*?)</h2>", 1)
+    count = markup.once(markup.once(heading, markup.first_link_text), markup.first_digit_run)
+    return pages.where(F.col("kind") == "subject").select("page_id", "m_id", "fetched_at", count.alias("comment_count"))
 
 
 COMMENTS_URL_TEMPLATE = (
@@ -180,47 +186,35 @@ def plan_comment_urls(counts: DataFrame, page_size: int = 20,
     return planned.select("m_id", F.col("start").cast("int"), url.alias("url"))
 
 
-COMMENT_INFO_OPEN = '<span class="comment-info"'
+def elements_of_class(html, tag: str, css: str):
+    """What follows each ``tag`` element's opening tag whose class is ``css``, up to the next of them; the tag comes first, bare."""
+    parts = F.split(markup.without_comments(html), rf'<{tag}\s(?:[^>]*\s)?class="{css}"[^>]*>')
+    return F.transform(F.slice(parts, 2, F.size(parts)), lambda part: F.concat(F.lit(f"<{tag}>"), part))
 
 
 def comment_ratings(pages: DataFrame, keep=()) -> DataFrame:
     """One row per ``<span class="comment-info">`` of each comments page.
 
-    The page is split at every comment-info opening tag; each piece, cut at the
-    enclosing ``</h3>``, holds one comment: the first link gives the nickname and
+    Inside that span, whatever it nests, the first link gives the nickname and
     the profile name, the first element classed ``rating`` the stars.  ``keep`` names
     more columns of ``pages``, or ``profile`` for the first link's address.
     """
-    parts = F.split(F.col("html"), COMMENT_INFO_OPEN)
-    comments = F.slice(parts, 2, F.size(parts) - 1)
-    exploded = pages.where(F.col("kind") == "comments").select(
-        "page_id", "m_id", *(c for c in keep if c != "profile"), F.posexplode(comments).alias("pos", "piece")
-    )
-    piece = F.substring_index(F.col("piece"), "</h3>", 1)
-    href = markup.first_link_href(piece)
-    return exploded.select(
-        "page_id",
-        F.col("pos").cast("int").alias("pos"),
-        "m_id",
-        markup.first_link_text(piece).alias("nickname"),
-        markup.path_segment_from_end(href, 2).alias("username"),
-        markup.star_rating(markup.first_class_with_token(piece, "rating")).alias("rating"),
-        *(href.alias(c) if c == "profile" else F.col(c) for c in keep),
-    )
 
+    def read(info):
+        href = markup.first_link_href(info)
+        return F.struct(
+            markup.first_link_text(info).alias("nickname"),
+            markup.path_segment_from_end(href, 2).alias("username"),
+            markup.once(markup.first_class_with_token(info, "rating"), markup.star_rating).alias("rating"),
+            href.alias("profile"),
+        )
 
-_SPAN_TEXT = r"(?:[^<]++|<(?!/?span\b))*"
-# h3 content: a first <span> child (which may hold one level of nested spans),
-# then the second <span> child, whose content runs to the end of the h3.
-_SECOND_SPAN_OF_H3 = (
-    r"(?s)^\s*<span\b[^>]*>(?:[^<]++|<(?!/?span\b)|<span\b[^>]*>" + _SPAN_TEXT + r"</span>)*</span>"
-    r"(?:[^<]++|<(?!span\b))*<span\b[^>]*>(.*)$"
-)
-# Inside that span: skip to its first <span> child, pass it, and take the
-# attributes of the next <span> child.
-_SECOND_CHILD_SPAN_ATTRS = (
-    r"(?s)^(?:[^<]++|<(?!span\b))*<span\b[^>]*>" + _SPAN_TEXT + r"</span>(?:[^<]++|<(?!/?span\b))*<span\b([^>]*)>"
-)
+    infos = elements_of_class(F.col("html"), "span", "comment-info")
+    comments = F.transform(infos, lambda part: markup.once(markup.top_element(part, "span", same_name_only=True), read))
+    exploded = pages.where(F.col("kind") == "comments").select("page_id", "m_id", *(c for c in keep if c != "profile"), F.posexplode(comments).alias("pos", "c"))
+    return exploded.select(
+        "page_id", F.col("pos").cast("int").alias("pos"), "m_id", "c.nickname", "c.username", "c.rating", *("c.profile" if c == "profile" else c for c in keep)
+    )
 
 
 def comment_ratings_by_position(pages: DataFrame) -> DataFrame:
@@ -229,27 +223,20 @@ def comment_ratings_by_position(pages: DataFrame) -> DataFrame:
     The second ``<span>`` child of the h3 holds the comment: the href of its first
     link gives ``user``; the class of its second ``<span>`` child gives the stars.
     When the star span is missing, that second child is the time span and the
-    rating is null.
+    rating is null.  Other elements may stand between the children, and children may nest others.
     """
-    parts = F.split(F.col("html"), '<div class="comment">')
-    comments = F.slice(parts, 2, F.size(parts) - 1)
-    exploded = pages.where(F.col("kind") == "comments").select(
-        "page_id", "m_id", F.posexplode(comments).alias("pos", "piece")
-    )
-    h3 = F.substring_index(F.regexp_extract(F.col("piece"), r"(?s)<h3\b[^>]*>(.*)", 1), "</h3>", 1)
-    second = F.regexp_extract(h3, _SECOND_SPAN_OF_H3, 1)
-    has_second = h3.rlike(_SECOND_SPAN_OF_H3)
-    href = markup.first_link_href(second)
-    child_attrs = F.regexp_extract(second, _SECOND_CHILD_SPAN_ATTRS, 1)
-    css = markup.attr_value(child_attrs, "class")
-    has_child = second.rlike(_SECOND_CHILD_SPAN_ATTRS)
-    return exploded.select(
-        "page_id",
-        F.col("pos").cast("int").alias("pos"),
-        "m_id",
-        F.when(has_second, markup.path_segment_from_end(href, 2)).alias("user"),
-        F.when(has_second & has_child, markup.star_rating(css)).alias("rating"),
-    )
+
+    def read(info):
+        inside = F.regexp_extract(info, r"(?s)^<[^>]*>(.*)", 1)
+        stars = markup.once(markup.top_element(inside, "span", 2), lambda span: markup.attr_value(markup.first_tag_attrs(span, "span"), "class"))
+        return F.struct(
+            markup.path_segment_from_end(markup.first_link_href(info), 2).alias("user"), markup.once(stars, markup.star_rating).alias("rating")
+        )
+
+    headings = F.transform(elements_of_class(F.col("html"), "div", "comment"), lambda part: F.regexp_extract(part, r"(?s)<h3\b[^>]*>(.*?)</h3>", 1))
+    comments = F.transform(headings, lambda h3: markup.once(markup.top_element(h3, "span", 2), read))
+    exploded = pages.where(F.col("kind") == "comments").select("page_id", "m_id", F.posexplode(comments).alias("pos", "c"))
+    return exploded.select("page_id", F.col("pos").cast("int").alias("pos"), "m_id", "c.user", "c.rating")
 
 
 # Scraped-ratings CSV -------------------------------------------------------------------

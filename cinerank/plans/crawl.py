@@ -297,7 +297,7 @@ def write_scraped_csv(ratings: DataFrame, path: str) -> None:
 def scrape_comment_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Nickname, username and stars of every comment; appended to the scraped CSV."""
     root = storage.dataset_root(spark, data_dir, out_dir)
-    ratings = pages.comment_ratings(_comment_pages(spark, data_dir))
+    ratings = storage.materialize(pages.comment_ratings(_comment_pages(spark, data_dir)), "comment_ratings")
     write_scraped_csv(ratings, f"{root}/scraped_ratings_csv")
     return ratings
 

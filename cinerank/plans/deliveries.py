@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank import storage
+from cinerank.functions import markup
 from cinerank.operators import ingest, merge
 from cinerank.operators.keys import first_row_per_key
 from cinerank.sources import files
@@ -26,9 +27,9 @@ def _checked(delivery: DataFrame, kind: str) -> DataFrame:
     reason = F.when(F.col("n_fields") != F.col("n_columns"), "field_count")
     for name in ("RATING_ID", "MOVIE_ID"):
         if name in columns:
-            reason = reason.when(~F.coalesce(F.col(name).rlike("^[0-9]+$") & F.col(name).try_cast("bigint").isNotNull(), F.lit(False)), name.lower())
+            reason = reason.when(~F.coalesce(markup.all_digits(F.col(name)) & F.col(name).try_cast("bigint").isNotNull(), F.lit(False)), name.lower())
     if "RATING" in columns:
-        reason = reason.when(~F.col("RATING").rlike("^[0-9]+$"), "rating")
+        reason = reason.when(F.col("RATING").isNotNull() & ~(markup.all_digits(F.col("RATING")) & F.col("RATING").try_cast("int").isNotNull()), "rating")
     row_no = F.shiftleft("file_id", 31) + F.col("record")
     return records.select("file_id", "record", row_no.alias("row_no"), reason.alias("reason"), *columns)
 

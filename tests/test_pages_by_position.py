@@ -1,5 +1,7 @@
 """The positional comment scraper against a brute-force DOM walk, plus page edge cases."""
 
+import random
+import re
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
@@ -79,6 +81,78 @@ def test_positional_scraper_matches_dom_walk(spark, request, which):
     assert got == want
 
 
+def _text(node):
+    return "".join(c if isinstance(c, str) else _text(c) for c in node.content)
+
+
+class _FullTree(_Tree):
+    """A tree that also keeps texts, in order with the elements."""
+
+    def handle_starttag(self, tag, attrs):
+        parent = self.cur
+        super().handle_starttag(tag, attrs)
+        parent.children[-1].content = []
+        parent.content = getattr(parent, "content", []) + [parent.children[-1]]
+
+    def handle_data(self, data):
+        self.cur.content = getattr(self.cur, "content", []) + [data]
+
+
+def _first(node, wanted):
+    return next((n for n in list(_walk(node))[1:] if wanted(n)), None)
+
+
+def _nested(chance, depth=0):
+    """Random markup made up for the test, with closed elements of any nesting."""
+    out = []
+    for _ in range(chance.randint(0, 3)):
+        tag = chance.choice(["span", "span", "b", "div", "a", "br", "i"])
+        attrs = chance.choice(["", ' id="x"', ' class="n2"', ' class="allstar30 rating"', ' href="/people/p%d/"' % chance.randint(1, 9)])
+        if tag == "br":
+            out.append("<br>")
+        elif tag == "a":
+            out.append(f'<a{attrs}>{chance.choice(["Ann", "<b>Bo</b> 7", "all <i>1</i>2", ""])}</a>')
+        else:
+            out.append(f"<{tag}{attrs}>{_nested(chance, depth + 1) if depth < 4 else 'deep'}</{tag}>")
+        out.append(chance.choice(["", " 5 ", "text"]))
+    return "".join(out)
+
+
+def test_any_nesting_reads_as_in_a_tree(spark):
+    chance = random.Random(8)
+    made = []
+    for i in range(150):
+        n = lambda: _nested(chance)
+        section = f'<div>{n()}</div><div class="s" id="comments-section">{n()}<h2 id="h">{n()}</h2>{n()}</div><h2><a>99</a></h2>'
+        if i % 7 == 0:
+            section = section.replace("<h2 id", "<h4 id", 1).replace("</h2>", "</h4>", 1)
+        comment = f'<div class="comment"><h3>{n()}<span>{n()}</span>{n()}<span class="comment-info">{n()}</span>{n()}</h3></div><!-- <span class="comment-info"></span> -->'
+        made += [(2 * i, i, "subject", None, section), (2 * i + 1, i, "comments", None, comment * 2)]
+    rows = spark.createDataFrame(made, "page_id long, m_id long, kind string, fetched_at timestamp_ntz, html string")
+    stars = lambda css: int(css[7:9]) if css and css[7:9].isdigit() and len(css) > 8 else None
+    name = lambda a: (a.attrs.get("href", "").split("/") + [None])[-3] if a and a.attrs.get("href") else None
+    counts, by_class, by_position = [], [], []
+    for page_id, _, kind, _, html in made:
+        tree = _FullTree()
+        tree.feed(html)
+        if kind == "subject":
+            heading = _first(_first(tree.root, lambda e: e.attrs.get("id") == "comments-section"), lambda e: e.tag == "h2")
+            link = heading and _first(heading, lambda e: e.tag == "a")
+            digits = re.search("[0-9]+", _text(link)) if link else None
+            counts.append((page_id, int(digits[0]) if digits else None))
+            continue
+        for pos, info in enumerate(e for e in _walk(tree.root) if e.attrs.get("class") == "comment-info"):
+            link = _first(info, lambda e: e.tag == "a")
+            rated = _first(info, lambda e: "rating" in e.attrs.get("class", "").split())
+            by_class.append((page_id, pos, link and _text(link), name(link), stars(rated and rated.attrs["class"])))
+        by_position += [(page_id, *r) for r in _by_position(html)]
+    assert sorted((r.page_id, r.comment_count) for r in pages.comment_counts(rows).collect()) == counts
+    found = pages.comment_ratings(rows).collect()
+    assert sorted((r.page_id, r.pos, r.nickname, r.username, r.rating) for r in found) == by_class
+    found = pages.comment_ratings_by_position(rows).collect()
+    assert sorted((r.page_id, r.pos, r.user, r.rating) for r in found) == by_position
+
+
 def test_listing_page_rules(spark):
     # Invented pages: a valid page twice, an empty list, an error object, markup,
     # a cut-off body, an empty body and a browser rendering with entities.

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from cinerank.operators import pages
 from cinerank.plans import crawl, deliveries, requests, training
 from cinerank.sources import files
 from cinerank.sources.tables import read_input
@@ -32,6 +33,24 @@ def test_records_of_quoted_fields(spark):
     assert [(r.record, r.n_fields, r.n_columns) for r in got] == [(1, 3, 3), (2, 3, 3), (3, 3, 3), (4, 2, 3)]
 
 
+def test_numbers_with_line_breaks_and_huge_ratings_are_set_aside(spark, tmp_path, out_dir):
+    # Made-up exports: ids that end in a line break, a rating of 20 digits, one with a carriage return.
+    ratings = 'RATING_ID,USER_MD5,MOVIE_ID,RATING\n1,u,5,4\n"2\n",u,5,4\n3,u,"5\n",4\n4,u,5,' + "9" * 20 + '\n5,u,5,"4\r"\n6,u,5,\n'
+    files_ = [(1, "users", "USER_MD5,USER_NICKNAME\nu,Ann\n"), (2, "ratings", ratings), (3, "movies", 'MOVIE_ID,NAME\n5,Five\n"6\n",Six\n')]
+    spark.createDataFrame(files_, "file_id long, kind string, content string").write.parquet(f"{tmp_path}/export_files.parquet")
+    loaded = deliveries.load_export_files(spark, str(tmp_path), out_dir=out_dir).collect()
+    assert sorted(tuple(r) for r in loaded) == [(1, 1, "Ann", 5, "Five", 4), (6, 1, "Ann", 5, "Five", None)]
+    assert spark.read.parquet(f"{out_dir}/delivery/quarantine/export_files").count() == 5
+
+
+def test_scraped_lines_with_carriage_returns(spark):
+    # Made-up lines.
+    lines = spark.createDataFrame([(1, "f", "Ann,ann,7,40"), (2, "f", "Ann,ann,7\r,40"), (3, "f", "Ann,ann,7,40\r"), (4, "f", "Ann,ann,7\n,40")], "line_id long, file_name string, line string")
+    rows, rejects = pages.parse_scraped_csv(lines)
+    assert sorted((r.line_id, r.m_id, r.rating) for r in rows.collect()) == [(1, 7, 40), (3, 7, None)]
+    assert sorted(r.line_id for r in rejects.collect()) == [2, 4]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_delivery_equals_a_row_by_row_load(spark, request, which, out_dir):
     data_dir = request.getfixturevalue(which)
