@@ -318,9 +318,7 @@ def load_crawled_ratings(spark: SparkSession, data_dir: str, out_dir: str | None
     newest = lambda column: F.max(F.struct("fetched_at", "page_id", "pos", column))[column].alias(column)
     good = comments.where("reason IS NULL")
     named = storage.materialize(good.groupBy("username").agg(newest("nickname")), "crawled_users")
-    # The first seven bytes as a number never decrease in code point order.
-    start = F.conv(F.rpad(F.hex(F.substring(F.encode("username", "utf-8"), 1, 7)), 14, "0"), 16, 10).cast("bigint")
-    numbered = assign_dense_ids(named.withColumn("_start", start), "username", "user_id", bucket_by="_start")
+    numbered = assign_dense_ids(named, "username", "user_id")
     users = storage.write_table(numbered.select(F.col("user_id").cast("int"), "username", "nickname"), f"{root}/users")
     rated = storage.materialize(good.groupBy("username", "m_id").agg(newest("rating")), "crawled_ratings")
     ratings = storage.write_table(rated.join(users, "username").select("user_id", "m_id", "rating"), f"{root}/ratings")

@@ -1,4 +1,4 @@
-"""Load a delivery of CSV exports that arrives as whole files."""
+"""Load deliveries of CSV exports: many whole files, or one file too large for a row."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from cinerank import storage
 from cinerank.functions import markup
 from cinerank.operators import ingest, merge
 from cinerank.operators.keys import first_row_per_key
+from cinerank.plans import bulk_load
 from cinerank.sources import files
 from cinerank.sources.tables import read_input
 
@@ -66,3 +67,39 @@ def load_export_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return named.unionByName(unnamed).join(movies.select("m_id", "m_title"), "m_id", "left").select(
         "rating_id", "user_id", "nickname", "m_id", "m_title", "rating"
     )
+
+
+#: Fields of the large ratings export, in the order of the file.
+LARGE_EXPORT_COLUMNS = ["RATING_ID", "USER_MD5", "MOVIE_ID", "RATING", "COMMENT", "RATING_TIME"]
+
+
+def load_commented_ratings(pieces: DataFrame, users: DataFrame, root: str) -> DataFrame:
+    """Load one large ratings export, given as ``piece_id, content``, into ``ratings_with_comments`` below ``root``.
+
+    Records with a wrong number of fields or stray quotes, and those whose ids or rating
+    aren't whole numbers of the table's types, go to ``quarantine/large_export``
+    with the reason.  Of records with one rating id the first in the file counts.
+    """
+    records = files.large_csv_records(pieces, LARGE_EXPORT_COLUMNS).where("record > 0")
+    is_number = lambda name, kind: F.coalesce(markup.all_digits(F.col(name)) & F.col(name).try_cast(kind).isNotNull(), F.lit(False))
+    reason = (
+        F.when(F.col("n_fields") != len(LARGE_EXPORT_COLUMNS), "field_count").when(~F.col("well_quoted"), "quotes")
+        .when(~is_number("RATING_ID", "bigint"), "rating_id").when(~is_number("MOVIE_ID", "bigint"), "movie_id")
+        .when(F.col("RATING").isNotNull() & ~is_number("RATING", "int"), "rating")
+    )
+    checked = storage.materialize(records.withColumn("reason", reason), "large_export_records")
+    storage.write_table(checked.where("reason IS NOT NULL").select("record", "reason"), f"{root}/quarantine/large_export")
+    sent = checked.where("reason IS NULL").select(
+        "record", F.col("RATING_ID").cast("bigint").alias("rating_id"), F.col("USER_MD5").alias("user_md5"), F.col("MOVIE_ID").cast("bigint").alias("m_id"),
+        F.col("RATING").cast("int").alias("rating"), F.col("COMMENT").alias("comment"),
+    )
+    first = first_row_per_key(sent, "rating_id", "record", ["user_md5", "m_id", "rating", "comment"])
+    ratings = ingest.resolve_user_ids(first, users).select("rating_id", F.col("user_id").cast("int"), "m_id", "rating", "comment")
+    return storage.write_table(ratings, f"{root}/ratings_with_comments")
+
+
+def load_large_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the ratings export that comes in pieces, with its comments; malformed records quarantined."""
+    root = storage.dataset_root(spark, data_dir, out_dir)
+    users = bulk_load.users_from_exports(spark, data_dir)
+    return load_commented_ratings(read_input(spark, data_dir, "export_pieces"), users, root)

@@ -26,6 +26,7 @@ ITEM_FACTORS = _struct(("model_name", _STRING), ("item_id", _INT), ("features",
 PAGE_REQUESTS = _struct(("request_id", _BIGINT), ("requested_at", _TS), ("user_id", _BIGINT), ("num", _INT))
 TITLE_LOOKUPS = _struct(("line_id", _BIGINT), ("lookup_id", _BIGINT), ("pos", _INT), ("movie_id", _BIGINT))
 EXPORT_FILES = _struct(("file_id", _BIGINT), ("kind", _STRING), ("content", _STRING))
+EXPORT_PIECES = _struct(("piece_id", _BIGINT), ("content", _STRING))
 
 INPUT_TABLES = {
     "bulk_ratings": BULK_RATINGS,
@@ -39,6 +40,7 @@ INPUT_TABLES = {
     "page_requests": PAGE_REQUESTS,
     "title_lookups": TITLE_LOOKUPS,
     "export_files": EXPORT_FILES,
+    "export_pieces": EXPORT_PIECES,
 }
 
 # Tables written by the loaders (the catalog's own column names).

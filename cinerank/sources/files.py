@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinerank import storage
+from cinerank.operators.keys import running_totals
 
 def append_json_lines(df: DataFrame, path: str, partition_by=None) -> None:
     """Append one JSON object per row (null fields kept as ``null``)."""
@@ -80,6 +82,62 @@ def csv_records(texts: DataFrame, columns) -> DataFrame:
     return split.select("file_id", "record", F.size("fields").alias("n_fields"), F.size("header").alias("n_columns"), *(value(c).alias(c) for c in columns))
 
 
+def csv_file_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """One large CSV file as ``piece_id, content``: its lines, in file order, read by many tasks.
+
+    A line may lie inside of a quoted field; ``large_csv_records`` sorts that out.
+    """
+    lines = with_file_position(spark.read.option("lineSep", "\n").text(path))
+    # A split holds no more lines than bytes, and at most one line of the next.
+    return lines.select((F.col("split_start") * 2 + F.col("split_row")).alias("piece_id"), F.concat("value", F.lit("\n")).alias("content"))
+
+
+def large_csv_records(pieces: DataFrame, columns) -> DataFrame:
+    """The records of one CSV file that is cut into pieces (piece_id, content) anywhere.
+
+    Every double quote switches quoting on or off, outside of quotes a comma ends a field
+    and a line feed a record.  Whether a piece starts inside of quotes, and how many
+    records end before it, follows from running totals over a table with one small row per
+    piece, so all pieces are read in parallel.  Only records that cross a cut are
+    gathered, each on its own; one record must fit into a row.
+
+    Columns: record (0 is the header), n_fields, well_quoted (false if a quote stands in an
+    unquoted field or alone in a quoted one) and ``columns``, named in the file's field order.  Empty
+    fields are null, other texts stay as they are.
+    """
+    parts = F.split("content", '"')
+    line_feeds = lambda kept: F.regexp_count(F.array_join(F.filter(parts, lambda _, i: i % 2 == kept), ""), F.lit("\n")).cast("long")
+    counted = storage.materialize(
+        pieces.select("piece_id", (F.size(parts) - 1).cast("long").alias("quotes"), line_feeds(0).alias("ends"), line_feeds(1).alias("ends_if_quoted")),
+        "csv_pieces",
+    )
+    quoted = running_totals(counted, "piece_id", {"quotes_before": F.col("quotes")}).withColumn("inside", (F.col("quotes_before") % 2).cast("int"))
+    ends = F.when(F.col("inside") == 1, F.col("ends_if_quoted")).otherwise(F.col("ends"))
+    places = storage.materialize(
+        running_totals(quoted.select("piece_id", "inside", ends.alias("ends")), "piece_id", {"before": F.col("ends")}, bounds_from=counted), "csv_places"
+    )
+
+    marked = F.transform(parts, lambda part, i: F.when((i + F.col("inside")) % 2 == 0, F.translate(part, "\n,", _RECORD_END + _FIELD_END)).otherwise(part))
+    cut = pieces.join(places, "piece_id").select("piece_id", "before", "ends", F.posexplode(F.split(F.array_join(marked, '"'), _RECORD_END)).alias("pos", "text"))
+    cut = cut.select("piece_id", (F.col("before") + F.col("pos")).alias("record"), "text", ((F.col("pos") > 0) & (F.col("pos") < F.col("ends"))).alias("whole"))
+    cut = storage.materialize(cut, "csv_records")
+    stretches = F.transform(F.sort_array(F.collect_list(F.struct("piece_id", "text"))), lambda s: s["text"])
+    joined = cut.where("NOT whole").groupBy("record").agg(F.array_join(stretches, "").alias("text"))
+    # Behind the last line feed there is no record.
+    last = places.agg(F.max(F.col("before") + F.col("ends"))).first()[0]
+    records = cut.where("whole").select("record", "text").unionByName(joined.where((F.col("text") != "") | (F.col("record") != F.lit(last))))
+
+    bare = lambda f: F.when(f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit(""))
+    closed = lambda f: f.endswith('"') & (F.length(f) > 1) & ~inner(f).contains('"')
+    good = lambda f: F.when(f.startswith('"'), closed(f)).otherwise(~f.contains('"'))
+    fields = records.select("record", F.split("text", _FIELD_END).alias("fields"))
+    return fields.select(
+        "record", F.size("fields").alias("n_fields"), F.forall("fields", good).alias("well_quoted"),
+        *(F.nullif(bare(F.get("fields", F.lit(i))), F.lit("")).alias(name) for i, name in enumerate(columns)),
+    )
+
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position within its task here
 
 
