@@ -5,9 +5,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from cinerank.llm import repeated_text
 from cinerank.llm.components import connected_components
 from cinerank.llm.exact_dedup import exact_duplicates
 from cinerank.llm.repeated_text import remove_repeats
@@ -84,13 +86,24 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert {n: r for n, r in found.items() if n != r} == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 160)}}
 
 
-@pytest.mark.parametrize("length", [20, 33])
+def test_long_texts_are_sampled_alike_in_stretches(monkeypatch):
+    chance = np.random.default_rng(4)
+    data = np.concatenate([chance.integers(97, 100, 3000), np.full(500, 97), chance.integers(97, 100, 900)]).astype(np.uint8)
+    ends = np.array([1000, 1000, 2500, len(data)])
+    whole = repeated_text.sample_places(data, ends, 40, 16)
+    monkeypatch.setattr(repeated_text, "STRETCH", 170)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, repeated_text.all_sample_places(data, ends, 40, 16)))
+
+
+@pytest.mark.parametrize("length", [20, 33, 100])
 def test_removed_repeats(spark, length):
     chance = random.Random(length)
     some = lambda n, letters="abcdefgh é": "".join(chance.choice(letters) for _ in range(n))
-    passages = [some(chance.randint(10, 60)) for _ in range(12)]
+    passages = [some(chance.randint(10, max(60, 2 * length))) for _ in range(12)]
     texts = ["".join(chance.choice([chance.choice(passages), some(chance.randint(0, 30))]) for _ in range(chance.randint(0, 8))) for _ in range(120)]
-    texts += ["a" * 70, "ab" * 40, None, "", passages[0], *texts[:5]]
+    texts += ["a" * 70, "a" * 3000, "ab" * 400, None, "", passages[0], *texts[:5]]
+    # One passage, a little longer than the strings, in many texts of their own.
+    texts += [some(150) + passages[0] + texts[3][:length] + some(150) for _ in range(80)]
     coded = [(t or "").encode() for t in texts]
     starts = collections.Counter(t[i : i + length] for t in coded for i in range(len(t) - length + 1))
     want = {}
@@ -100,6 +113,5 @@ def test_removed_repeats(spark, length):
             if starts[t[i : i + length]] > 1:
                 gone[i : i + length] = b"\1" * length
         want[doc] = (len(t), sum(gone), len(re.findall(b"\1+", gone)), bytes(b for b, g in zip(t, gone) if not g))
-    for compared in (1000, 0):  # names compared in one task, or by hashes of strings
-        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table(spark, texts), length, compared).collect()} == want
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table(spark, texts), length).collect()} == want
     assert remove_repeats(table(spark, texts).limit(0), length).count() == 0
