@@ -96,15 +96,17 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+def materialize(df: DataFrame, name: str = "table", compression: str | None = None) -> DataFrame:
     """Write ``df`` once as parquet in a new folder under the shared root and return it read back.
 
     For large intermediates that a plan reads several times: parquet is
     compressed and columnar (later reads prune columns) and gives the planner
     real sizes, unlike an RDD checkpoint.  Each call gets its own folder, so a
-    DataFrame returned earlier never sees its files replaced.
+    DataFrame returned earlier never sees its files replaced.  ``compression`` names
+    another codec than the session's, for columns that take much space.
     """
     spark = df.sparkSession
     path = fresh_dir(f"{shared_root(spark)}/cinerank/_materialized", name)
-    df.write.parquet(path)
+    writer = df.write if compression is None else df.write.option("compression", compression)
+    writer.parquet(path)
     return spark.read.parquet(path)
