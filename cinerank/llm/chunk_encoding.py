@@ -23,7 +23,7 @@ WIDE_SPACES = [int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x16
 BLANK = chr(BYTE_CHARACTERS[32])
 
 #: Distinct parts of words whose ids a task keeps.
-KEPT_PARTS = 400_000
+KEPT_PARTS = 250_000
 
 
 def safe_breaks(data: np.ndarray) -> np.ndarray:
@@ -237,7 +237,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, size: int = 512, filter_b
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), (pa.int64(), pa.binary()))], ["doc_id", "ids"])
 
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int64()), ("ids", pa.binary()), ("chunk", pa.binary()), ("text", pa.binary())])
-    parts = materialize(texts.mapInArrow(encode, "row long, doc_id long, part long, ids binary, chunk binary, text binary"), "encoded_parts")
+    parts = materialize(texts.mapInArrow(encode, "row long, doc_id long, part long, ids binary, chunk binary, text binary"), "encoded_parts", compression="zstd")
     listed = parts.where("text IS NOT NULL").groupBy("chunk").agg(F.first("text").alias("text"))
     encoded = materialize(listed.mapInArrow(encode_chunks, "chunk binary, chunk_ids binary"), "encoded_chunks")
 

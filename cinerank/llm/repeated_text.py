@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from cinerank.llm.text import slices
 from cinerank.storage import materialize
 
+#: Names with more occurrences are compared by further names, which any number of tasks can share.
+COMPARED = 20_000
+
 #: Bytes of joined texts that are hashed at one time; longer texts are taken in overlapping stretches.
 STRETCH = 4 << 20
 
@@ -75,6 +79,54 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(31)
 
 
+def common_start(a: bytes, b: bytes) -> int:
+    """The number of bytes with which both begin."""
+    low, high = 0, min(len(a), len(b))
+    if a[:high] == b[:high]:
+        return high
+    while high - low > 1:
+        middle = (low + high) // 2
+        if a[:middle] == b[:middle]:
+            low = middle
+        else:
+            high = middle
+    return low
+
+
+def reaches(before: list[bytes], after: list[bytes], length: int) -> list[tuple[int, int]]:
+    """How far repeats of at least ``length`` bytes reach to both sides of a place, for each of its occurrences.
+
+    ``before`` runs backwards from the place.  Occurrences in order of ``before`` form
+    nested groups that share ever more bytes there.  Each group is put in order of
+    what follows, where neighbours have the longest common text.
+    """
+    n = len(after)
+    rank = [0] * n
+    for r, i in enumerate(sorted(range(n), key=after.__getitem__)):
+        rank[i] = r
+    order = sorted(range(n), key=before.__getitem__)
+    shared = [common_start(before[i], before[j]) for i, j in zip(order, order[1:])]
+    found = [(0, 0)] * n
+    groups = [(0, n)]
+    while groups:
+        start, stop = groups.pop()
+        left = min(shared[start : stop - 1])
+        members = sorted(order[start:stop], key=rank.__getitem__)
+        for i, j in zip(members, members[1:]):
+            right = common_start(after[i], after[j])
+            if left + right >= length:
+                for k in (i, j):
+                    found[k] = max(found[k][0], left), max(found[k][1], right)
+        for k in range(start, stop - 1):
+            if shared[k] == left:
+                if k - start:
+                    groups.append((start, k + 1))
+                start = k + 1
+        if stop - start > 1:
+            groups.append((start, stop))
+    return found
+
+
 def window_hashes(texts: list[bytes], places: list[int], lefts: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the ``width`` bytes that start ``lefts`` bytes before a place of each text: the text's number, left and hash.
 
@@ -93,7 +145,7 @@ def window_hashes(texts: list[bytes], places: list[int], lefts: list[np.ndarray]
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, compared: int = COMPARED) -> DataFrame:
     """Each text without the bytes of any ``length``-byte string that also starts elsewhere.
 
     Works on the UTF-8 bytes of ``docs`` (doc_id, text; null text: empty).  Repeats may
@@ -104,16 +156,16 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     The suffixes to compare are sampled like a difference cover: every string of ``length``
     bytes holds a sampled place, at the same offset wherever the string occurs.  Sampled places get
-    names by their first bytes, and those whose name occurs once are done.  The others are named
-    again, by more and more of what surrounds them:
-
-    - Places with the same ``length`` bytes on both sides are settled together.  A run of such places is one row.
-    - The others get a name for every ``step``-th string that holds them, a little shorter than ``length``.
-      Names that occur once rule out all strings around them.
-    - What remains gets names for whole strings, next to the outermost shared ones first: these
-      tell how far repeats reach to both sides.  Only where they turn out unshared do the inner ones follow.
-
-    Every step groups small rows by names, so a passage that a third of all texts share is counted by many tasks.
+    names by their first bytes, and those whose name occurs once are done.  Places
+    with the same ``length`` bytes on both sides are settled together, and a run of such places
+    is one row.  For the others, the order of what precedes and follows them tells how far
+    neighbours agree.
+
+    A name with more than ``compared`` occurrences doesn't go to one task for this.  Its places
+    are named again by what surrounds them: first by every ``step``-th string that holds them, a little shorter
+    than ``length``, since one that occurs once rules out all strings around it; then by
+    whole strings, next to the outermost shared ones first.  Only where these turn out
+    unshared do the inner ones follow.
     """
     gram = 1 << (length // 2).bit_length() - 1
     step = max(1, length // 25)
@@ -159,9 +211,24 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
         return name_strings
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for b in batches for r in zip(*(b[c].to_pylist() for c in ("name", "context", "place", "around"))))
+        done = []
+        for name, group in groupby(rows, lambda r: r[0]):
+            _, contexts, places, around = zip(*group)
+            before, after = [a[:p][::-1] for a, p in zip(around, places)], [a[p:] for a, p in zip(around, places)]
+            done += [(name, c, *reach) for c, reach in zip(contexts, reaches(before, after, length)) if reach[1]]
+            if len(done) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*done)], reach_names)
+                done = []
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*done)], reach_names)
+
+    place = ["name", "context"]
+    reach_names = [*place, "left", "right"]
     # A string holds the place's name, so it starts at most this many bytes before it.
     coarse = np.arange(0, length - gram + 1, step)
-    fine = lambda batch: [np.minimum(np.add.outer(np.array(b), np.arange(step)).ravel(), length - gram) for b in batch["blocks"].to_pylist()]
+    fine = lambda batch: [np.unique(np.minimum(np.add.outer(np.array(b), np.arange(step)), length - gram)) for b in batch["blocks"].to_pylist()]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -180,44 +247,52 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 out.append((len(data), removed, runs, b"".join(kept)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(x, k) for x, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
+    def reach_of_common(around: DataFrame) -> DataFrame:
+        """How far repeats reach around places of common names."""
+        strings = "name long, context long, left long, string long"
+
+        def shared(rows: DataFrame) -> DataFrame:
+            """Rows whose string occurs around another place too, at the same offset."""
+            by = ["name", "left", "string"]
+            return rows.join(rows.groupBy(by).count().where("count > 1").select(by), by)
+
+        parts = materialize(shared(materialize(around.mapInArrow(hashed(length - step + 1, lambda batch: [coarse] * batch.num_rows), strings), "string_parts")), "shared_parts")
+        ends = parts.groupBy(place).agg(F.min("left").alias("low"), F.max("left").alias("high"))
+
+        def whole_strings(asked: DataFrame) -> DataFrame:
+            """Shared strings that hold any of the ``asked`` parts, wherever these occur."""
+            blocks = parts.join(asked.select("name", "left", "string").distinct(), ["name", "left", "string"]).groupBy(place).agg(F.collect_set("left").alias("blocks"))
+            found = materialize(around.join(blocks, place).mapInArrow(hashed(length, fine), strings), "whole_strings")
+            return materialize(shared(found).select("name", "context", "left"), "shared_strings")
+
+        outer = whole_strings(parts.join(ends, place).where("left = low OR left = high"))
+        reached = outer.groupBy(place).agg(F.min("left").alias("least"), F.max("left").alias("most"))
+        known = (F.col("least") < F.col("low") + step) & (F.col("most") >= F.col("high"))
+        unsure = ends.join(reached, place, "left").where(~F.coalesce(known, F.lit(False))).where("low < high").select(place)
+        inner = whole_strings(parts.join(unsure, place))
+        return outer.unionByName(inner).select("name", "context", "left", (length - F.col("left")).alias("right"))
+
     of_doc = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"
     sampled = materialize(
         texts.where(F.octet_length("text") >= length).mapInArrow(sample, f"{of_doc}, key long, place long, run long, name long, context long"), "sampled_places"
     )
-    names = sampled.groupBy("name").agg(F.sum("run").alias("places"), (F.min("context") < F.max("context")).alias("differ")).where("places > 1").drop("places")
+    names = sampled.groupBy("name").agg(F.sum("run").alias("places"), (F.min("context") < F.max("context")).alias("differ")).where("places > 1")
     classes = materialize(
         sampled.groupBy("name", "context").agg(F.sum("run").alias("times"), F.min(F.struct("doc_id", "key", "place")).alias("one")).join(names, "name"),
         "repeated_places",
     )
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("key") == F.col("of_key"))
-    wanted = classes.where("differ").groupBy(F.col("one.doc_id").alias("of_doc"), F.col("one.key").alias("of_key")).agg(F.collect_list(F.struct("one.place", "name", "context")).alias("places"))
-    # One text of each kind of surroundings is opened.
-    around = materialize(texts.join(wanted, same).select("text", "places").mapInArrow(cut, "name long, context long, place long, around binary"), "place_surroundings")
-
-    strings = "name long, context long, left long, string long"
-    place = ["name", "context"]
-
-    def shared(rows: DataFrame) -> DataFrame:
-        """Rows whose string occurs around another place too, at the same offset."""
-        by = ["name", "left", "string"]
-        return rows.join(rows.groupBy(by).count().where("count > 1").select(by), by)
-
-    parts = materialize(shared(materialize(around.mapInArrow(hashed(length - step + 1, lambda batch: [coarse] * batch.num_rows), strings), "string_parts")), "shared_parts")
-    ends = parts.groupBy(place).agg(F.min("left").alias("low"), F.max("left").alias("high"))
-
-    def whole_strings(asked: DataFrame) -> DataFrame:
-        """Shared strings that hold any of the ``asked`` parts, wherever these occur."""
-        blocks = parts.join(asked.select("name", "left", "string").distinct(), ["name", "left", "string"]).groupBy(place).agg(F.collect_set("left").alias("blocks"))
-        found = materialize(around.join(blocks, place).mapInArrow(hashed(length, fine), strings).distinct(), "whole_strings")
-        return materialize(shared(found).select("name", "context", "left"), "shared_strings")
 
-    outer = whole_strings(parts.join(ends, place).where("left = low OR left = high"))
-    reached = outer.groupBy(place).agg(F.min("left").alias("least"), F.max("left").alias("most"))
-    known = (F.col("least") < F.col("low") + step) & (F.col("most") >= F.col("high"))
-    unsure = ends.join(reached, place, "left").where(~F.coalesce(known, F.lit(False))).where("low < high").select(place)
-    inner = whole_strings(parts.join(unsure, place))
-    reach = outer.unionByName(inner).select("name", "context", "left", (length - F.col("left")).alias("right"))
+    def surroundings(chosen: DataFrame) -> DataFrame:
+        """The bytes around one place of each chosen class."""
+        wanted = chosen.groupBy(F.col("one.doc_id").alias("of_doc"), F.col("one.key").alias("of_key")).agg(F.collect_list(F.struct("one.place", "name", "context")).alias("places"))
+        return texts.join(wanted, same).select("text", "places").mapInArrow(cut, "name long, context long, place long, around binary")
 
+    few = surroundings(classes.where(F.col("differ") & (F.col("places") <= compared)))
+    reach = few.repartition("name").sortWithinPartitions("name").mapInArrow(compare, "name long, context long, left long, right long")
+    common = classes.where(F.col("differ") & (F.col("places") > compared))
+    if not common.isEmpty():
+        reach = reach.unionByName(reach_of_common(materialize(surroundings(common), "place_surroundings")))
     settled = classes.where("times > 1").select("name", "context", F.lit(length).cast("long").alias("left"), F.lit(length).cast("long").alias("right"))
     reach = materialize(reach.unionByName(settled).groupBy(place).agg(F.max("left").alias("left"), F.max("right").alias("right")), "repeat_reaches")
     spans = (

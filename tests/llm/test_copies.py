@@ -113,5 +113,6 @@ def test_removed_repeats(spark, length):
             if starts[t[i : i + length]] > 1:
                 gone[i : i + length] = b"\1" * length
         want[doc] = (len(t), sum(gone), len(re.findall(b"\1+", gone)), bytes(b for b, g in zip(t, gone) if not g))
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table(spark, texts), length).collect()} == want
+    for compared in (1000, 0):  # names compared in one task, or by further names
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table(spark, texts), length, compared).collect()} == want
     assert remove_repeats(table(spark, texts).limit(0), length).count() == 0
