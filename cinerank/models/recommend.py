@@ -58,16 +58,33 @@ def top_n_rows(scores: np.ndarray, n: int):
     return r[keep], c[keep], s[keep], rank[keep]
 
 
-def _score_frame(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray, n: int) -> pd.DataFrame:
+def dot_scores(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray) -> np.ndarray:
+    """Dot products, rounded to FLOAT as they are published."""
+    return (U @ V.T).astype(np.float32)
+
+
+def exact_dot_scores(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray) -> np.ndarray:
+    """Dot products in double precision."""
+    return U @ V.T
+
+
+def cosine_scores(ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray) -> np.ndarray:
+    """Cosines of all pairs of different items, to nine decimals."""
+    scores = np.round(U @ V.T / np.sqrt(np.outer((U * U).sum(axis=1), (V * V).sum(axis=1))), 9)
+    scores[ids[:, None] == item_ids] = -np.inf
+    return scores
+
+
+def _score_frame(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray, n: int, scores=dot_scores) -> pd.DataFrame:
     """Top ``n`` of ``V`` (rows in ascending id) for each row of ``U``, in row chunks."""
     out = []
     step = max(1, _CHUNK_CELLS // max(1, V.shape[0]))
     for lo in range(0, len(user_ids), step):
-        S = (U[lo:lo + step] @ V.T).astype(np.float32)
-        r, c, s, rank = top_n_rows(S, n)
+        r, c, s, rank = top_n_rows(scores(user_ids[lo:lo + step], U[lo:lo + step], item_ids, V), n)
+        r, c, s, rank = (x[s > -np.inf] for x in (r, c, s, rank))
         out.append(pd.DataFrame({
             "user_id": user_ids[lo:lo + step][r].astype(np.int32), "rank": rank.astype(np.int32),
-            "item_id": item_ids[c].astype(np.int32), "score": s.astype(np.float32),
+            "item_id": item_ids[c].astype(np.int32), "score": s,
         }))
     if not out:
         return pd.DataFrame({"user_id": np.array([], np.int32), "rank": np.array([], np.int32),
@@ -79,19 +96,23 @@ def _matrix(features: pd.Series) -> np.ndarray:
     return np.vstack(features.to_numpy()).astype(np.float64) if len(features) else np.zeros((0, 0))
 
 
-def _block_top_n(n: int):
+def _block_top_n(n: int, scores=dot_scores):
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return _score_frame(np.array([], np.int64), np.zeros((0, 0)), np.array([], np.int64), np.zeros((0, 0)), n)
         items = items.sort_values("id", kind="stable")
         return _score_frame(users["id"].to_numpy(dtype=np.int64), _matrix(users["features"]),
-                            items["id"].to_numpy(dtype=np.int64), _matrix(items["features"]), n)
+                            items["id"].to_numpy(dtype=np.int64), _matrix(items["features"]), n, scores)
 
     return score
 
 
+def _schema(scores) -> str:
+    return RECOMMENDATION_SCHEMA if scores is dot_scores else RECOMMENDATION_SCHEMA.replace("float", "double")
+
+
 def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_items: int,
-                   user_block: int, item_block: int) -> DataFrame:
+                   user_block: int, item_block: int, scores) -> DataFrame:
     n_ub = max(1, math.ceil(n_users / user_block))
     n_ib = max(1, math.ceil(n_items / item_block))
     ub = F.pmod(F.xxhash64("id"), F.lit(n_ub)).cast("int")
@@ -105,7 +126,7 @@ def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_i
     candidates = (
         user_rows.groupBy("ublock", "iblock")
         .cogroup(item_rows.groupBy("ublock", "iblock"))
-        .applyInPandas(_block_top_n(n), RECOMMENDATION_SCHEMA)
+        .applyInPandas(_block_top_n(n, scores), _schema(scores))
     )
     if n_ib == 1:
         return candidates
@@ -118,17 +139,31 @@ def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_i
 
 
 def recommend_top_n(users: DataFrame, items: DataFrame, n: int = 10, user_block: int = USER_BLOCK,
-                    item_block: int = ITEM_BLOCK) -> DataFrame:
+                    item_block: int = ITEM_BLOCK, scores=dot_scores) -> DataFrame:
     """Top ``n`` items per user by dot product: ``user_id, rank, item_id, score``.
 
+    ``scores`` names another function of two blocks; all but the default give doubles.
+
     ``users`` and ``items`` are factor tables (``id INT, features ARRAY<FLOAT>``).
     Items the user has rated are not excluded.  Fewer than ``n`` rows come back
     for a user only when there are fewer than ``n`` items.
     """
     n_items = items.count()
     if n_items == 0 or n <= 0:
-        return users.sparkSession.createDataFrame([], RECOMMENDATION_SCHEMA)
-    return _blocked_top_n(users, items, n, users.count(), n_items, user_block, item_block)
+        return users.sparkSession.createDataFrame([], _schema(scores))
+    return _blocked_top_n(users, items, n, users.count(), n_items, user_block, item_block, scores)
+
+
+def similar_items(items: DataFrame, n: int = 10, user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+    """Per item, the ``n`` others whose factors have the highest cosine: ``item_id, rank, similar_id, similarity``.
+
+    Ties go to the lower id.  Items whose factors are all zero have no direction and take no part.
+    """
+    directed = items.where(F.exists("features", lambda x: x != 0))
+    # Both sides of the scoring need columns of their own.
+    others = directed.select(F.col("id").alias("id"), F.col("features").alias("features"))
+    found = recommend_top_n(directed, others, n, user_block, item_block, cosine_scores)
+    return found.select(F.col("user_id").alias("item_id"), "rank", F.col("item_id").cast("long").alias("similar_id"), F.col("score").alias("similarity"))
 
 
 def ranked_item_ids(recommendations: DataFrame) -> DataFrame:

@@ -61,9 +61,12 @@ def movies_of_users(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def users_of_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Distinct (m_id, user_id) pairs, kept flat because one movie may have very many raters."""
+    """Distinct (m_id, user_id) pairs, kept flat because one movie may have very many raters.
+
+    Both sides are written before the join, so AQE can split a movie that many users rated.
+    """
     pairs = materialize(ratings.where(F.col("user_id").isNotNull()).select("m_id", "user_id").distinct(), "rated_pairs")
-    return pairs.join(movies.select("m_id"), "m_id", "left_semi")
+    return pairs.join(materialize(movies.select("m_id"), "movie_ids"), "m_id", "left_semi")
 
 
 def preview(df: DataFrame, n: int = 10, order=None) -> DataFrame:

@@ -36,12 +36,12 @@ def listing_json_text(body):
     return F.when(is_markup(body) & markup.has_pre(body), markup.pre_text(body)).otherwise(body)
 
 
-def parse_listing_pages(pages: DataFrame) -> DataFrame:
+def parse_listing_pages(pages: DataFrame, keep=()) -> DataFrame:
     """Parse each page once: ``page_id, fetched_at, subjects`` plus ``reason`` (null when valid).
 
     A page is valid when its JSON text is one object with an array field
     ``subjects``; an empty array is valid.  Reasons: ``empty``, ``html`` (markup
-    without ``<pre>``), ``malformed_json``, ``no_subjects``.
+    without ``<pre>``), ``malformed_json``, ``no_subjects``.  ``keep`` names more columns of ``pages``.
     """
     body = F.col("body")
     text = listing_json_text(body)
@@ -60,7 +60,7 @@ def parse_listing_pages(pages: DataFrame) -> DataFrame:
         )
         .when(parsed["subjects"].isNull(), "no_subjects")
     )
-    return pages.select("page_id", "fetched_at", F.transform(parsed["subjects"], typed_subject).alias("subjects"), reason.alias("reason"))
+    return pages.select("page_id", "fetched_at", *keep, F.transform(parsed["subjects"], typed_subject).alias("subjects"), reason.alias("reason"))
 
 
 def rejected_pages(parsed: DataFrame) -> DataFrame:
@@ -137,8 +137,12 @@ def plan_listing_urls(tags: DataFrame, start: int = 0, stop: int = 200, step: in
                                     F.lit(None).cast("string").alias("url")).limit(0)
     offsets = F.explode(F.sequence(F.lit(start), F.lit(stop - 1), F.lit(step)))
     planned = distinct_tags.select("tag", offsets.alias("page_start"))
-    url = links.fill_template(template, tag=links.percent_encode(F.col("tag")), start=F.col("page_start"))
-    return planned.select("tag", F.col("page_start").cast("int"), url.alias("url"))
+    return planned.select("tag", F.col("page_start").cast("int"), listing_url(template).alias("url"))
+
+
+def listing_url(template: str = LISTING_URL_TEMPLATE):
+    """The URL of a listing page from its columns ``tag`` and ``page_start``."""
+    return links.fill_template(template, tag=links.percent_encode(F.col("tag")), start=F.col("page_start"))
 
 
 # Movie pages and comment pages -------------------------------------------------------

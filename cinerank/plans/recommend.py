@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank import storage
-from cinerank.models import factors, persist, recommend
+from cinerank.models import factors, fold_in, persist, recommend
+from cinerank.operators import screening
 from cinerank.plans import bulk_load, crawl
 from cinerank.sources.tables import read_input
 
@@ -105,6 +106,11 @@ def _sides(spark: SparkSession, data_dir: str, model_name: str | None) -> tuple[
     return users, items, name
 
 
+def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids and titles of the combined catalog, written first: AQE then splits a movie that most users are given."""
+    return storage.materialize(crawl.combined_movies(spark, data_dir).select("m_id", "m_title"), "movie_titles")
+
+
 # --- Jobs ------------------------------------------------------------------------------------
 
 def predict_ratings(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
@@ -164,7 +170,7 @@ def recommended_movies(spark: SparkSession, data_dir: str, model_name: str | Non
     """Recommended titles per user, ranks kept; ids missing from the catalog vanish."""
     users, items, _ = _sides(spark, data_dir, model_name)
     recs = recommend.recommend_top_n(users, items, n)
-    return recommend.recommended_titles(recs, crawl.combined_movies(spark, data_dir))
+    return recommend.recommended_titles(recs, _titles(spark, data_dir))
 
 
 def recommendation_payloads(spark: SparkSession, data_dir: str, model_name: str | None = None,
@@ -172,7 +178,7 @@ def recommendation_payloads(spark: SparkSession, data_dir: str, model_name: str
     """Per user of the model, the JSON array of recommended ``{m_id, m_title}`` objects."""
     users, items, _ = _sides(spark, data_dir, model_name)
     titled = recommend.recommended_titles(recommend.recommend_top_n(users, items, n),
-                                          crawl.combined_movies(spark, data_dir))
+                                          _titles(spark, data_dir))
     return recommend.title_payloads(users, titled)
 
 
@@ -209,3 +215,25 @@ def save_and_load_model(spark: SparkSession, data_dir: str, model_name: str | No
     return model.userFactors.select(F.lit("user").alias("side"), "id", "features").unionByName(
         model.itemFactors.select(F.lit("item").alias("side"), "id", "features")
     )
+
+
+def similar_movies(spark: SparkSession, data_dir: str, model_name: str = "als_model_2020_12_14", n: int = 10) -> DataFrame:
+    """For every movie of a saved model, the ``n`` movies whose factors point most nearly the same way."""
+    _, items, _ = _sides(spark, data_dir, model_name)
+    similar = recommend.similar_items(items, n)
+    titles = _titles(spark, data_dir).select(F.col("m_id").alias("similar_id"), F.col("m_title").alias("similar_title"))
+    return similar.join(titles, "similar_id").select(F.col("item_id").cast("long").alias("m_id"), "rank", "similar_id", "similar_title", "similarity")
+
+
+def recommend_for_new_users(spark: SparkSession, data_dir: str, model_name: str = "als_model_2020_12_14", reg_param: float = 0.1, n: int = 10,
+                            min_count: int = screening.DEFAULT_MIN_USER) -> DataFrame:
+    """Top-N movies for active users whom a saved model lacks, from their ratings, without training again."""
+    users, items, _ = _sides(spark, data_dir, model_name)
+    ratings = bulk_load.ratings_from_exports(spark, data_dir, materialize=True)
+    known = users.select(F.col("id").alias("user_id"))
+    new = storage.materialize(screening.active_users(ratings, min_count).select("user_id").join(known, "user_id", "left_anti"), "new_users")
+    rated = ratings.where("rating IS NOT NULL").join(new, "user_id", "left_semi")
+    vectors = storage.materialize(fold_in.fold_in_users(rated, items, reg_param), "new_user_factors")
+    best = recommend.recommend_top_n(vectors, items, n, scores=recommend.exact_dot_scores)
+    titled = best.join(_titles(spark, data_dir), F.col("item_id") == F.col("m_id"))
+    return titled.select("user_id", "rank", "m_id", "m_title", "score")
