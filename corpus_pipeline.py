@@ -43,7 +43,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sources at weights 3, 1, 2 and 150% of all words; a document that the mix takes twice is there twice."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    quality = labels.groupBy("doc_id").agg(F.when(F.max("quality") == 1, 2.0).otherwise(0.5).alias("quality"))
+    quality = labels.groupBy("doc_id").agg(F.when(F.max("quality") == 1, 2.0).when(F.max("quality") == 0, 0.5).otherwise(1.0).alias("quality"))
     mixed = mixing.mix_sources(docs, [3, 1, 2], share=1.5, max_epochs=2, quality=quality)
     taken = materialize(mixed.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("epochs").alias("epochs")).where("epochs > 0"), "taken")
     rows = docs.select(F.struct(*docs.columns).alias("row")).join(taken, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
