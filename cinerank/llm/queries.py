@@ -29,7 +29,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Good documents by ``labels.quality`` are drawn first: they weigh 2, bad ones 0.5
     and documents without a label 1.
     """
-    quality = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.when(F.max("quality") == 1, 2.0).otherwise(0.5).alias("quality"))
+    quality = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.when(F.max("quality") == 1, 2.0).when(F.max("quality") == 0, 0.5).otherwise(1.0).alias("quality"))
     mix = mixing.mix_sources(_table(spark, data_dir, "documents"), [3, 1, 2], share=1.5, max_epochs=2, quality=quality)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "epochs")
 

@@ -37,25 +37,24 @@ def best_segments(places: list[int], scores: list[float], neutral: float) -> lis
     ``places`` are the words with a positive score; every other word scores
     ``neutral``, below zero, so segments start and end at listed words.  One scan,
     linear in the number of listed words: each stands on a stack with the running
-    sums at its start and end, and joins the segments that it improves.
+    sums at its start and end and a link to the nearest segment below that starts
+    lower, and joins the segments that it improves.
     """
     total, last = 0.0, -1
-    stack: list[tuple[int, int, float, float]] = []
+    stack: list[tuple[int, int, float, float, int]] = []
     for place, score in zip(places, scores):
         left = total + neutral * (place - last - 1)
         total, last = left + score, place
-        start = place
-        while stack:
-            # Segments that start higher can't be joined; they end up on their own.
-            at = len(stack) - 1
-            while at >= 0 and stack[at][2] >= left:
-                at -= 1
-            if at < 0 or stack[at][3] >= total:
-                break
-            start, left = stack[at][0], stack[at][2]
-            del stack[at:]
-        stack.append((start, place, left, total))
-    return [(a, b, right - left) for a, b, left, right in stack]
+        start, lower = place, len(stack) - 1
+        # Segments that start higher can't be joined; they end up on their own.
+        while lower >= 0 and stack[lower][2] >= left:
+            lower = stack[lower][4]
+        while lower >= 0 and stack[lower][3] < total:
+            joined = lower
+            start, _, left, _, lower = stack[joined]
+            del stack[joined:]
+        stack.append((start, place, left, total, lower))
+    return [(a, b, right - left) for a, b, left, right, _ in stack]
 
 
 def _log_odds(words: pa.Array, tokens: dict[int, dict[str, float]]) -> np.ndarray:
@@ -160,7 +159,9 @@ def fit_toxicity(
     table = counts.groupBy("stem", "token").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("token <> '' AND toxic > 1").toPandas()
     y0, y1 = table["clean"].to_numpy(float), table["toxic"].to_numpy(float)
     a = prior * (y0 + y1) / (n0 + n1)
-    log_odds = np.log((y1 + a) / (n1 + prior - y1 - a)) - np.log((y0 + a) / (n0 + prior - y0 - a))
+    # Nothing is left of either class for a token that every text holds.
+    without1, without0 = (np.maximum(n + prior - y - a, 1e-3) for n, y in ((n1, y1), (n0, y0)))
+    log_odds = np.log((y1 + a) / without1) - np.log((y0 + a) / without0)
     strong = log_odds >= least_odds
     strong[strong] = chances(y1[strong], y0[strong], n1, n0) <= erfc(least_z / sqrt(2)) / 2
     tokens: dict[int, dict[str, float]] = {}
