@@ -15,7 +15,7 @@ from cinerank.llm.text import slices, split_words
 from cinerank.llm.token_counts import WordEncoder
 
 #: Words whose ids a worker keeps in memory.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 _kept: dict[str, dict[str, bytes]] = {}
 
 FILE_COLUMNS = (
