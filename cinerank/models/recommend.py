@@ -5,6 +5,10 @@ one cogroup scored with one matrix product, and each user's ``n`` best per item
 block are merged by a ranking window.  User blocks are large, so that the item
 table is copied few times; neither table passes through the driver.
 
+Within a pair of blocks, items are scored from the longest factors to the
+shortest.  A dot product never exceeds the product of both lengths, so a user is
+done as soon as no later item can reach the ``n``-th best score found.
+
 No user-item pair becomes a row.  Ties are broken by the lower item id on the
 score rounded to FLOAT, so the published ranking agrees with the published
 scores.
@@ -28,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 USER_BLOCK = 131_072
 ITEM_BLOCK = 16_384
 _CHUNK_CELLS = 8_000_000  # scores held at once per task (32 MB of float32)
+_FIRST_ITEMS = 512  # items that every user is scored against before the first check of the bound
 
 RECOMMENDATION_SCHEMA = "user_id int, rank int, item_id int, score float"
 
@@ -75,16 +80,57 @@ def cosine_scores(ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.nd
     return scores
 
 
-def _score_frame(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray, n: int, scores=dot_scores) -> pd.DataFrame:
+def longest_first(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray, n: int, scores=dot_scores,
+                  first: int = _FIRST_ITEMS):
+    """Top ``n`` rows of ``V`` for each row of ``U``, leaving out items that are too short to enter a list.
+
+    Returns ``(row, item id, score, rank)`` arrays, ties by lower item id.  ``scores``
+    must give dot products.  Each step takes twice as many items as the one before
+    and only the users whose list can still change.
+    """
+    k = min(n, len(V))
+    lengths = np.sqrt((V * V).sum(axis=1))
+    order = np.argsort(-lengths, kind="stable")
+    item_ids, V, lengths = item_ids[order], V[order], lengths[order]
+    # The margin covers rounding in the lengths and in the dot products.
+    reach = np.sqrt((U * U).sum(axis=1)) * (1 + 1e-9)
+    left, best, found = np.arange(len(U)), None, []
+    start, width = 0, max(first, k)
+    while start < len(V) and len(left):
+        stop = min(start + width, len(V))
+        s = scores(user_ids[left], U[left], item_ids[start:stop], V[start:stop])
+        seen = s if best is None else np.concatenate([best, s], axis=1)
+        best = -np.partition(-seen, k - 1, axis=1)[:, :k]
+        least = best.min(axis=1)
+        r, c = np.nonzero(s >= least[:, None])
+        found.append((left[r], item_ids[start:stop][c], s[r, c]))
+        start, width = stop, 2 * width
+        if start < len(V):
+            # An equal score may still win by its lower id.
+            able = (reach[left] * lengths[start]).astype(s.dtype) >= least
+            left, best = left[able], best[able]
+    r, ids, s = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((ids, -s, r))
+    r, ids, s = r[order], ids[order], s[order]
+    rank = np.arange(len(r)) - np.searchsorted(r, r) + 1
+    keep = rank <= k
+    return r[keep], ids[keep], s[keep], rank[keep]
+
+
+def _score_frame(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray, n: int, scores=dot_scores,
+                 bounded: bool = True) -> pd.DataFrame:
     """Top ``n`` of ``V`` (rows in ascending id) for each row of ``U``, in row chunks."""
     out = []
     step = max(1, _CHUNK_CELLS // max(1, V.shape[0]))
     for lo in range(0, len(user_ids), step):
-        r, c, s, rank = top_n_rows(scores(user_ids[lo:lo + step], U[lo:lo + step], item_ids, V), n)
-        r, c, s, rank = (x[s > -np.inf] for x in (r, c, s, rank))
+        if bounded:
+            r, ids, s, rank = longest_first(user_ids[lo:lo + step], U[lo:lo + step], item_ids, V, n, scores)
+        else:
+            r, c, s, rank = top_n_rows(scores(user_ids[lo:lo + step], U[lo:lo + step], item_ids, V), n)
+            r, ids, s, rank = (x[s > -np.inf] for x in (r, item_ids[c], s, rank))
         out.append(pd.DataFrame({
             "user_id": user_ids[lo:lo + step][r].astype(np.int32), "rank": rank.astype(np.int32),
-            "item_id": item_ids[c].astype(np.int32), "score": s,
+            "item_id": ids.astype(np.int32), "score": s,
         }))
     if not out:
         return pd.DataFrame({"user_id": np.array([], np.int32), "rank": np.array([], np.int32),
@@ -96,13 +142,13 @@ def _matrix(features: pd.Series) -> np.ndarray:
     return np.vstack(features.to_numpy()).astype(np.float64) if len(features) else np.zeros((0, 0))
 
 
-def _block_top_n(n: int, scores=dot_scores):
+def _block_top_n(n: int, scores=dot_scores, bounded: bool = True):
     def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return _score_frame(np.array([], np.int64), np.zeros((0, 0)), np.array([], np.int64), np.zeros((0, 0)), n)
         items = items.sort_values("id", kind="stable")
         return _score_frame(users["id"].to_numpy(dtype=np.int64), _matrix(users["features"]),
-                            items["id"].to_numpy(dtype=np.int64), _matrix(items["features"]), n, scores)
+                            items["id"].to_numpy(dtype=np.int64), _matrix(items["features"]), n, scores, bounded)
 
     return score
 
@@ -112,7 +158,7 @@ def _schema(scores) -> str:
 
 
 def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_items: int,
-                   user_block: int, item_block: int, scores) -> DataFrame:
+                   user_block: int, item_block: int, scores, bounded: bool) -> DataFrame:
     n_ub = max(1, math.ceil(n_users / user_block))
     n_ib = max(1, math.ceil(n_items / item_block))
     ub = F.pmod(F.xxhash64("id"), F.lit(n_ub)).cast("int")
@@ -126,7 +172,7 @@ def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_i
     candidates = (
         user_rows.groupBy("ublock", "iblock")
         .cogroup(item_rows.groupBy("ublock", "iblock"))
-        .applyInPandas(_block_top_n(n, scores), _schema(scores))
+        .applyInPandas(_block_top_n(n, scores, bounded), _schema(scores))
     )
     if n_ib == 1:
         return candidates
@@ -139,10 +185,11 @@ def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_i
 
 
 def recommend_top_n(users: DataFrame, items: DataFrame, n: int = 10, user_block: int = USER_BLOCK,
-                    item_block: int = ITEM_BLOCK, scores=dot_scores) -> DataFrame:
+                    item_block: int = ITEM_BLOCK, scores=dot_scores, bounded: bool = True) -> DataFrame:
     """Top ``n`` items per user by dot product: ``user_id, rank, item_id, score``.
 
     ``scores`` names another function of two blocks; all but the default give doubles.
+    Set ``bounded`` to false if it gives anything but dot products: all pairs are then scored.
 
     ``users`` and ``items`` are factor tables (``id INT, features ARRAY<FLOAT>``).
     Items the user has rated are not excluded.  Fewer than ``n`` rows come back
@@ -151,7 +198,7 @@ def recommend_top_n(users: DataFrame, items: DataFrame, n: int = 10, user_block:
     n_items = items.count()
     if n_items == 0 or n <= 0:
         return users.sparkSession.createDataFrame([], _schema(scores))
-    return _blocked_top_n(users, items, n, users.count(), n_items, user_block, item_block, scores)
+    return _blocked_top_n(users, items, n, users.count(), n_items, user_block, item_block, scores, bounded)
 
 
 def similar_items(items: DataFrame, n: int = 10, user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
@@ -162,7 +209,7 @@ def similar_items(items: DataFrame, n: int = 10, user_block: int = USER_BLOCK, i
     directed = items.where(F.exists("features", lambda x: x != 0))
     # Both sides of the scoring need columns of their own.
     others = directed.select(F.col("id").alias("id"), F.col("features").alias("features"))
-    found = recommend_top_n(directed, others, n, user_block, item_block, cosine_scores)
+    found = recommend_top_n(directed, others, n, user_block, item_block, cosine_scores, bounded=False)
     return found.select(F.col("user_id").alias("item_id"), "rank", F.col("item_id").cast("long").alias("similar_id"), F.col("score").alias("similarity"))
 
 

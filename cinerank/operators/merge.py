@@ -59,15 +59,18 @@ def table_buckets(spark, path: str) -> int | None:
     return int(spark.read.text(f"{path.rstrip('/')}/{BUCKETS_MARKER}").first()[0])
 
 
-def write_keyed_table(df: DataFrame, path: str, key: str, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def write_keyed_table(df: DataFrame, path: str, key: str, num_buckets: int = DEFAULT_BUCKETS,
+                      counts: storage.RowCounts | None = None) -> DataFrame:
     """Write a table partitioned by the hash bucket of ``key``; returns it read back without the bucket.
 
     The rebalance hint clusters rows by bucket and lets AQE split large buckets
     and merge small ones, so each bucket gets a few well-sized files instead of
-    one file per bucket per upstream task.
+    one file per bucket per upstream task.  ``counts`` counts the rows on their way.
     """
-    (with_bucket(df, key, num_buckets).hint("rebalance", BUCKET_COL)
-     .write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path))
+    spread = with_bucket(df, key, num_buckets).hint("rebalance", BUCKET_COL)
+    if counts is not None:
+        spread = counts.watch(spread)
+    spread.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
     _record_buckets(df.sparkSession, path, num_buckets)
     return read_keyed_table(df.sparkSession, path)
 

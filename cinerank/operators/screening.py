@@ -75,13 +75,17 @@ def screen_ratings(ratings: DataFrame, min_user: int = DEFAULT_MIN_USER,
 
 def screening_counts(ratings: DataFrame, min_user: int = DEFAULT_MIN_USER,
                      min_item: int = DEFAULT_MIN_ITEM) -> DataFrame:
-    """Row counts before screening ('all') and after each step ('users', 'items')."""
-    after_users = ratings_of_active_users(ratings, min_user)
-    after_items = ratings_of_popular_movies(after_users, min_item)
+    """Row counts before screening ('all') and after each step ('users', 'items').
 
-    def staged(df: DataFrame, stage: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(stage).alias("stage"), "n")
+    The counts per user and per movie already say how many rows each step keeps, so
+    no screened table is built or read to be counted.
+    """
+    per_user = materialize(ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "rows_per_user")
+    active = per_user.where(F.col("user_id").isNotNull() & (F.col("n") >= min_user))
+    kept = ratings.join(active.select("user_id"), "user_id", "left_semi")
+    popular = popular_movies(kept.where(F.col("m_id").isNotNull()), min_item)
 
-    return staged(ratings, "all").unionByName(staged(after_users, "users")).unionByName(
-        staged(after_items, "items")
-    )
+    def staged(counts: DataFrame, stage: str) -> DataFrame:
+        return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(F.lit(stage).alias("stage"), "n")
+
+    return staged(per_user, "all").unionByName(staged(active, "users")).unionByName(staged(popular, "items"))

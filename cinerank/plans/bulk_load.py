@@ -148,12 +148,11 @@ def load_bulk_ratings(spark: SparkSession, data_dir: str, fill_id: int | None =
     Logs and writes a one-line report with the number of rows left without a user.
     """
     root = storage.dataset_root(spark, data_dir, out_dir)
-    table = merge.write_keyed_table(ratings_from_exports(spark, data_dir, fill_id), f"{root}/ratings", "rating_id")
-    row = table.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("user_id").isNull(), 1)).alias("rows_without_user"),
-    ).first()
-    report = json.dumps(row.asDict())
+    counts = storage.RowCounts(rows_without_user=F.col("user_id").isNull())
+    table = merge.write_keyed_table(
+        ratings_from_exports(spark, data_dir, fill_id), f"{root}/ratings", "rating_id", counts=counts
+    )
+    report = json.dumps(counts.get())
     spark.createDataFrame([(report,)], "value string").write.mode("overwrite").text(f"{root}/reports/ratings_load")
     log.info("ratings load: %s", report)
     return table

@@ -12,6 +12,7 @@ from cinerank import storage
 from cinerank.models import factors, fold_in, persist, recommend
 from cinerank.operators import screening
 from cinerank.plans import bulk_load, crawl
+from cinerank.sources import catalog_tables
 from cinerank.sources.tables import read_input
 
 # --- Expected results as DuckDB SQL -------------------------------------------------------------
@@ -166,6 +167,28 @@ def recommend_item_ids(spark: SparkSession, data_dir: str, model_name: str | Non
     )
 
 
+def publish_factors(users: DataFrame, items: DataFrame, table: str, buckets: int = 64,
+                    location: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Publish a model's factors as the catalog tables ``<table>_users`` and ``<table>_items``, bucketed by id."""
+    return tuple(
+        catalog_tables.publish_bucketed(side.select("id", "features"), f"{table}_{name}", "id", buckets, location)
+        for name, side in (("users", users), ("items", items))
+    )
+
+
+def item_ids_for(spark: SparkSession, table: str, user_ids: list[int], n: int = 10) -> DataFrame:
+    """Ranked item ids for the few users of one page request, from factors that ``publish_factors`` published.
+
+    Only the buckets of those users are read.  Unknown users get an empty list,
+    repeated ids one row.
+    """
+    asked = spark.createDataFrame([(u,) for u in sorted(set(user_ids))], "user_id int")
+    # The ids are a filter of the scan: a join would read the factors of all users.
+    known = spark.table(f"{table}_users").where(F.col("id").isin(*set(user_ids)))
+    ids = recommend.ranked_item_ids(recommend.recommend_top_n(known, spark.table(f"{table}_items"), n))
+    return asked.join(ids, "user_id", "left").select("user_id", F.coalesce("item_ids", F.array().cast("array<int>")).alias("item_ids"))
+
+
 def recommended_movies(spark: SparkSession, data_dir: str, model_name: str | None = None, n: int = 10) -> DataFrame:
     """Recommended titles per user, ranks kept; ids missing from the catalog vanish."""
     users, items, _ = _sides(spark, data_dir, model_name)

@@ -14,7 +14,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -80,6 +81,25 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     return df.sparkSession.read.parquet(path)
 
 
+class RowCounts:
+    """Counts of rows taken while a table is written, so that it isn't read again for them.
+
+    Pass the table's rows through :meth:`watch` as the last step before the write;
+    afterwards :meth:`get` gives ``rows`` and one number per condition.  Only that
+    last stage of a job counts each row once even if an executor is lost.
+    """
+
+    def __init__(self, **conditions: Column):
+        self._seen = Observation()
+        self._counts = [F.count(F.lit(1)).alias("rows"), *(F.count(F.when(c, 1)).alias(name) for name, c in conditions.items())]
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        return df.observe(self._seen, *self._counts)
+
+    def get(self) -> dict[str, int]:
+        return dict(self._seen.get)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (any Hadoop-supported scheme)."""
     jvm = spark.sparkContext._jvm
