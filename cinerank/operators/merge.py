@@ -34,82 +34,74 @@ def append_new_users(table_path: str, batch_export: DataFrame) -> DataFrame:
     return spark.read.parquet(table_path)
 
 
-BUCKET_COL = "bucket"
-DEFAULT_BUCKETS = 64
+RANGE_COL = "id_range"
+#: Keys in one range: some hundred MB of ratings.  Widen it for tables that would have over some ten thousand ranges.
+DEFAULT_WIDTH = 1 << 24
+WIDTH_MARKER = "_width"  # hidden from parquet reads (leading underscore)
 
 
-def with_bucket(df: DataFrame, key: str, num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add the hash bucket of ``key`` (the table's partition column)."""
-    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64(key), F.lit(num_buckets)).cast("int"))
+def with_range(df: DataFrame, key: str, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add the range of the whole-number ``key`` (the table's partition column); rows without a key are in range 0."""
+    return df.withColumn(RANGE_COL, F.coalesce(F.floor(F.col(key) / width).cast("long"), F.lit(0)))
 
 
-BUCKETS_MARKER = "_buckets"  # hidden from parquet reads (leading underscore)
-
-
-def _record_buckets(spark, path: str, num_buckets: int) -> None:
-    spark.createDataFrame([(str(num_buckets),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{path.rstrip('/')}/{BUCKETS_MARKER}"
-    )
-
-
-def table_buckets(spark, path: str) -> int | None:
-    """The bucket count a keyed table was written with, or None when it has no record."""
-    if not storage.path_exists(spark, f"{path.rstrip('/')}/{BUCKETS_MARKER}"):
+def table_width(spark, path: str) -> int | None:
+    """The width of the ranges a keyed table was written with, or None when it has no record."""
+    if not storage.path_exists(spark, f"{path.rstrip('/')}/{WIDTH_MARKER}"):
         return None
-    return int(spark.read.text(f"{path.rstrip('/')}/{BUCKETS_MARKER}").first()[0])
+    return int(spark.read.text(f"{path.rstrip('/')}/{WIDTH_MARKER}").first()[0])
 
 
-def write_keyed_table(df: DataFrame, path: str, key: str, num_buckets: int = DEFAULT_BUCKETS,
+def write_keyed_table(df: DataFrame, path: str, key: str, width: int = DEFAULT_WIDTH,
                       counts: storage.RowCounts | None = None) -> DataFrame:
-    """Write a table partitioned by the hash bucket of ``key``; returns it read back without the bucket.
+    """Write a table partitioned by ranges of ``width`` values of ``key``; returns it read back without the range.
 
-    The rebalance hint clusters rows by bucket and lets AQE split large buckets
-    and merge small ones, so each bucket gets a few well-sized files instead of
-    one file per bucket per upstream task.  ``counts`` counts the rows on their way.
+    Exports number their rows in order of arrival, so a later batch falls into the
+    last ranges, apart from the rows that it sends again.  The rebalance hint
+    clusters rows by range and lets AQE split large ranges and merge small ones, so
+    each range gets a few well-sized files.  ``counts`` counts the rows on their way.
     """
-    spread = with_bucket(df, key, num_buckets).hint("rebalance", BUCKET_COL)
+    spark = df.sparkSession
+    spread = with_range(df, key, width).hint("rebalance", RANGE_COL)
     if counts is not None:
         spread = counts.watch(spread)
-    spread.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(path)
-    _record_buckets(df.sparkSession, path, num_buckets)
-    return read_keyed_table(df.sparkSession, path)
+    spread.write.mode("overwrite").partitionBy(RANGE_COL).parquet(path)
+    record = spark.createDataFrame([(str(width),)], "value string").coalesce(1)
+    record.write.mode("overwrite").text(f"{path.rstrip('/')}/{WIDTH_MARKER}")
+    return read_keyed_table(spark, path)
 
 
 def read_keyed_table(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET_COL)
+    return spark.read.parquet(path).drop(RANGE_COL)
 
 
-def upsert_by_key(batch: DataFrame, path: str, key: str, num_buckets: int | None = None) -> DataFrame:
-    """Upsert ``batch`` into the bucketed table at ``path``: rows with a known key replace it.
+def upsert_by_key(batch: DataFrame, path: str, key: str) -> DataFrame:
+    """Upsert ``batch`` into the table that ``write_keyed_table`` wrote at ``path``: rows with a known key replace it.
 
-    Only the buckets the batch touches are read (their list, at most
-    ``num_buckets`` integers, becomes a partition filter of the scan) and
-    rewritten (dynamic partition overwrite).  The merged buckets are staged in a
-    folder of their own first, because a table cannot be overwritten while the
-    same job reads it.  Merging the same batch again gives the same table, if all
-    its rows have a key.
+    Only the ranges the batch touches are read (their list, at most one integer per
+    range, becomes a partition filter of the scan) and rewritten (dynamic partition
+    overwrite).  The merged ranges are staged in a folder of their own first, because
+    a table cannot be overwritten while the same job reads it.  Merging the same batch
+    again gives the same table, if all its rows have a key.
     A key that the batch holds more than once is stored once, as the row whose
     other columns sort first; rows without a key are always added.
-    The bucket count is the one the table was written with; passing a
-    different one is an error, since it would place keys in the wrong buckets.
+    A table without a recorded width is an error, since keys could land in the wrong ranges.
     """
     spark = batch.sparkSession
-    recorded = table_buckets(spark, path)
-    if recorded is not None and num_buckets is not None and num_buckets != recorded:
-        raise ValueError(f"table at {path} has {recorded} buckets, not {num_buckets}")
-    num_buckets = recorded or num_buckets or DEFAULT_BUCKETS
-    keyed = with_bucket(batch, key, num_buckets)
-    # At most num_buckets small integers: a static filter the scan prunes partitions with.
-    touched = sorted(r[0] for r in keyed.select(BUCKET_COL).distinct().collect())
+    width = table_width(spark, path)
+    if width is None:
+        raise ValueError(f"table at {path} has no recorded ranges; write it with write_keyed_table")
+    keyed = with_range(batch, key, width)
+    touched = sorted(r[0] for r in keyed.select(RANGE_COL).distinct().collect())
     if not touched:
         return read_keyed_table(spark, path)
-    existing = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched))
+    existing = spark.read.parquet(path).where(F.col(RANGE_COL).isin(touched))
     others = [c for c in keyed.columns if c != key]
     sent = first_row_per_key(keyed.where(F.col(key).isNotNull()), key, others, [])
     merged = existing.join(sent.select(key), key, "left_anti").unionByName(sent).unionByName(keyed.where(F.col(key).isNull()))
     staging = storage.fresh_dir(path.rstrip("/") + "_staging", "merge")
-    merged.hint("rebalance", BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(staging)
+    merged.hint("rebalance", RANGE_COL).write.partitionBy(RANGE_COL).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(path))
+     .partitionBy(RANGE_COL).parquet(path))
     storage.remove_own_dir(spark, staging)
     return read_keyed_table(spark, path)

@@ -142,8 +142,8 @@ def load_bulk_ratings(spark: SparkSession, data_dir: str, fill_id: int | None =
                       out_dir: str | None = None) -> DataFrame:
     """Write the ratings table (one row per rating_id, user keys resolved).
 
-    The table is partitioned by a hash bucket of rating_id, so later batches can
-    be merged by rewriting only the buckets they touch.
+    The table is partitioned by ranges of rating_id, so later batches can be merged
+    by rewriting only the ranges they touch.
 
     Logs and writes a one-line report with the number of rows left without a user.
     """

@@ -90,6 +90,6 @@ def test_csv_exports_load_like_the_parquet_exports(spark, sf001, out_dir):
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, bl.load_bulk_exports(
         spark, sf001, out_dir=f"{out_dir}/from_parquet").collect()))
     for table in ("users", "ratings", "movies_bulk"):
-        a = spark.read.parquet(f"{out_dir}/from_csv/{table}").drop("bucket")
-        b = spark.read.parquet(f"{out_dir}/from_parquet/{table}").drop("bucket")
+        a = spark.read.parquet(f"{out_dir}/from_csv/{table}").drop("id_range")
+        b = spark.read.parquet(f"{out_dir}/from_parquet/{table}").drop("id_range")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table

@@ -1,5 +1,7 @@
 """Table management jobs: constraint report, schema migration, estimates, JDBC, merges."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,12 +46,12 @@ def test_merge_ratings_replaces_and_is_idempotent(spark, sf0001, out_dir):
     path = f"{out_dir}/ratings"
     full = bulk_load.ratings_from_exports(spark, sf0001)
     early = full.where("rating_id % 3 <> 0")
-    merge.write_keyed_table(early, path, "rating_id", 8)
+    merge.write_keyed_table(early, path, "rating_id", 500)
     # The batch re-sends some known rows with a changed rating and adds the rest.
     batch = full.where("rating_id % 3 = 0").unionByName(
         early.where("rating_id % 7 = 0").withColumn("rating", F.lit(9)))
-    once = tables.merge_ratings(path, batch, 8).count()
-    twice = tables.merge_ratings(path, batch, 8)
+    once = tables.merge_ratings(path, batch).count()
+    twice = tables.merge_ratings(path, batch)
     assert once == twice.count() == full.count()
     assert twice.select("rating_id").distinct().count() == full.count()
     assert twice.where("rating_id % 7 = 0 AND rating_id % 3 <> 0 AND rating <> 9").count() == 0
@@ -67,16 +69,32 @@ def test_append_new_users_is_idempotent(spark, sf001, out_dir):
     assert ids == list(range(1, len(ids) + 1))
 
 
-def test_merge_uses_the_recorded_bucket_count(spark, out_dir):
+def test_merge_uses_the_recorded_ranges(spark, out_dir):
     path = f"{out_dir}/t"
     df = spark.createDataFrame([(i, i % 5) for i in range(50)], "rating_id bigint, rating int")
     merge.write_keyed_table(df, path, "rating_id", 8)
-    assert merge.table_buckets(spark, path) == 8
+    assert merge.table_width(spark, path) == 8
     batch = spark.createDataFrame([(3, 9), (70, 1)], "rating_id bigint, rating int")
-    merged = merge.upsert_by_key(batch, path, "rating_id")  # count taken from the table
+    merged = merge.upsert_by_key(batch, path, "rating_id")  # width taken from the table
     assert merged.count() == 51 and merged.where("rating_id = 3").first().rating == 9
+    df.write.parquet(f"{out_dir}/plain")
     with pytest.raises(ValueError):
-        merge.upsert_by_key(batch, path, "rating_id", 16)
+        merge.upsert_by_key(batch, f"{out_dir}/plain", "rating_id")
+
+
+def test_a_late_batch_rewrites_only_the_ranges_it_touches(spark, out_dir):
+    path = f"{out_dir}/ranges"
+    df = spark.createDataFrame([(i, 1) for i in range(-20, 100)], "id long, rating int")
+    merge.write_keyed_table(df, path, "id", 10)
+
+    def files():
+        return {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("id_range=")}
+
+    before = files()
+    merged = merge.upsert_by_key(spark.createDataFrame([(95, 2), (104, 2), (-11, 2)], "id long, rating int"), path, "id")
+    after = files()
+    assert {d for d in after if after[d] != before.get(d)} == {"id_range=9", "id_range=10", "id_range=-2"}
+    assert merged.count() == 121 and {r.id for r in merged.where("rating = 2").collect()} == {95, 104, -11}
 
 
 def test_merge_stores_a_repeated_key_once(spark, out_dir):
