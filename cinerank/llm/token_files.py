@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ FILE_COLUMNS = (
     "first_doc long, n_tokens long, docs binary, doc_tokens binary, doc_symbols binary, first_rule long, rules binary, rule_lengths binary, symbols binary"
 )
 
+READ_COLUMNS = "doc_id long, start long, n_tokens long, ids binary"
+
 
 def encode_texts(texts: pa.Array, encode: WordEncoder, kept: dict[str, bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in one array, each text followed by ``end_id``, and the length of each."""
@@ -126,6 +128,20 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
     return symbols
 
 
+def expand_stretch(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int, first: int, count: int) -> np.ndarray:
+    """The ids from place ``first`` on, up to ``count``, behind ``symbols``; only the symbols that cover them are expanded."""
+    covers = np.ones(len(symbols), np.int64)
+    coded = symbols >= first_rule
+    covers[coded] = lengths[symbols[coded] - first_rule]
+    ends = np.cumsum(covers)
+    stop = min(first + count, int(ends[-1]) if len(ends) else 0)
+    if first >= stop:
+        return np.empty(0, np.uint32)
+    lo, hi = np.searchsorted(ends, first, "right"), np.searchsorted(ends, stop, "left") + 1
+    skip = first - int(ends[lo] - covers[lo])
+    return expand(symbols[lo:hi], rules, first_rule)[skip : skip + stop - first]
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_bytes: int = 8 << 20) -> None:
     """Encode every text of ``docs`` (doc_id, text; null text: empty) and write the ids below ``path``.
 
@@ -133,7 +149,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     other in ascending order (null first).  A shard holds about ``shard_bytes`` of text and is
     one row of a Parquet file: the documents' ids and lengths, the shard's grammar
     (rules and the number of ids that each stands for) and the symbols that remain.
-    To read one document, a reader expands only that document's symbols.
+    ``read_documents`` uses these lengths to expand only what is asked for.
 
     ``end_id`` follows every document.  ``tokenizer_path`` is a file of the
     ``tokenizers`` library, readable on every executor, whose pre-tokenizer never
@@ -199,11 +215,54 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     )
                     at = stop
 
-    shards = spark.read.schema(FILE_COLUMNS).parquet(path).withColumn("file", F.col("_metadata.file_name")).withColumn("at", F.col("_metadata.row_index"))
-    # One small row per shard: its place in the whole order.
-    earlier = Window.orderBy("first_doc", "file", "at").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("first_doc", "file", "at", "n_tokens").select("file", "at", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("start"))
-    return shards.join(starts, ["file", "at"]).mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
+    shards = _shards(spark, path)
+    return shards.join(_shard_starts(shards).select("file", "at", "start"), ["file", "at"]).mapInArrow(unpack, READ_COLUMNS)
+
+
+def _shards(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of token files, each with its file and its place there."""
+    return spark.read.schema(FILE_COLUMNS).parquet(path).withColumn("file", F.col("_metadata.file_name")).withColumn("at", F.col("_metadata.row_index"))
+
+
+def _shard_starts(shards: DataFrame) -> DataFrame:
+    """One small row per shard: the ids before it, and the first document of the shard that follows."""
+    order = Window.orderBy("first_doc", "file", "at")
+    before = F.sum("n_tokens").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return shards.select("first_doc", "file", "at", "n_tokens").select(
+        "file", "at", "first_doc", F.coalesce(before, F.lit(0)).alias("start"), F.lead("first_doc").over(order).alias("next_doc")
+    )
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: Collection[int], first: int = 0, count: int | None = None) -> DataFrame:
+    """The token ids of a few documents, or a stretch of each: columns as in ``read_token_files``.
+
+    ``first`` and ``count`` choose ids within each document; ``start`` and ``n_tokens``
+    then tell of that stretch.  Only files that hold a requested document are
+    read, and only the symbols behind the stretch are expanded.  Ids that no document
+    has are left out; documents with the same id all come back, even with an empty stretch.
+    """
+    wanted = np.array(sorted(set(doc_ids)), np.int64)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                read = lambda name, kind: np.frombuffer(row[name], kind)
+                numbers, lengths, ends = read("docs", "<i8"), read("doc_tokens", "<i8"), np.cumsum(read("doc_symbols", "<i8"))
+                rules, each, symbols = read("rules", "<u4").reshape(-1, 2), read("rule_lengths", "<u4"), read("symbols", "<u4")
+                starts = row["start"] + np.cumsum(lengths) - lengths
+                for i in np.flatnonzero(np.isin(numbers, wanted)).tolist():
+                    own = symbols[ends[i - 1] if i else 0 : ends[i]]
+                    ids = expand_stretch(own, rules, each, row["first_rule"], first, int(lengths[i]) if count is None else count)
+                    columns = [numbers[i : i + 1], starts[i : i + 1] + min(first, int(lengths[i])), [len(ids)], [ids.astype("<u4").tobytes()]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (*[pa.int64()] * 3, pa.binary()))], ["doc_id", "start", "n_tokens", "ids"])
+
+    shards = _shards(spark, path)
+    # A document's shard begins no later than the document, and the next one no earlier.
+    holds = F.exists(F.lit(wanted.tolist()) if len(wanted) else F.array().cast("array<long>"), lambda i: (i >= F.col("first_doc")) & F.coalesce(i <= F.col("next_doc"), F.lit(True)))
+    found = _shard_starts(shards).where(holds).select("file", "at", "start").collect()
+    places = spark.createDataFrame(found, "file string, at long, start long")
+    few = shards.where(F.col("file").isin(sorted({r.file for r in found})))
+    return few.join(F.broadcast(places), ["file", "at"]).mapInArrow(unpack, READ_COLUMNS)
 
 
 def token_digests(files: DataFrame) -> DataFrame:
