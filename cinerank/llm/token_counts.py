@@ -25,12 +25,12 @@ class WordEncoder:
     straight to the tokenizer's model, in lower case and as the characters that
     byte-level vocabularies use for its UTF-8 bytes.  Every other word takes the
     tokenizer's whole path, and so do all words if the two don't agree on a few
-    samples.
+    samples.  The ids of the last ``kept`` plain words, without what is behind them, stay in memory.
     """
 
     PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?$%&*#)]{0,3})")
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept: int = 100_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -38,7 +38,7 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.split = self.tokenizer.model.tokenize
         self.tail = lru_cache(4096)(self.whole)
-        self.stem = lru_cache(100_000)(self.model)
+        self.stem = lru_cache(kept)(self.model)
         # Plain words may skip the first steps only if these give what the whole path gives.
         self.direct = all(self.whole(w) == self.model(w.lower()) for w in ("Aa", "plain", "WORDS", "Éàß", "ÿÑ")) and all(
             self.whole("Aa" + tail) == self.whole("Aa") + self.whole(tail) for tail in (",", ".", "!!", "?", ";:", "$%&", "*#)")

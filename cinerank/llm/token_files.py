@@ -15,7 +15,9 @@ from cinerank.llm.text import slices, split_words
 from cinerank.llm.token_counts import WordEncoder
 
 #: Words whose ids a worker keeps in memory.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 50_000
+#: The same without case and punctuation, the last ones used: about as many as differ within one shard.
+KEPT_STEMS = 200_000
 _kept: dict[str, dict[str, bytes]] = {}
 
 FILE_COLUMNS = (
@@ -157,7 +159,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_path)
+        encode = WordEncoder(tokenizer_path, KEPT_STEMS)
         first_rule = max(encode.tokenizer.get_vocab_size(), end_id + 1)
         kept = _kept.setdefault(tokenizer_path, {})
         for batch in slices(batches, limit=shard_bytes):
