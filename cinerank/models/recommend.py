@@ -5,9 +5,11 @@ one cogroup scored with one matrix product, and each user's ``n`` best per item
 block are merged by a ranking window.  User blocks are large, so that the item
 table is copied few times; neither table passes through the driver.
 
-Within a pair of blocks, items are scored from the longest factors to the
+Within a pair of blocks, items are taken from the longest factors to the
 shortest.  A dot product never exceeds the product of both lengths, so a user is
-done as soon as no later item can reach the ``n``-th best score found.
+done as soon as no later item can reach the ``n``-th best score found.  Until then
+pairs are screened in single precision, and only those that may enter a list get
+their exact score.
 
 No user-item pair becomes a row.  Ties are broken by the lower item id on the
 score rounded to FLOAT, so the published ranking agrees with the published
@@ -30,9 +32,11 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 USER_BLOCK = 131_072
-ITEM_BLOCK = 16_384
-_CHUNK_CELLS = 8_000_000  # scores held at once per task (32 MB of float32)
+ITEM_BLOCK = 262_144  # large, since each block of items gives every user a list of its own to merge
+_CHUNK_CELLS = 8_000_000  # scores held at once per task (64 MB of doubles)
 _FIRST_ITEMS = 512  # items that every user is scored against before the first check of the bound
+_TILE_USERS, _TILE_ITEMS = 512, 512  # pairs screened at once, few enough for a core's own cache
+_TASK_CELLS = 100_000_000  # pairs that are worth a task of their own
 
 RECOMMENDATION_SCHEMA = "user_id int, rank int, item_id int, score float"
 
@@ -80,48 +84,76 @@ def cosine_scores(ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.nd
     return scores
 
 
+def directions(M: np.ndarray) -> np.ndarray:
+    """The rows of a matrix scaled to length 1."""
+    return M / np.sqrt((M * M).sum(axis=1))[:, None]
+
+
 def longest_first(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray, n: int, scores=dot_scores,
                   first: int = _FIRST_ITEMS):
     """Top ``n`` rows of ``V`` for each row of ``U``, leaving out items that are too short to enter a list.
 
     Returns ``(row, item id, score, rank)`` arrays, ties by lower item id.  ``scores``
-    must give dot products.  Each step takes twice as many items as the one before
-    and only the users whose list can still change.
+    must give dot products or ``cosine_scores``.  Steps grow from ``first`` items on and take
+    only the users whose list can still change.  A step first finds the pairs that may enter a list by dot
+    products in single precision, with a margin for their rounding.
     """
     k = min(n, len(V))
-    lengths = np.sqrt((V * V).sum(axis=1))
+    # Cosines are the dot products of directions.
+    near_U, near_V = (directions(U), directions(V)) if scores is cosine_scores else (U, V)
+    lengths = np.sqrt((near_V * near_V).sum(axis=1))
     order = np.argsort(-lengths, kind="stable")
-    item_ids, V, lengths = item_ids[order], V[order], lengths[order]
-    # The margin covers rounding in the lengths and in the dot products.
-    reach = np.sqrt((U * U).sum(axis=1)) * (1 + 1e-9)
-    left, best, found = np.arange(len(U)), None, []
-    start, width = 0, max(first, k)
-    while start < len(V) and len(left):
+    start = min(max(first, k), len(V))
+    order[:start] = order[:start][np.argsort(item_ids[order[:start]], kind="stable")]
+    item_ids, V, near_V = item_ids[order], V[order], near_V[order].astype(np.float32)
+    lengths = lengths[order]
+
+    s = scores(user_ids, U, item_ids[:start], V[:start])
+    s[np.isnan(s)] = -np.inf
+    r, c, s, _ = top_n_rows(s, n)
+    best, best_ids = s.reshape(-1, k), item_ids[c].reshape(-1, k)
+    # The margins cover rounding in the lengths and in the dot products.
+    reach = np.sqrt((near_U * near_U).sum(axis=1)) * (1 + 1e-9)
+    margin = reach * lengths[:start].max(initial=0) * (U.shape[1] + 4) * 2.0**-23
+    near_U, left, width = near_U.astype(np.float32), np.arange(len(U)), start
+    while start < len(V):
+        # An equal score may still win by its lower id.
+        left = left[(reach[left] * lengths[start]).astype(best.dtype) >= best[left, -1]]
+        if not len(left):
+            break
         stop = min(start + width, len(V))
-        s = scores(user_ids[left], U[left], item_ids[start:stop], V[start:stop])
-        seen = s if best is None else np.concatenate([best, s], axis=1)
-        best = -np.partition(-seen, k - 1, axis=1)[:, :k]
-        least = best.min(axis=1)
-        r, c = np.nonzero(s >= least[:, None])
-        found.append((left[r], item_ids[start:stop][c], s[r, c]))
-        start, width = stop, 2 * width
-        if start < len(V):
-            # An equal score may still win by its lower id.
-            able = (reach[left] * lengths[start]).astype(s.dtype) >= least
-            left, best = left[able], best[able]
-    r, ids, s = (np.concatenate(x) for x in zip(*found))
-    order = np.lexsort((ids, -s, r))
-    r, ids, s = r[order], ids[order], s[order]
-    rank = np.arange(len(r)) - np.searchsorted(r, r) + 1
-    keep = rank <= k
-    return r[keep], ids[keep], s[keep], rank[keep]
+        tile = near_V[start:stop].T
+        for lo in range(0, len(left), _TILE_USERS):
+            rows = left[lo:lo + _TILE_USERS]
+            near = near_U[rows] @ tile
+            enough = (best[rows, -1] - margin[rows]).astype(np.float32)
+            some = np.flatnonzero(~(near.max(axis=1) < enough))
+            if not len(some):
+                continue
+            rows = rows[some]
+            r, c = np.divmod(np.flatnonzero(~(near[some] < enough[some, None])), stop - start)
+            items, c = np.unique(c, return_inverse=True)
+            items += start
+            s = scores(user_ids[rows], U[rows], item_ids[items], V[items])[r, c]
+            able = s >= best[rows[r], -1]
+            r, c, s = r[able], c[able], s[able]
+            # The old lists and what may enter them, put in order together.
+            r = np.concatenate([np.repeat(np.arange(len(rows)), k), r])
+            ids = np.concatenate([best_ids[rows].ravel(), item_ids[items[c]]])
+            s = np.concatenate([best[rows].ravel(), s])
+            by = np.lexsort((ids, -s, r))
+            by = by[np.arange(len(by)) - np.searchsorted(r[by], r[by]) < k]
+            best[rows], best_ids[rows] = s[by].reshape(-1, k), ids[by].reshape(-1, k)
+        start, width = stop, min(2 * width, _TILE_ITEMS)
+    r, c = np.nonzero(best > -np.inf)
+    return r, best_ids[r, c], best[r, c], c + 1
 
 
 def _score_frame(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray, n: int, scores=dot_scores,
                  bounded: bool = True) -> pd.DataFrame:
     """Top ``n`` of ``V`` (rows in ascending id) for each row of ``U``, in row chunks."""
     out = []
-    step = max(1, _CHUNK_CELLS // max(1, V.shape[0]))
+    step = max(1, _CHUNK_CELLS // max(1, min(V.shape[0], max(n, _FIRST_ITEMS)) if bounded else V.shape[0]))
     for lo in range(0, len(user_ids), step):
         if bounded:
             r, ids, s, rank = longest_first(user_ids[lo:lo + step], U[lo:lo + step], item_ids, V, n, scores)
@@ -159,8 +191,10 @@ def _schema(scores) -> str:
 
 def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_items: int,
                    user_block: int, item_block: int, scores, bounded: bool) -> DataFrame:
-    n_ub = max(1, math.ceil(n_users / user_block))
     n_ib = max(1, math.ceil(n_items / item_block))
+    # Enough blocks for all cores, as far as each has work for a while.
+    spread = min(2 * users.sparkSession.sparkContext.defaultParallelism, n_users * n_items // _TASK_CELLS)
+    n_ub = max(1, math.ceil(n_users / user_block), math.ceil(spread / n_ib))
     ub = F.pmod(F.xxhash64("id"), F.lit(n_ub)).cast("int")
     ib = F.pmod(F.xxhash64("id"), F.lit(n_ib)).cast("int")
     # Each user row goes to every item block of its user block, and each item row
@@ -189,7 +223,7 @@ def recommend_top_n(users: DataFrame, items: DataFrame, n: int = 10, user_block:
     """Top ``n`` items per user by dot product: ``user_id, rank, item_id, score``.
 
     ``scores`` names another function of two blocks; all but the default give doubles.
-    Set ``bounded`` to false if it gives anything but dot products: all pairs are then scored.
+    Set ``bounded`` to false if it gives anything but dot products or cosines: all pairs are then scored.
 
     ``users`` and ``items`` are factor tables (``id INT, features ARRAY<FLOAT>``).
     Items the user has rated are not excluded.  Fewer than ``n`` rows come back

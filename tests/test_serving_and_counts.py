@@ -41,6 +41,22 @@ def test_longest_first_equals_scoring_all_pairs(first):
     assert first == 1000 or sum(scored) < len(U) * len(V) / 2
 
 
+@pytest.mark.parametrize("scores", [recommend.dot_scores, recommend.exact_dot_scores])
+def test_few_pairs_get_an_exact_score_when_all_items_are_equally_long(scores):
+    rng = np.random.default_rng(8)
+    U, V = (recommend.directions(rng.normal(size=(n, 6))) for n in (10, 8000))
+    ids, item_ids, scored = np.arange(10), np.arange(8000), []
+
+    def counted(a, u, b, v):
+        scored.append(len(u) * len(v))
+        return scores(a, u, b, v)
+
+    got = recommend.longest_first(ids, U, item_ids, V, 5, counted)
+    want = recommend.top_n_rows(scores(ids, U, item_ids, V), 5)
+    assert all(np.allclose(a, b, rtol=0, atol=1e-12) for a, b in zip(got, want))
+    assert sum(scored) < len(U) * len(V) / 4
+
+
 def test_longest_first_with_fewer_items_than_asked_for():
     one = np.array([[1.0, 0.0]])
     r, ids, s, rank = recommend.longest_first(np.array([7]), one, np.array([3, 4]), np.array([[-1.0, 0.0], [2.0, 0.0]]), 10)
