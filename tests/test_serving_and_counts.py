@@ -57,6 +57,21 @@ def test_few_pairs_get_an_exact_score_when_all_items_are_equally_long(scores):
     assert sum(scored) < len(U) * len(V) / 4
 
 
+def test_few_pairs_get_an_exact_cosine(monkeypatch):
+    rng = np.random.default_rng(9)
+    V, ids, scored, cosines = rng.normal(size=(8000, 6)), np.arange(8000), [], recommend.cosine_scores
+
+    def counted(a, u, b, v):
+        scored.append(len(u) * len(v))
+        return cosines(a, u, b, v)
+
+    monkeypatch.setattr(recommend, "cosine_scores", counted)
+    got = recommend.longest_first(ids[:10], V[:10], ids, V, 5, counted)
+    want = recommend.top_n_rows(cosines(ids[:10], V[:10], ids, V), 5)
+    assert all((a == b).all() for a, b in zip(got, want))
+    assert sum(scored) < 10 * len(V) / 4
+
+
 def test_longest_first_with_fewer_items_than_asked_for():
     one = np.array([[1.0, 0.0]])
     r, ids, s, rank = recommend.longest_first(np.array([7]), one, np.array([3, 4]), np.array([[-1.0, 0.0], [2.0, 0.0]]), 10)
