@@ -77,13 +77,16 @@ def build_ratings(ratings_export: DataFrame, users: DataFrame, fill_id: int | No
 
 
 def orphan_ratings(ratings_export: DataFrame, users: DataFrame) -> DataFrame:
-    """Export ratings whose user key is null or equals no loaded user's key exactly."""
-    r = unique_ratings(ratings_export)
-    unknown = r.where(F.col("user_md5").isNotNull()).join(
+    """Export ratings whose user key is null or equals no loaded user's key exactly.
+
+    Copies are collapsed last, so that only orphans are shuffled for it.
+    """
+    unknown = ratings_export.where(F.col("user_md5").isNotNull()).select("rating_id", "user_md5", "movie_id", "rating").join(
         users.select("user_md5"), "user_md5", "left_anti"
-    ).withColumn("reason", F.lit("unknown_user"))
-    null_key = r.where(F.col("user_md5").isNull()).withColumn("reason", F.lit("null_user"))
-    return unknown.unionByName(null_key).select("rating_id", "user_md5", "movie_id", "reason")
+    )
+    null_key = ratings_export.where(F.col("user_md5").isNull())
+    reason = F.when(F.col("user_md5").isNull(), "null_user").otherwise("unknown_user").alias("reason")
+    return unique_ratings(unknown).unionByName(unique_ratings(null_key)).select("rating_id", "user_md5", "movie_id", reason)
 
 
 def movie_links(m_id, base_url: str = DEFAULT_MOVIE_BASE_URL):
