@@ -62,9 +62,12 @@ def build_ratings(ratings_export: DataFrame, users: DataFrame, fill_id: int | No
     """``ratings`` rows (rating_id, user_id, m_id, rating), one per rating_id.
 
     Unmatched rows get ``fill_id`` when one is given and stay null otherwise.
-    Ratings, zeros, nulls and unknown movie ids are copied unchanged.
+    Ratings, zeros, nulls and unknown movie ids are copied unchanged.  Copies are
+    collapsed once ids have replaced the long user keys, which makes for a smaller shuffle.
     """
-    resolved = resolve_user_ids(unique_ratings(ratings_export), users)
+    sent = ratings_export.select("rating_id", "user_md5", "movie_id", "rating")
+    unknown_key = F.when(F.col("user_id").isNull(), F.col("user_md5")).alias("user_md5")
+    resolved = resolve_user_ids(sent, users).select("rating_id", "user_id", unknown_key, "movie_id", "rating").distinct()
     user_id = F.col("user_id")
     if fill_id is not None:
         user_id = F.coalesce(user_id, F.lit(fill_id).cast("int"))

@@ -91,14 +91,15 @@ def upsert_by_key(batch: DataFrame, path: str, key: str) -> DataFrame:
     width = table_width(spark, path)
     if width is None:
         raise ValueError(f"table at {path} has no recorded ranges; write it with write_keyed_table")
-    keyed = with_range(batch, key, width)
+    # Written once, since its ranges, its keys and its rows are each read on their own.
+    keyed = with_range(storage.materialize(batch, "batch"), key, width)
     touched = sorted(r[0] for r in keyed.select(RANGE_COL).distinct().collect())
     if not touched:
         return read_keyed_table(spark, path)
     existing = spark.read.parquet(path).where(F.col(RANGE_COL).isin(touched))
     others = [c for c in keyed.columns if c != key]
     sent = first_row_per_key(keyed.where(F.col(key).isNotNull()), key, others, [])
-    merged = existing.join(sent.select(key), key, "left_anti").unionByName(sent).unionByName(keyed.where(F.col(key).isNull()))
+    merged = existing.join(keyed.select(key), key, "left_anti").unionByName(sent).unionByName(keyed.where(F.col(key).isNull()))
     staging = storage.fresh_dir(path.rstrip("/") + "_staging", "merge")
     merged.hint("rebalance", RANGE_COL).write.partitionBy(RANGE_COL).parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -104,3 +104,19 @@ def test_merge_stores_a_repeated_key_once(spark, out_dir):
     merged = merge.upsert_by_key(batch, path, "id")
     assert {tuple(r) for r in merged.collect()} == {(1, "new"), (2, "kept"), (3, "a"), (None, "x"), (None, "y")}
     assert merged.count() == 5
+
+
+def test_a_merge_computes_its_batch_once(spark, out_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            seen.add(rows.num_rows)
+            yield rows
+
+    columns = "id long, rating int"
+    merge.write_keyed_table(spark.createDataFrame([(7, 1), (95, 1)], columns), f"{out_dir}/t", "id", 100)
+    batch = spark.createDataFrame([(95, 2), (104, 2), (None, 3)], columns).mapInArrow(count, columns)
+    merged = merge.upsert_by_key(batch, f"{out_dir}/t", "id")
+    assert {tuple(r) for r in merged.collect()} == {(7, 1), (95, 2), (104, 2), (None, 3)}
+    assert seen.value == 3
