@@ -14,6 +14,7 @@ from cinerank.llm.components import connected_components
 from cinerank.llm.exact_dedup import exact_duplicates
 from cinerank.llm.repeated_text import remove_repeats
 from cinerank.llm.simhash import near_duplicates, near_fingerprints
+from cinerank.storage import materialize
 
 #: Names that the operators use themselves.
 CLASHING = "doc_id long, text string, key string, row string, content string, root string, name string"
@@ -116,3 +117,23 @@ def test_removed_repeats(spark, length):
     for compared in (1000, 0):  # names compared in one task, or by further names
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table(spark, texts), length, compared).collect()} == want
     assert remove_repeats(table(spark, texts).limit(0), length).count() == 0
+
+
+def test_strings_around_common_places_stay_off_the_driver(spark, monkeypatch):
+    """They take little space as files, yet each is a row; the texts are read once for them."""
+    plans = {}
+
+    def watched(df, name="table", compression=None):
+        plans.setdefault(name, []).append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name, compression)
+
+    monkeypatch.setattr(repeated_text, "materialize", watched)
+    chance = random.Random(5)
+    some = lambda n: "".join(chance.choice("abcdefgh") for _ in range(n))
+    passage = some(60)
+    # Only half of the texts that follow share more than the passage.
+    texts = [some(50) + passage + (passage[:30] if i % 2 else some(30)) + some(50) for i in range(60)]
+    remove_repeats(table(spark, texts), 80, compared=10).collect()
+    joined = [p for name in ("shared_parts", "whole_strings", "shared_strings") for p in plans[name]]
+    assert all("SortMergeJoin" in p and "BroadcastHashJoin" not in p for p in joined)
+    assert len(plans["place_surroundings"]) == 1 and "place_surroundings" in plans["repeat_reaches"][0]
