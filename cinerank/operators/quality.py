@@ -6,6 +6,8 @@ checked with plain aggregates and anti joins instead.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from cinerank import schemas
 
 REPORT_COLUMNS = ["rule", "table_name", "key_value", "n_rows"]
 
+#: Rows whose keys one task counts, if hardly any key repeats.
+KEYS_PER_TASK = 1_000_000
+
 
 def _report(df: DataFrame, rule: str, table: str, key: str | None) -> DataFrame:
     key_value = F.col(key).cast("string") if key else F.lit(None).cast("string")
@@ -24,6 +29,16 @@ def _rows_per_key(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys on more than one row, for a key that should be unique.
+
+    Tasks keep the keys they count in memory, and counting before the shuffle would merge
+    hardly any.  So rows are dealt out by key first, to more tasks the more rows there are.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / KEYS_PER_TASK))
+    return _rows_per_key(df.select(key).repartition(tasks, key), key).where(F.col("n_rows") > 1)
+
+
 def check_constraints(users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per broken rule, table and offending key, with the rows involved.
 
@@ -32,9 +47,9 @@ def check_constraints(users: DataFrame, ratings: DataFrame, movies: DataFrame) -
     resolve to nothing, exact match), ``too_long`` (nickname over 128 or title
     over 255 characters).
     """
-    dup_ratings = _rows_per_key(ratings, "rating_id").where(F.col("n_rows") > 1)
+    dup_ratings = _repeated_keys(ratings, "rating_id")
     dup_movies = _rows_per_key(movies, "movie_id").where(F.col("n_rows") > 1)
-    dup_users = _rows_per_key(users.where(F.col("user_md5").isNotNull()), "user_md5").where(F.col("n_rows") > 1)
+    dup_users = _repeated_keys(users.where(F.col("user_md5").isNotNull()), "user_md5")
     null_users = users.where(F.col("user_md5").isNull()).agg(F.count(F.lit(1)).alias("n_rows")).where(
         F.col("n_rows") > 0
     )

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import merge
+from cinerank.operators import merge, quality
 from cinerank.plans import bulk_load, tables
 from cinerank.sources.tables import read_input
 from tests.conftest import assert_same_rows, duck
@@ -17,6 +17,17 @@ def test_constraint_report(spark, request, which):
     assert_same_rows(tables.check_constraints(spark, data_dir), data_dir, tables.CONSTRAINT_VIOLATIONS_SQL)
 
 
+def test_more_rows_are_checked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 20, raising=False)
+    ratings = spark.range(600).selectExpr("id % 590 AS rating_id", "CAST(id % 7 AS STRING) AS user_md5", "id % 5 AS movie_id")
+    users = spark.range(7).selectExpr("CAST(id AS STRING) AS user_md5", "'n' AS user_nickname")
+    movies = spark.range(5).selectExpr("id AS movie_id", "'t' AS name")
+    report = quality.check_constraints(users, ratings, movies)
+    assert "hashpartitioning(rating_id" in (plan := report._jdf.queryExecution().executedPlan().toString())
+    assert ", 30), REPARTITION_BY_NUM" in plan
+    assert {tuple(r) for r in report.collect()} == {("duplicate_key", "bulk_ratings", str(i), 2) for i in range(10)}
+
+
 def test_conform_users(spark, sf001, out_dir):
     assert_same_rows(tables.conform_users_schema(spark, sf001, out_dir=out_dir), sf001, tables.CONFORMED_USERS_SQL)
     restored = tables.conform_users_schema(spark, sf001, "restore", out_dir=out_dir)
