@@ -1,15 +1,15 @@
 """Top-N recommendation from factor tables.
 
 Users and items are cut into hash blocks; each (user block, item block) pair is
-one cogroup scored with one matrix product, and each user's ``n`` best per item
+scored by a task of its own, so that all tasks are equally long, and each user's ``n`` best per item
 block are merged by a ranking window.  User blocks are large, so that the item
 table is copied few times; neither table passes through the driver.
 
-Within a pair of blocks, items are taken from the longest factors to the
-shortest.  A dot product never exceeds the product of both lengths, so a user is
-done as soon as no later item can reach the ``n``-th best score found.  Until then
-pairs are screened in single precision, and only those that may enter a list get
-their exact score.
+Within a pair of blocks, items with similar factors are grouped.  The range of a
+group's factors limits the scores that a user can give its items, so a user skips
+every group that can't reach the ``n``-th best score found; the more items there
+are, the larger the part skipped.  The pairs left are screened in single precision,
+and only those that may enter a list get their exact score.
 
 No user-item pair becomes a row.  Ties are broken by the lower item id on the
 score rounded to FLOAT, so the published ranking agrees with the published
@@ -22,20 +22,22 @@ import math
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The scoring functions below run in Python workers; shipping them by value means
-# the workers need NumPy and pandas but not this package on their path.
+# the workers need NumPy and Arrow but not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 USER_BLOCK = 131_072
-ITEM_BLOCK = 262_144  # large, since each block of items gives every user a list of its own to merge
-_CHUNK_CELLS = 8_000_000  # scores held at once per task (64 MB of doubles)
-_FIRST_ITEMS = 512  # items that every user is scored against before the first check of the bound
-_TILE_USERS, _TILE_ITEMS = 512, 512  # pairs screened at once, few enough for a core's own cache
+ITEM_NUMBERS = 25_000_000  # factors times rank in a block of items (100 MB); users skip more of a large block
+_CHUNK_CELLS = 16_000_000  # scores or limits held at once per task (64 MB in single precision)
+_GROUP_ITEMS = 512  # items with similar factors that are taken or skipped together
+_FIRST_GROUPS = 3  # most promising groups that a user is scored against before others are skipped
+_MERGE_PAIRS = 2_000_000  # pairs that may enter lists, held until they are merged
 _TASK_CELLS = 100_000_000  # pairs that are worth a task of their own
 
 RECOMMENDATION_SCHEMA = "user_id int, rank int, item_id int, score float"
@@ -89,98 +91,146 @@ def directions(M: np.ndarray) -> np.ndarray:
     return M / np.sqrt((M * M).sum(axis=1))[:, None]
 
 
+def _similar_groups(V: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the rows in which similar ones stand together, and where each group of up to ``size`` starts."""
+    order, starts, todo = np.arange(len(V)), [], [(0, len(V))]
+    while todo:
+        lo, hi = todo.pop()
+        if hi - lo <= size:
+            order[lo:hi].sort()
+            starts.append(lo)
+            continue
+        part, half = V[order[lo:hi]], (hi - lo) // 2
+        order[lo:hi] = order[lo:hi][np.argpartition(part[:, part.var(axis=0).argmax()], half)]
+        todo += [(lo + half, hi), (lo, lo + half)]
+    return order, np.array(starts)
+
+
+def _merge_lists(best: np.ndarray, best_ids: np.ndarray, found: list) -> None:
+    """Put ``(row, item id, score)`` arrays into the rows' lists, best scores first, ties by lower item id."""
+    r, ids, s = (np.concatenate(x) for x in zip(*found))
+    rows, r = np.unique(r, return_inverse=True)
+    k = best.shape[1]
+    r = np.concatenate([np.repeat(np.arange(len(rows)), k), r])
+    ids = np.concatenate([best_ids[rows].ravel(), ids])
+    s = np.concatenate([best[rows].ravel(), s])
+    by = np.lexsort((ids, -s, r))
+    by = by[np.arange(len(by)) - np.searchsorted(r[by], r[by]) < k]
+    best[rows], best_ids[rows] = s[by].reshape(-1, k), ids[by].reshape(-1, k)
+    found.clear()
+
+
 def longest_first(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray, n: int, scores=dot_scores,
-                  first: int = _FIRST_ITEMS):
-    """Top ``n`` rows of ``V`` for each row of ``U``, leaving out items that are too short to enter a list.
+                  first: int = _GROUP_ITEMS):
+    """Top ``n`` rows of ``V`` for each row of ``U``, leaving out groups of items that can't enter a list.
 
     Returns ``(row, item id, score, rank)`` arrays, ties by lower item id.  ``scores``
-    must give dot products or ``cosine_scores``.  Steps grow from ``first`` items on and take
-    only the users whose list can still change.  A step first finds the pairs that may enter a list by dot
-    products in single precision, with a margin for their rounding.
+    must give dot products or ``cosine_scores``.  Groups hold up to ``first`` similar items, or ``n`` if that is
+    more.  After its most promising groups, a user takes those that may still change its list, the longest factors
+    first.  Pairs that may enter a list are found by dot products in single precision, with a margin for their rounding.
     """
     k = min(n, len(V))
     # Cosines are the dot products of directions.
     near_U, near_V = (directions(U), directions(V)) if scores is cosine_scores else (U, V)
-    lengths = np.sqrt((near_V * near_V).sum(axis=1))
-    order = np.argsort(-lengths, kind="stable")
-    start = min(max(first, k), len(V))
-    order[:start] = order[:start][np.argsort(item_ids[order[:start]], kind="stable")]
-    item_ids, V, near_V = item_ids[order], V[order], near_V[order].astype(np.float32)
-    lengths = lengths[order]
-
-    s = scores(user_ids, U, item_ids[:start], V[:start])
-    s[np.isnan(s)] = -np.inf
-    r, c, s, _ = top_n_rows(s, n)
-    best, best_ids = s.reshape(-1, k), item_ids[c].reshape(-1, k)
-    # The margins cover rounding in the lengths and in the dot products.
-    reach = np.sqrt((near_U * near_U).sum(axis=1)) * (1 + 1e-9)
-    margin = reach * lengths[:start].max(initial=0) * (U.shape[1] + 4) * 2.0**-23
-    near_U, left, width = near_U.astype(np.float32), np.arange(len(U)), start
-    while start < len(V):
+    near_U, near_V = near_U.astype(np.float32), near_V.astype(np.float32)
+    # Within a group, rows stand in ascending id.
+    by_id = np.argsort(item_ids, kind="stable")
+    order, starts = _similar_groups(near_V[by_id], max(first, k))
+    order = by_id[order]
+    item_ids, V, near_V = item_ids[order], V[order], near_V[order]
+    groups = [slice(lo, hi) for lo, hi in zip(starts, [*starts[1:], len(V)])]
+
+    # No item of a group lies outside its box of lowest and highest factors, or farther from the middle than its radius.
+    low, high = np.minimum.reduceat(near_V, starts), np.maximum.reduceat(near_V, starts)
+    middle = (low + high) / 2
+    radius = np.array([np.sqrt(((near_V[g] - m) ** 2).sum(axis=1).max()) for g, m in zip(groups, middle)])
+    corner = np.sqrt((np.maximum(-low, high) ** 2).sum(axis=1))
+    reach = np.sqrt((near_U * near_U).sum(axis=1))
+    # The margin covers rounding in the limits and in the dot products.
+    margin = reach * corner.max() * (U.shape[1] + 4) * 2.0**-21
+
+    kind = scores(user_ids[:1], U[:1], item_ids[:1], V[:1]).dtype
+    best, best_ids = np.full((len(U), k), -np.inf, kind), np.zeros((len(U), k), item_ids.dtype)
+    step = max(1, _CHUNK_CELLS // max(len(groups), first, k))
+    for lo in range(0, len(U), step):
+        users = np.arange(lo, min(lo + step, len(U)))
+        own, found = near_U[users], []
+        limit = np.maximum(own, 0) @ high.T + np.minimum(own, 0) @ low.T
+        np.minimum(limit, own @ middle.T + reach[users, None] * radius, out=limit)
+        taken = np.zeros(limit.shape, bool)
+        for _ in range(min(_FIRST_GROUPS, len(groups))):
+            group = limit.argmax(axis=1)
+            limit[users - lo, group], taken[users - lo, group] = -np.inf, True
+            by = np.argsort(group, kind="stable")
+            for rows in np.split(by, np.flatnonzero(np.diff(group[by])) + 1):
+                g, rows = groups[group[rows[0]]], users[rows]
+                s = scores(user_ids[rows], U[rows], item_ids[g], V[g])
+                s[np.isnan(s)] = -np.inf
+                r, c, s, _ = top_n_rows(s, n)
+                found.append((rows[r], item_ids[g][c], s))
+        _merge_lists(best, best_ids, found)
+
+        enough = (best[users, -1] - margin[users]).astype(np.float32)
         # An equal score may still win by its lower id.
-        left = left[(reach[left] * lengths[start]).astype(best.dtype) >= best[left, -1]]
-        if not len(left):
-            break
-        stop = min(start + width, len(V))
-        tile = near_V[start:stop].T
-        for lo in range(0, len(left), _TILE_USERS):
-            rows = left[lo:lo + _TILE_USERS]
-            near = near_U[rows] @ tile
-            enough = (best[rows, -1] - margin[rows]).astype(np.float32)
-            some = np.flatnonzero(~(near.max(axis=1) < enough))
-            if not len(some):
+        able = np.ascontiguousarray((~(limit < enough[:, None]) & ~taken).T)
+        held = 0
+        for i in np.argsort(-corner, kind="stable"):
+            rows, g = np.flatnonzero(able[i]), groups[i]
+            r, c = np.divmod(np.flatnonzero(~(own[rows] @ near_V[g].T < enough[rows, None])), g.stop - g.start)
+            if not len(r):
                 continue
-            rows = rows[some]
-            r, c = np.divmod(np.flatnonzero(~(near[some] < enough[some, None])), stop - start)
+            some, r = np.unique(r, return_inverse=True)
             items, c = np.unique(c, return_inverse=True)
-            items += start
+            rows, items = users[rows[some]], items + g.start
             s = scores(user_ids[rows], U[rows], item_ids[items], V[items])[r, c]
-            able = s >= best[rows[r], -1]
-            r, c, s = r[able], c[able], s[able]
-            # The old lists and what may enter them, put in order together.
-            r = np.concatenate([np.repeat(np.arange(len(rows)), k), r])
-            ids = np.concatenate([best_ids[rows].ravel(), item_ids[items[c]]])
-            s = np.concatenate([best[rows].ravel(), s])
-            by = np.lexsort((ids, -s, r))
-            by = by[np.arange(len(by)) - np.searchsorted(r[by], r[by]) < k]
-            best[rows], best_ids[rows] = s[by].reshape(-1, k), ids[by].reshape(-1, k)
-        start, width = stop, min(2 * width, _TILE_ITEMS)
+            good = s >= best[rows[r], -1]
+            found.append((rows[r[good]], item_ids[items[c[good]]], s[good]))
+            held += len(found[-1][0])
+            if held > _MERGE_PAIRS:
+                _merge_lists(best, best_ids, found)
+                enough, held = (best[users, -1] - margin[users]).astype(np.float32), 0
+        if found:
+            _merge_lists(best, best_ids, found)
     r, c = np.nonzero(best > -np.inf)
     return r, best_ids[r, c], best[r, c], c + 1
 
 
-def _score_frame(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray, n: int, scores=dot_scores,
-                 bounded: bool = True) -> pd.DataFrame:
-    """Top ``n`` of ``V`` (rows in ascending id) for each row of ``U``, in row chunks."""
-    out = []
-    step = max(1, _CHUNK_CELLS // max(1, min(V.shape[0], max(n, _FIRST_ITEMS)) if bounded else V.shape[0]))
-    for lo in range(0, len(user_ids), step):
-        if bounded:
-            r, ids, s, rank = longest_first(user_ids[lo:lo + step], U[lo:lo + step], item_ids, V, n, scores)
-        else:
-            r, c, s, rank = top_n_rows(scores(user_ids[lo:lo + step], U[lo:lo + step], item_ids, V), n)
-            r, ids, s, rank = (x[s > -np.inf] for x in (r, item_ids[c], s, rank))
-        out.append(pd.DataFrame({
-            "user_id": user_ids[lo:lo + step][r].astype(np.int32), "rank": rank.astype(np.int32),
-            "item_id": ids.astype(np.int32), "score": s,
-        }))
-    if not out:
-        return pd.DataFrame({"user_id": np.array([], np.int32), "rank": np.array([], np.int32),
-                             "item_id": np.array([], np.int32), "score": np.array([], np.float32)})
-    return pd.concat(out, ignore_index=True)
+def _all_pairs(user_ids: np.ndarray, U: np.ndarray, item_ids: np.ndarray, V: np.ndarray, n: int, scores):
+    """What ``longest_first`` returns, for scores of any kind: every pair is scored, some users at a time."""
+    by_id = np.argsort(item_ids, kind="stable")
+    item_ids, V, out = item_ids[by_id], V[by_id], []
+    step = max(1, _CHUNK_CELLS // len(V))
+    for lo in range(0, len(U), step):
+        r, c, s, rank = top_n_rows(scores(user_ids[lo:lo + step], U[lo:lo + step], item_ids, V), n)
+        out.append([x[s > -np.inf] for x in (r + lo, item_ids[c], s, rank)])
+    return [np.concatenate(x) for x in zip(*out)]
 
 
-def _matrix(features: pd.Series) -> np.ndarray:
-    return np.vstack(features.to_numpy()).astype(np.float64) if len(features) else np.zeros((0, 0))
+def _factors(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and factors, one row each."""
+    features = rows["features"].flatten().to_numpy(zero_copy_only=False)
+    return rows["id"].to_numpy().astype(np.int64), features.reshape(len(rows), -1)
 
 
 def _block_top_n(n: int, scores=dot_scores, bounded: bool = True):
-    def score(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        if users.empty or items.empty:
-            return _score_frame(np.array([], np.int64), np.zeros((0, 0)), np.array([], np.int64), np.zeros((0, 0)), n)
-        items = items.sort_values("id", kind="stable")
-        return _score_frame(users["id"].to_numpy(dtype=np.int64), _matrix(users["features"]),
-                            items["id"].to_numpy(dtype=np.int64), _matrix(items["features"]), n, scores, bounded)
+    kind = pa.float32() if scores is dot_scores else pa.float64()
+    schema = pa.schema([("user_id", pa.int32()), ("rank", pa.int32()), ("item_id", pa.int32()), ("score", kind)])
+
+    def score(batches):
+        sides = {True: [], False: []}
+        for rows in batches:
+            for is_user, side in sides.items():
+                own = rows.filter(pc.equal(rows["is_user"], is_user))
+                if len(own):
+                    side.append(_factors(own))
+        if not all(sides.values()):
+            return
+        (user_ids, U), (item_ids, V) = ([np.concatenate(x) for x in zip(*side)] for side in sides.values())
+        sides.clear()
+        r, ids, s, rank = (longest_first if bounded else _all_pairs)(
+            user_ids, U.astype(np.float64), item_ids, V.astype(np.float64), n, scores)
+        columns = [pa.array(x).cast(t) for x, t in zip((user_ids[r], rank, ids, s), schema.types)]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     return score
 
@@ -199,15 +249,13 @@ def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_i
     ib = F.pmod(F.xxhash64("id"), F.lit(n_ib)).cast("int")
     # Each user row goes to every item block of its user block, and each item row
     # to every user block: n_users * n_ib + n_items * n_ub rows in total.
-    user_rows = users.select(ub.alias("ublock"), F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1))).alias("iblock"),
-                             "id", "features")
-    item_rows = items.select(F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ublock"), ib.alias("iblock"),
-                             "id", "features")
-    candidates = (
-        user_rows.groupBy("ublock", "iblock")
-        .cogroup(item_rows.groupBy("ublock", "iblock"))
-        .applyInPandas(_block_top_n(n, scores, bounded), _schema(scores))
-    )
+    user_rows = users.select(F.explode(F.sequence(ub * n_ib, ub * n_ib + (n_ib - 1))).alias("block"),
+                             F.lit(True).alias("is_user"), "id", "features")
+    item_rows = items.select(F.explode(F.sequence(ib, ib + (n_ub - 1) * n_ib, F.lit(n_ib))).alias("block"),
+                             F.lit(False).alias("is_user"), "id", "features")
+    # Hashed block numbers would put several blocks into some tasks and none into others.
+    blocks = user_rows.unionByName(item_rows).repartitionById(n_ub * n_ib, F.col("block"))
+    candidates = blocks.select("is_user", "id", "features").mapInArrow(_block_top_n(n, scores, bounded), _schema(scores))
     if n_ib == 1:
         return candidates
     ranking = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
@@ -219,7 +267,7 @@ def _blocked_top_n(users: DataFrame, items: DataFrame, n: int, n_users: int, n_i
 
 
 def recommend_top_n(users: DataFrame, items: DataFrame, n: int = 10, user_block: int = USER_BLOCK,
-                    item_block: int = ITEM_BLOCK, scores=dot_scores, bounded: bool = True) -> DataFrame:
+                    item_block: int | None = None, scores=dot_scores, bounded: bool = True) -> DataFrame:
     """Top ``n`` items per user by dot product: ``user_id, rank, item_id, score``.
 
     ``scores`` names another function of two blocks; all but the default give doubles.
@@ -227,15 +275,18 @@ def recommend_top_n(users: DataFrame, items: DataFrame, n: int = 10, user_block:
 
     ``users`` and ``items`` are factor tables (``id INT, features ARRAY<FLOAT>``).
     Items the user has rated are not excluded.  Fewer than ``n`` rows come back
-    for a user only when there are fewer than ``n`` items.
+    for a user only when there are fewer than ``n`` items.  Blocks of items hold
+    ``ITEM_NUMBERS`` factors unless ``item_block`` gives their number of items.
     """
-    n_items = items.count()
+    n_items, rank = items.agg(F.count(F.lit(1)), F.max(F.size("features"))).first()
+    item_block = item_block or max(1, ITEM_NUMBERS // max(1, rank or 1))
     if n_items == 0 or n <= 0:
         return users.sparkSession.createDataFrame([], _schema(scores))
     return _blocked_top_n(users, items, n, users.count(), n_items, user_block, item_block, scores, bounded)
 
 
-def similar_items(items: DataFrame, n: int = 10, user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+def similar_items(items: DataFrame, n: int = 10, user_block: int = USER_BLOCK,
+                  item_block: int | None = None) -> DataFrame:
     """Per item, the ``n`` others whose factors have the highest cosine: ``item_id, rank, similar_id, similarity``.
 
     Ties go to the lower id.  Items whose factors are all zero have no direction and take no part.

@@ -78,6 +78,24 @@ def test_longest_first_with_fewer_items_than_asked_for():
     assert list(zip(r, ids, s, rank)) == [(0, 4, 2.0, 1), (0, 3, -1.0, 2)]
 
 
+def test_lists_stay_right_when_users_and_found_pairs_are_taken_in_parts(monkeypatch):
+    monkeypatch.setattr(recommend, "_CHUNK_CELLS", 2000)
+    monkeypatch.setattr(recommend, "_MERGE_PAIRS", 10)
+    rng = np.random.default_rng(11)
+    U, V = (rng.integers(-12, 13, (n, 5)) / 16 for n in (90, 3000))  # many scores tie
+    ids, item_ids = np.arange(90), rng.permutation(3000)
+    r, c, s, rank = recommend.top_n_rows(recommend.dot_scores(ids, U, None, V[np.argsort(item_ids)]), 5)
+    for got in (recommend.longest_first(ids, U, item_ids, V, 5, first=20), recommend._all_pairs(ids, U, item_ids, V, 5, recommend.dot_scores)):
+        assert all((a == b).all() for a, b in zip(got, (r, c, s, rank)))
+
+
+def test_every_block_of_users_gets_a_task_of_its_own(spark):
+    users, items = (spark.createDataFrame(_factors(np.random.default_rng(7), ids), FACTORS) for ids in (range(400), range(30)))
+    found = recommend.recommend_top_n(users, items, 3, user_block=50)
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.countDistinct("user_id").alias("users")).collect()
+    assert len(tasks) == 8 and sum(t.users for t in tasks) == 400
+
+
 def test_a_page_request_reads_the_buckets_of_its_users(spark, out_dir):
     rng = np.random.default_rng(6)
     users, items = (spark.createDataFrame(_factors(rng, ids), FACTORS) for ids in (range(200), range(30)))
