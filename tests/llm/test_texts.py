@@ -5,8 +5,10 @@ import math
 import os
 import random
 import textwrap
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from cinerank.llm.chat_format import conversation_digests, format_conversations,
 from cinerank.llm.decontamination import benchmark_leaks
 from cinerank.llm.lattice_model import Lattice, score_texts
 from cinerank.llm.mixing import mix_sources
-from cinerank.llm.token_counts import count_tokens
+from cinerank.llm.token_counts import WordEncoder, count_tokens
 from cinerank.llm.token_files import expand, read_token_files, repair, rule_lengths, write_token_files
 from cinerank.llm.toxicity import best_segments, fit_toxicity, score_toxicity
 
@@ -44,6 +46,20 @@ def test_token_counts(spark, tokenizer):
     assert count_tokens(table(spark, TEXTS).limit(0), tokenizer).count() == 0
 
 
+def test_words_encoded_at_once_as_one_by_one(tokenizer):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer)
+    words = ["Hello", "hello,", "HELLO!!!", "hello!!!!", "Éàß", "éàß.", "×", "it's", "12,5", "<|endoftext|>", "ΑΣ", "...", "a"]
+    encoder = WordEncoder(tokenizer)
+    for some in (words, words[:3], words[6:12], []):
+        ids, lengths = encoder.encode_all(pa.array(some, pa.string()))
+        want = [library.encode(w, add_special_tokens=False).ids for w in some]
+        assert ids.tolist() == [i for w in want for i in w] and lengths.tolist() == [*map(len, want)]
+    # Case and punctuation aside, these are three words.
+    assert encoder.stem_bytes.cache_info().misses == 3
+
+
 def test_token_files_round_trip(spark, tokenizer, out_dir):
     from tokenizers import Tokenizer
 
@@ -59,6 +75,24 @@ def test_token_files_round_trip(spark, tokenizer, out_dir):
     assert read_token_files(spark, f"{out_dir}/none").count() == 0
 
 
+def test_grammar_takes_the_most_frequent_pairs_of_each_round():
+    ids = np.array(random.Random(5).choices(range(12), range(1, 13), k=4000), np.uint32)
+    starts = np.arange(len(ids)) % 80 == 0
+    rules, _ = repair(ids, starts, 12, rounds=6, per_round=7, least=5)
+    assert len(rules) == 42
+    docs, pairs = [d.tolist() for d in np.split(ids, np.flatnonzero(starts)[1:])], [tuple(r) for r in rules.tolist()]
+    for first in range(0, 42, 7):
+        times = Counter(p for d in docs for p in zip(d, d[1:]))
+        chosen = {p: 12 + i for i, p in enumerate(pairs[first : first + 7], first)}
+        assert sorted(times[p] for p in chosen) == sorted(times.values())[-7:]
+        for d in docs:
+            i = 0
+            while i < len(d) - 1:
+                if (d[i], d[i + 1]) in chosen:
+                    d[i : i + 2] = [chosen[d[i], d[i + 1]]]
+                i += 1
+
+
 def test_grammar_expands_to_the_ids_and_keeps_documents_apart():
     ids = np.array(random.Random(3).choices(range(4), k=5000) + [7] * 99, np.uint32)
     starts = np.arange(len(ids)) % 50 == 0
